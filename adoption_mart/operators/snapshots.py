@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adoption_mart.operators.joins import broadcast_if_small
 from adoption_mart.schemas import MART_COLUMNS
 
 
@@ -26,9 +25,12 @@ def top_rows(history: DataFrame, key: str, value: str) -> DataFrame:
     """Every row whose ``value`` equals the largest of its ``key``, ties and
     repeated rows kept. Rows with a NULL key or value never qualify."""
     usable = history.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-    best = broadcast_if_small(group_max(usable, key, value, "__best"))
-    return (usable.join(best, (usable[key] == best[key]) & (usable[value] == best["__best"]))
-            .select(*[usable[c] for c in history.columns]))
+    # The maxima are derived data: adaptive execution measures them at run
+    # time and broadcasts them only when they are small.
+    best = (usable.groupBy(key).agg(F.max(value).alias("__best"))
+            .withColumnRenamed(key, "__key"))
+    return (usable.join(best, (F.col(key) == F.col("__key")) & (F.col(value) == F.col("__best")))
+            .select(*history.columns))
 
 
 def latest_repo_snapshot(repo_history: DataFrame) -> DataFrame:
