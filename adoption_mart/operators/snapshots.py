@@ -69,3 +69,17 @@ def language_summary(mart: DataFrame) -> DataFrame:
                  F.count_distinct("name").alias("libraries"),
                  F.max("stars").alias("max_stars"),
                  F.max("downloads_last_year").alias("max_downloads_last_year")))
+
+
+def merge_mart(published: DataFrame, repo_history: DataFrame, download_history: DataFrame,
+               names: DataFrame) -> DataFrame:
+    """Upsert by name: keep published rows of names not in ``names`` and
+    rebuild the rows of the touched names from the (appended) histories.
+
+    A mart row depends only on its own name's history rows, so the result
+    equals a full rebuild while reading only the touched names' rows.
+    """
+    keep = published.join(names, "name", "left_anti")
+    rebuilt = build_mart(repo_history.join(names, "name", "left_semi"),
+                         download_history.join(names, "name", "left_semi"))
+    return keep.unionByName(rebuilt)

@@ -68,28 +68,39 @@ MAX_COLLECTED_AT_SQL = "SELECT name, max(collected_at) AS max_collected_at FROM
 MAX_DOWNLOADS_LAST_YEAR_SQL = ("SELECT name, max(downloads_last_year) AS max_downloads_last_year "
                                "FROM download_stats_history GROUP BY name")
 
-# Newest repository rows per name, as a self-join to the grouped maximum.
-LATEST_REPO_SNAPSHOT_SQL = """
-SELECT h.* FROM repo_metrics_history h
-JOIN (SELECT name, max(collected_at) AS m FROM repo_metrics_history GROUP BY name) g
+def latest_repo_sql(repo: str = "repo_metrics_history") -> str:
+    """Newest repository rows per name, as a self-join to the grouped maximum."""
+    return f"""
+SELECT h.* FROM {repo} h
+JOIN (SELECT name, max(collected_at) AS m FROM {repo} GROUP BY name) g
   ON h.name = g.name AND h.collected_at = g.m
 """
 
-PEAK_DOWNLOAD_SNAPSHOT_SQL = """
-SELECT h.* FROM download_stats_history h
-JOIN (SELECT name, max(downloads_last_year) AS m FROM download_stats_history GROUP BY name) g
+
+def peak_download_sql(downloads: str = "download_stats_history") -> str:
+    """Download rows with each name's highest yearly count."""
+    return f"""
+SELECT h.* FROM {downloads} h
+JOIN (SELECT name, max(downloads_last_year) AS m FROM {downloads} GROUP BY name) g
   ON h.name = g.name AND h.downloads_last_year = g.m
 """
 
-# The mart: newest repository rows left-joined to peak download rows.
-MART_SQL = f"""
+
+def mart_sql(repo: str = "repo_metrics_history", downloads: str = "download_stats_history") -> str:
+    """The mart: newest repository rows left-joined to peak download rows."""
+    return f"""
 SELECT r.name, r.github_owner, r.github_repository_name, d.pypi_name, r.language, r.stars, r.forks,
        r.watchers, r.open_issues, r.size_kb, r.created_at, r.updated_at, r.total_contributors,
        r.total_commits, d.total_downloads_alltime, r.commits_last_year, d.downloads_last_year,
        r.commits_last_month, d.downloads_last_month
-FROM ({LATEST_REPO_SNAPSHOT_SQL}) r LEFT JOIN ({PEAK_DOWNLOAD_SNAPSHOT_SQL}) d ON r.name = d.name
+FROM ({latest_repo_sql(repo)}) r LEFT JOIN ({peak_download_sql(downloads)}) d ON r.name = d.name
 """
 
+
+LATEST_REPO_SNAPSHOT_SQL = latest_repo_sql()
+PEAK_DOWNLOAD_SNAPSHOT_SQL = peak_download_sql()
+MART_SQL = mart_sql()
+
 LANGUAGE_SUMMARY_SQL = f"""
 SELECT language, count(*) AS mart_rows, count(DISTINCT name) AS libraries,
        max(stars) AS max_stars, max(downloads_last_year) AS max_downloads_last_year
