@@ -207,3 +207,18 @@ FROM (SELECT file.project AS pypi_name, timestamp, count(*) AS n
       GROUP BY timestamp, country_code, file, details, tls_protocol)
 GROUP BY 1
 """
+
+
+def heavy_hitter_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Projects holding at least 1% of all downloads (bounded-memory pass)."""
+    from adoption_mart.operators.heavy_hitters import heavy_hitters
+    from adoption_mart.session import shared_root
+    shared_root(spark)
+    return heavy_hitters(_events(Tables(spark, root)))
+
+
+# Exact per-project counts and the total, to check the heavy-hitter bounds.
+PROJECT_COUNTS_SQL = """
+SELECT file.project AS project, count(*) AS n, sum(count(*)) OVER () AS total
+FROM package_downloads WHERE file.project IS NOT NULL GROUP BY 1
+"""

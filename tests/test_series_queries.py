@@ -59,3 +59,28 @@ def test_percentiles_by_rank(spark, scale):
             ranks = [i + 1 for i, c in enumerate(counts) if c == got]
             assert ranks, (r.pypi_name, qv, got)
             assert any(abs(k - qv * n) <= slack for k in ranks), (r.pypi_name, qv, got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_hitters_bounds(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    exact = {p: (n, t) for p, n, t in duck(root).execute(q.PROJECT_COUNTS_SQL).fetchall()}
+    total = next(iter(exact.values()))[1]
+    got = {r.project: r.downloads_estimate for r in q.heavy_hitter_projects(spark, root).collect()}
+    for project, (n, _) in exact.items():
+        if n >= 0.01 * total:
+            assert project in got, project
+        if project in got:
+            assert n >= 0.009 * total
+            assert n - 0.001 * total <= got[project] <= n
+    assert "tablewright" in got
+
+
+def test_heavy_hitters_small_summary(spark):
+    """With very few counters the estimates still stay within the bound."""
+    from adoption_mart.operators.heavy_hitters import heavy_hitters
+    rows = [("hot",)] * 400 + [(f"p{i % 150}",) for i in range(600)] + [(None,)] * 7
+    df = spark.createDataFrame(rows, "pypi_name string").repartition(3)
+    got = {r.project: r.downloads_estimate for r in heavy_hitters(df, share=0.2, error=0.05).collect()}
+    assert set(got) == {"hot"}
+    assert 400 - 0.05 * 1000 <= got["hot"] <= 400
