@@ -82,19 +82,32 @@ def download_backfill_rows(spark: SparkSession, root: str) -> DataFrame:
                     "downloads_last_month", "downloads_last_year"))
 
 
-# Tracked packages and their three counts as of 2024-06-30.
-DOWNLOAD_COUNTS_SQL = """
+def download_counts_sql(as_of: str = "2024-06-30") -> str:
+    """Tracked packages and their three counts as of ``as_of``."""
+    return f"""
 SELECT file.project AS pypi_name,
        count(*) AS total_downloads_alltime,
-       count(*) FILTER (WHERE CAST(timestamp AS DATE) BETWEEN DATE '2024-06-02' AND DATE '2024-06-30')
+       count(*) FILTER (WHERE CAST(timestamp AS DATE) BETWEEN CAST(DATE '{as_of}' - INTERVAL 28 DAY AS DATE) AND DATE '{as_of}')
            AS downloads_last_month,
-       count(*) FILTER (WHERE CAST(timestamp AS DATE) BETWEEN DATE '2023-06-30' AND DATE '2024-06-30')
+       count(*) FILTER (WHERE CAST(timestamp AS DATE) BETWEEN CAST(DATE '{as_of}' - INTERVAL 1 YEAR AS DATE) AND DATE '{as_of}')
            AS downloads_last_year
 FROM package_downloads
 WHERE file.project IN (SELECT pypi_package FROM library_catalog)
 GROUP BY 1
 """
 
+
+def download_snapshot_sql(as_of: str = "2024-06-30") -> str:
+    """The download staging batch as of ``as_of``."""
+    return f"""
+SELECT l.name, c.pypi_name, c.total_downloads_alltime, c.downloads_last_month, c.downloads_last_year
+FROM ({download_counts_sql(as_of)}) c
+LEFT JOIN ({PACKAGE_NAME_LOOKUP_SQL}) l ON l.pypi_package = c.pypi_name
+"""
+
+
+DOWNLOAD_COUNTS_SQL = download_counts_sql()
+
 DOWNLOADS_ALLTIME_SQL = f"SELECT pypi_name, total_downloads_alltime FROM ({DOWNLOAD_COUNTS_SQL})"
 DOWNLOADS_LAST_MONTH_SQL = f"SELECT pypi_name, downloads_last_month FROM ({DOWNLOAD_COUNTS_SQL})"
 DOWNLOADS_LAST_YEAR_SQL = f"SELECT pypi_name, downloads_last_year FROM ({DOWNLOAD_COUNTS_SQL})"
@@ -106,11 +119,7 @@ FROM library_catalog GROUP BY pypi_package
 """
 
 # The download staging batch as of 2024-06-30.
-DOWNLOAD_SNAPSHOT_SQL = f"""
-SELECT l.name, c.pypi_name, c.total_downloads_alltime, c.downloads_last_month, c.downloads_last_year
-FROM ({DOWNLOAD_COUNTS_SQL}) c
-LEFT JOIN ({PACKAGE_NAME_LOOKUP_SQL}) l ON l.pypi_package = c.pypi_name
-"""
+DOWNLOAD_SNAPSHOT_SQL = download_snapshot_sql()
 
 DOWNLOAD_LOG_SCAN_SQL = "SELECT file.project AS pypi_name, timestamp FROM package_downloads"
 

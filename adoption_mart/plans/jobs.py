@@ -411,3 +411,60 @@ DOWNLOAD_SNAPSHOT_APPEND_SQL = f"SELECT * FROM download_stats_history UNION ALL
 STAGING_SCAN_SQL = "SELECT * FROM repo_metrics_history"
 EMPTY_BATCH_SKIP_SQL = ("SELECT 'repo_metrics_history' AS target, CAST(0 AS BIGINT) AS rows_written, "
                         "count(*) AS table_rows FROM repo_metrics_history")
+
+# A refresh of run 17 (as of 2023-11-30): the repository stage is rejected
+# when the run holds an unparsable 200 body; the mart is built over the
+# histories with whatever was appended.
+_RUN17_BAD = ("(SELECT count(*) > 0 FROM (SELECT DISTINCT * FROM api_responses) "
+              "WHERE run_id = 17 AND status = 200 AND (body IS NULL OR NOT json_valid(body)))")
+
+
+def _report_sql() -> str:
+    from adoption_mart.plans.download_queries import download_snapshot_sql
+    from adoption_mart.plans.repo_queries import repo_rows_of_run_sql
+    repo17 = repo_rows_of_run_sql(17)
+    dl = download_snapshot_sql("2023-11-30")
+    mart_ok = _appended_mart_sql(repo17, dl)
+    mart_bad = _appended_mart_sql(None, dl)
+    return f"""
+SELECT 'repo_ingest' AS stage, NOT {_RUN17_BAD} AS succeeded,
+       CASE WHEN {_RUN17_BAD} THEN 0 ELSE (SELECT count(*) FROM ({repo17})) END AS rows_written
+UNION ALL
+SELECT 'download_ingest', true, (SELECT count(*) FROM ({dl}))
+UNION ALL
+SELECT 'mart_build', true,
+       CASE WHEN {_RUN17_BAD} THEN (SELECT count(*) FROM ({mart_bad})) ELSE (SELECT count(*) FROM ({mart_ok})) END
+"""
+
+
+FULL_REFRESH_REPORT_SQL = _report_sql()
+
+
+def _replay_sql() -> str:
+    from adoption_mart.plans.download_queries import DOWNLOAD_BACKFILL_SQL
+    from adoption_mart.plans.repo_queries import REPO_ROWS_ALL_RUNS_SQL
+    cols = ", ".join(schemas.REPO_STAGING_COLUMNS)
+    dcols = ", ".join(schemas.DOWNLOAD_STAGING_COLUMNS)
+    return f"""
+WITH rr AS ({REPO_ROWS_ALL_RUNS_SQL}), dd AS ({DOWNLOAD_BACKFILL_SQL}),
+rh AS (
+  SELECT r.run_id AS upto, h.* FROM collection_runs r, repo_metrics_history h
+  UNION ALL SELECT r.run_id, {", ".join("x." + c for c in schemas.REPO_STAGING_COLUMNS)}
+  FROM collection_runs r JOIN rr x ON x.run_id <= r.run_id),
+dh AS (
+  SELECT r.run_id AS upto, h.* FROM collection_runs r, download_stats_history h
+  UNION ALL SELECT r.run_id, {", ".join("x." + c for c in schemas.DOWNLOAD_STAGING_COLUMNS)}
+  FROM collection_runs r JOIN dd x ON x.run_id <= r.run_id),
+lr AS (SELECT h.* FROM rh h JOIN (SELECT upto, name, max(collected_at) AS m FROM rh GROUP BY 1, 2) g
+       ON h.upto = g.upto AND h.name = g.name AND h.collected_at = g.m),
+pd AS (SELECT h.* FROM dh h JOIN (SELECT upto, name, max(downloads_last_year) AS m FROM dh GROUP BY 1, 2) g
+       ON h.upto = g.upto AND h.name = g.name AND h.downloads_last_year = g.m)
+SELECT r.upto AS run_id, r.name, r.github_owner, r.github_repository_name, d.pypi_name, r.language,
+       r.stars, r.forks, r.watchers, r.open_issues, r.size_kb, r.created_at, r.updated_at,
+       r.total_contributors, r.total_commits, d.total_downloads_alltime, r.commits_last_year,
+       d.downloads_last_year, r.commits_last_month, d.downloads_last_month
+FROM lr r LEFT JOIN pd d ON r.upto = d.upto AND r.name = d.name
+"""
+
+
+HISTORICAL_MART_REPLAY_SQL = _replay_sql()

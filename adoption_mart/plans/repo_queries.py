@@ -216,8 +216,16 @@ _REPO_COLS = ("name, github_owner, github_repository_name, stars, forks, watcher
               "language, size_kb, created_at, updated_at, collected_at, total_contributors, "
               "total_commits, commits_last_year, commits_last_month")
 
+REPO_ROWS_ALL_RUNS_SQL = _REPO_ROWS_ALL_RUNS_SQL
+
+
+def repo_rows_of_run_sql(run_id: int) -> str:
+    """Repository staging rows of one run."""
+    return f"SELECT {_REPO_COLS} FROM ({_REPO_ROWS_ALL_RUNS_SQL}) WHERE run_id = {int(run_id)}"
+
+
 # Repository staging rows of run 24.
-REPO_SNAPSHOT_SQL = f"SELECT {_REPO_COLS} FROM ({_REPO_ROWS_ALL_RUNS_SQL}) WHERE run_id = 24"
+REPO_SNAPSHOT_SQL = repo_rows_of_run_sql(24)
 
 # Repository staging rows of every run.
 REPO_SNAPSHOTS_ALL_RUNS_SQL = f"SELECT {_REPO_COLS} FROM ({_REPO_ROWS_ALL_RUNS_SQL})"

@@ -27,6 +27,8 @@ CASES = [
     (jobs.empty_batch_skip, jobs.EMPTY_BATCH_SKIP_SQL),
     (jobs.repo_history_compaction, mq.REPO_HISTORY_COMPACTION_SQL),
     (jobs.download_history_compaction, mq.DOWNLOAD_HISTORY_COMPACTION_SQL),
+    (jobs.full_refresh_report, jobs.FULL_REFRESH_REPORT_SQL),
+    (jobs.historical_mart_replay, jobs.HISTORICAL_MART_REPLAY_SQL),
 ]
 
 
