@@ -19,7 +19,7 @@ from adoption_mart.operators import downloads as dl
 from adoption_mart.operators import quality, repos, snapshots
 from adoption_mart.sinks.tables import VersionedTable, WriteResult
 from adoption_mart.session import work_dir
-from adoption_mart.sources.tables import Tables
+from adoption_mart.sources.tables import Tables, table_path
 
 STAGES = ("repo_ingest", "download_ingest", "mart_build")
 
@@ -39,23 +39,24 @@ class StageOutcome:
 class Warehouse:
     """Repository staging, download staging and the mart under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, repo_base: list[str] | None = None,
+                 download_base: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.repo_staging = VersionedTable(spark, f"{self.root}/repo_metrics_history", schemas.REPO_STAGING)
+        self.repo_staging = VersionedTable(spark, f"{self.root}/repo_metrics_history",
+                                           schemas.REPO_STAGING, repo_base)
         self.download_staging = VersionedTable(spark, f"{self.root}/download_stats_history",
-                                               schemas.DOWNLOAD_STAGING)
+                                               schemas.DOWNLOAD_STAGING, download_base)
         self.mart = VersionedTable(spark, f"{self.root}/tech_metrics", schemas.MART)
 
     @classmethod
     def seeded(cls, spark: SparkSession, data_root: str, label: str) -> "Warehouse":
         """A new warehouse in the shared work folder whose staging tables
-        start as the histories stored in ``data_root``."""
-        wh = cls(spark, work_dir(spark, label))
-        t = Tables(spark, data_root)
-        wh.repo_staging.append(t.repo_history(), batch_id="initial")
-        wh.download_staging.append(t.download_history(), batch_id="initial")
-        return wh
+        start as the histories stored in ``data_root`` (read in place, never
+        copied or modified)."""
+        return cls(spark, work_dir(spark, label),
+                   repo_base=[table_path(data_root, "repo_metrics_history")],
+                   download_base=[table_path(data_root, "download_stats_history")])
 
     def build_mart(self) -> DataFrame:
         return snapshots.sort_mart(snapshots.build_mart(self.repo_staging.read(),

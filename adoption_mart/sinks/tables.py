@@ -14,6 +14,10 @@ Layout of a table folder::
   is already committed is not written again, which lets a restarted job
   skip the appends it had finished.
 * An empty batch writes nothing.
+* ``base_paths`` name existing Parquet data holding the table's rows from
+  before this folder was first written (for example a history kept
+  elsewhere). They are read as part of the first version and never
+  modified; a replace starts a version without them.
 
 Old versions are kept; removing them is left to the table's owner.
 """
@@ -68,10 +72,14 @@ class _FS:
 class VersionedTable:
     """A table of committed batches inside numbered, atomically shown versions."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    FIRST_VERSION = "v00000001"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 base_paths: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.base_paths = list(base_paths or [])
         self._fs = _FS(spark, self.root)
 
     # -- reading -------------------------------------------------------
@@ -95,6 +103,8 @@ class VersionedTable:
         """Every committed row of the current version with the declared
         schema; an empty typed result when nothing was written yet."""
         paths = self.committed_batches()
+        if self.current_version() in (None, self.FIRST_VERSION):
+            paths = self.base_paths + paths
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -105,9 +115,11 @@ class VersionedTable:
             f"{self.root}/{version}/batch={batch_id}/{COMMIT_MARKER}")
 
     # -- writing -------------------------------------------------------
-    def _new_version(self) -> str:
+    def _new_version(self, replacing: bool = False) -> str:
         versions = self._versions()
         n = int(versions[-1][1:]) + 1 if versions else 1
+        if replacing and self.base_paths:
+            n = max(n, 2)
         return f"v{n:08d}"
 
     def _conform(self, df: DataFrame) -> DataFrame:
@@ -138,7 +150,7 @@ class VersionedTable:
     def replace(self, df: DataFrame) -> WriteResult:
         """Write ``df`` as a new version and show it only once committed.
         If the write fails, the error propagates and the old version stays."""
-        version = self._new_version()
+        version = self._new_version(replacing=True)
         target = f"{self.root}/{version}/batch=full"
         obs = Observation(f"replace_{uuid.uuid4().hex[:8]}")
         self._conform(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
