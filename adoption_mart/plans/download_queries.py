@@ -168,3 +168,14 @@ SELECT r.run_id, n.name, t.pypi_name,
 FROM tracked t CROSS JOIN collection_runs r LEFT JOIN names n ON n.pypi_package = t.pypi_name
 GROUP BY r.run_id, n.name, t.pypi_name
 """
+
+
+def download_event_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every log row's package and UTC date (NULL without a timestamp)."""
+    from adoption_mart.functions.dates import event_date
+    return _events(Tables(spark, root)).select("pypi_name", "timestamp",
+                                               event_date("timestamp").alias("day"))
+
+
+DOWNLOAD_EVENT_DATES_SQL = ("SELECT file.project AS pypi_name, timestamp, CAST(timestamp AS DATE) AS day "
+                            "FROM package_downloads")

@@ -469,3 +469,33 @@ FROM lr r LEFT JOIN pd d ON r.upto = d.upto AND r.name = d.name
 
 
 HISTORICAL_MART_REPLAY_SQL = _replay_sql()
+
+
+def load_row_counts(spark: SparkSession, root: str, run_id: int | None = None,
+                    as_of=None) -> DataFrame:
+    """Rows each write of a full refresh reported, next to the rows its
+    target holds afterwards (staging appends add to the history; the mart
+    publish replaces it)."""
+    from adoption_mart.plans import DEFAULT_AS_OF
+    run_id = latest_run(spark, root) if run_id is None else run_id
+    as_of = DEFAULT_AS_OF if as_of is None else as_of
+    wh = Warehouse.seeded(spark, root, "load_row_counts")
+    outcomes = {o.stage: o for o in refresh(wh, root, run_id, as_of)}
+    targets = [("repo_metrics_history", "repo_ingest", wh.repo_staging),
+               ("download_stats_history", "download_ingest", wh.download_staging),
+               ("tech_metrics", "mart_build", wh.mart)]
+    rows = [(target, outcomes[stage].rows_written, table.read().count())
+            for target, stage, table in targets]
+    return spark.createDataFrame(rows, "target string, rows_written bigint, table_rows bigint")
+
+
+# Rows written per target by a refresh of run 24 as of 2024-06-30.
+LOAD_ROW_COUNTS_SQL = f"""
+SELECT 'repo_metrics_history' AS target, (SELECT count(*) FROM ({_REPO24})) AS rows_written,
+       (SELECT count(*) FROM repo_metrics_history) + (SELECT count(*) FROM ({_REPO24})) AS table_rows
+UNION ALL
+SELECT 'download_stats_history', (SELECT count(*) FROM ({_DL})),
+       (SELECT count(*) FROM download_stats_history) + (SELECT count(*) FROM ({_DL}))
+UNION ALL
+SELECT 'tech_metrics', (SELECT count(*) FROM ({FULL_REFRESH_SQL})), (SELECT count(*) FROM ({FULL_REFRESH_SQL}))
+"""

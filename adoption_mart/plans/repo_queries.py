@@ -229,3 +229,15 @@ REPO_SNAPSHOT_SQL = repo_rows_of_run_sql(24)
 
 # Repository staging rows of every run.
 REPO_SNAPSHOTS_ALL_RUNS_SQL = f"SELECT {_REPO_COLS} FROM ({_REPO_ROWS_ALL_RUNS_SQL})"
+
+
+def successful_repo_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Repo calls that returned exactly 200: the entries a run's snapshot keeps."""
+    r = _responses(spark, root)
+    return (r.where((F.col("endpoint") == "repo") & (F.col("status") == repos.OK))
+            .select("response_id", "run_id", "ord", "status"))
+
+
+SUCCESSFUL_REPO_CALLS_SQL = f"""
+SELECT response_id, run_id, ord, status FROM ({DEDUP_SQL}) WHERE endpoint = 'repo' AND status = 200
+"""
