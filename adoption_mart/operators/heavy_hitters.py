@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,12 @@ def _summaries(k: int):
             if len(counters) > k:
                 cut = sorted(counters.values(), reverse=True)[k]
                 counters = {p: c - cut for p, c in counters.items() if c > cut}
-        yield pd.DataFrame({"project": list(counters), "n": list(counters.values()),
-                            "total": [0] * len(counters)})
+        # Typed columns, so an empty summary still converts to Arrow cleanly.
         # The task's row count travels on a row of its own (project NULL).
-        yield pd.DataFrame({"project": [None], "n": [0], "total": [total]})
+        yield pd.DataFrame({
+            "project": pd.Series(list(counters) + [None], dtype=object),
+            "n": np.array(list(counters.values()) + [0], dtype=np.int64),
+            "total": np.array([0] * len(counters) + [total], dtype=np.int64)})
     return summarize
 
 

@@ -167,19 +167,33 @@ def _read_batch(spark, res: WriteResult, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(res.location)
 
 
-def repo_ingest_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Replay every recorded run in ascending order, one append per run
-    that is not rejected; returns the rows appended by the replay."""
-    wh = Warehouse(spark, work_dir(spark, "repo_ingest_backfill"))
+def replay_repo_runs(wh: Warehouse, root: str) -> list[StageOutcome]:
+    """Append every recorded run's repository rows in ascending run order,
+    one batch per run (idempotent per run). A rejected run appends nothing
+    and is reported as failed. The responses are reduced once for all runs
+    and materialised; each run's batch is a slice of that result."""
+    spark = wh.spark
     t = Tables(spark, root)
     responses = repos.dedup_responses(t.responses())
+    bad = {r[0] for r in repos.failing_runs(responses).collect()}
     rows = repos.repo_snapshot_rows(responses, t.catalog()).checkpoint()
-    runs = [r[0] for r in t.runs().select("run_id").orderBy("run_id").collect()]
-    report = []
-    for run_id in runs:
+    outcomes = []
+    for run_id in [r[0] for r in t.runs().select("run_id").orderBy("run_id").collect()]:
+        if run_id in bad:
+            outcomes.append(StageOutcome(f"repo_ingest run {run_id}", False, 0,
+                                         "unparsable status-200 body"))
+            continue
         res = wh.repo_staging.append(rows.where(F.col("run_id") == run_id).drop("run_id"),
-                                     batch_id=f"run-{run_id:06d}")
-        report.append((run_id, res.rows_written))
+                                     batch_id=f"run-{run_id:06d}", materialize=False)
+        outcomes.append(StageOutcome(f"repo_ingest run {run_id}", True, res.rows_written))
+    return outcomes
+
+
+def repo_ingest_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every recorded run in ascending order, one append per run
+    that is not rejected; returns the rows appended by the replay."""
+    wh = Warehouse(spark, work_dir(spark, "repo_ingest_backfill"))
+    replay_repo_runs(wh, root)
     return wh.repo_staging.read()
 
 
@@ -192,7 +206,7 @@ def download_ingest_backfill(spark: SparkSession, root: str) -> DataFrame:
     runs = [r[0] for r in Tables(spark, root).runs().select("run_id").orderBy("run_id").collect()]
     for run_id in runs:
         wh.download_staging.append(rows.where(F.col("run_id") == run_id).drop("run_id"),
-                                   batch_id=f"run-{run_id:06d}")
+                                   batch_id=f"run-{run_id:06d}", materialize=False)
     return rows
 
 
@@ -368,9 +382,9 @@ def historical_mart_replay(spark: SparkSession, root: str) -> DataFrame:
     runs = [r[0] for r in t.runs().select("run_id").orderBy("run_id").collect()]
     for run_id in runs:
         wh.repo_staging.append(repo_rows.where(F.col("run_id") == run_id).drop("run_id"),
-                               batch_id=f"run-{run_id:06d}")
+                               batch_id=f"run-{run_id:06d}", materialize=False)
         wh.download_staging.append(dl_rows.where(F.col("run_id") == run_id).drop("run_id"),
-                                   batch_id=f"run-{run_id:06d}")
+                                   batch_id=f"run-{run_id:06d}", materialize=False)
         replay.append(wh.build_mart().select(F.lit(run_id).cast("bigint").alias("run_id"), "*"),
                       batch_id=f"run-{run_id:06d}")
     return replay.read()

@@ -125,15 +125,22 @@ class VersionedTable:
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
 
-    def append(self, batch: DataFrame, batch_id: str | None = None) -> WriteResult:
-        """Append one batch without deduplication. The batch is materialised
-        once (a reliable checkpoint), so it is computed a single time, an
-        empty batch is detected without a second evaluation, and a lost
-        executor cannot make the written rows differ from the counted ones."""
+    def append(self, batch: DataFrame, batch_id: str | None = None,
+               materialize: bool = True) -> WriteResult:
+        """Append one batch without deduplication.
+
+        By default the batch is materialised once (a reliable checkpoint), so
+        it is computed a single time, an empty batch is detected without a
+        second evaluation, and a lost executor cannot make the written rows
+        differ from the counted ones. Pass ``materialize=False`` for a batch
+        that is already a cheap slice of materialised data.
+        """
         if batch_id is not None and self.has_batch(batch_id):
             return WriteResult(0, skipped=True)
-        shared_root(self.spark)
-        data = self._conform(batch).checkpoint(eager=True)
+        data = self._conform(batch)
+        if materialize:
+            shared_root(self.spark)
+            data = data.checkpoint(eager=True)
         rows = data.count()
         if rows == 0:
             return WriteResult(0)
