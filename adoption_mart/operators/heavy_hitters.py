@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adoption_mart.session import shared_root
+
 SUMMARY_SCHEMA = "project string, n bigint, total bigint"
 
 
@@ -47,6 +49,7 @@ def heavy_hitters(events: DataFrame, share: float = 0.01, error: float = 0.001)
     below ``share - error``; ``downloads_estimate`` is never above the true
     count and at most ``error`` of all rows below it."""
     k = math.ceil(1 / error)
+    shared_root(events.sparkSession)
     merged = (events.select(F.col("pypi_name").alias("project"))
               .mapInPandas(_summaries(k), SUMMARY_SCHEMA)
               .groupBy("project")

@@ -17,6 +17,7 @@ from adoption_mart.functions import dates
 from adoption_mart.operators.download_series import daily_counts
 from adoption_mart.operators.downloads import tracked_aggregate
 from adoption_mart.operators.joins import broadcast_if_small
+from adoption_mart.session import shared_root
 
 # Client facts used to recognise automated (CI) downloads.
 CI_FEATURES = {
@@ -76,6 +77,7 @@ def ci_share(log: DataFrame, packages: DataFrame) -> DataFrame:
     unmarked row is CI with probability (1 - c) / c * p / (1 - p)
     (positive-unlabelled learning, Elkan and Noto 2008).
     """
+    shared_root(log.sparkSession)
     profile = ci_profile(log, packages).checkpoint()
     scored = score_tuples(profile, fit_ci_model(profile)).checkpoint()
     c = scored.select((F.sum(F.col("pos") * F.col("p_flag")) / F.sum("pos")).alias("c")).scalar()

@@ -18,7 +18,7 @@ from adoption_mart import schemas
 from adoption_mart.operators import downloads as dl
 from adoption_mart.operators import quality, repos, snapshots
 from adoption_mart.sinks.tables import VersionedTable, WriteResult
-from adoption_mart.session import work_dir
+from adoption_mart.session import shared_root, work_dir
 from adoption_mart.sources.tables import Tables, table_path
 
 STAGES = ("repo_ingest", "download_ingest", "mart_build")
@@ -42,6 +42,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, repo_base: list[str] | None = None,
                  download_base: list[str] | None = None):
         self.spark = spark
+        shared_root(spark)
         self.root = root.rstrip("/")
         self.repo_staging = VersionedTable(spark, f"{self.root}/repo_metrics_history",
                                            schemas.REPO_STAGING, repo_base)

@@ -12,14 +12,12 @@ from adoption_mart.operators.catalog import tracked_packages
 from adoption_mart.operators.download_series import year_over_year
 from adoption_mart.plans import DEFAULT_AS_OF
 from adoption_mart.plans.series_queries import SERIES_START
-from adoption_mart.session import shared_root
 from adoption_mart.sources.tables import Tables
 
 
 def ci_traffic_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Estimated share of each tracked package's downloads that comes from
     continuous integration, learned from the rows marked as CI."""
-    shared_root(spark)
     t = Tables(spark, root)
     return models.ci_share(t.download_log(), tracked_packages(t.catalog()))
 

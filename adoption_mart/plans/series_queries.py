@@ -212,8 +212,6 @@ GROUP BY 1
 def heavy_hitter_projects(spark: SparkSession, root: str) -> DataFrame:
     """Projects holding at least 1% of all downloads (bounded-memory pass)."""
     from adoption_mart.operators.heavy_hitters import heavy_hitters
-    from adoption_mart.session import shared_root
-    shared_root(spark)
     return heavy_hitters(_events(Tables(spark, root)))
 
 

@@ -109,10 +109,21 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def batch_ids(self) -> set[str]:
+        """Ids of the batches committed in the current version."""
+        return {p.rsplit("/", 1)[-1].removeprefix("batch=").split("~", 1)[0]
+                for p in self.committed_batches()}
+
     def has_batch(self, batch_id: str) -> bool:
+        """True when a batch with this id is committed in the current version
+        (an attempt that failed mid-write left no commit marker)."""
         version = self.current_version()
-        return version is not None and self._fs.exists(
-            f"{self.root}/{version}/batch={batch_id}/{COMMIT_MARKER}")
+        if version is None:
+            return False
+        base = f"{self.root}/{version}"
+        name = f"batch={batch_id}"
+        return any(self._fs.exists(f"{base}/{d}/{COMMIT_MARKER}")
+                   for d in self._fs.list_dirs(base) if d == name or d.startswith(name + "~"))
 
     # -- writing -------------------------------------------------------
     def _new_version(self, replacing: bool = False) -> str:
@@ -149,7 +160,11 @@ class VersionedTable:
         if created:
             version = self._new_version()
         target = f"{self.root}/{version}/batch={batch_id or uuid.uuid4().hex}"
-        data.write.mode("overwrite").parquet(target)
+        if self._fs.exists(target):
+            # Left by an attempt that never committed: write beside it, so
+            # nothing written earlier is removed.
+            target = f"{target}~{uuid.uuid4().hex[:12]}"
+        data.write.mode("errorifexists").parquet(target)
         if created:
             self._fs.touch(f"{self.root}/{version}/{VISIBLE_MARKER}")
         return WriteResult(rows, location=target)

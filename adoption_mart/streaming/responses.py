@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from adoption_mart import schemas
 from adoption_mart.operators import repos
+from adoption_mart.session import shared_root
 from adoption_mart.sinks.tables import VersionedTable
 
 
 class ResponseIngest:
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         self.spark = spark
+        shared_root(spark)
         self.catalog = catalog
         self.archive = VersionedTable(spark, f"{root}/response_archive", schemas.API_RESPONSES)
         self.staging = VersionedTable(spark, f"{root}/repo_metrics_history", schemas.REPO_STAGING)
@@ -34,20 +36,27 @@ class ResponseIngest:
         self.ingest_complete_runs(final=False)
 
     def ingest_complete_runs(self, final: bool) -> list[tuple[int, int]]:
-        """Append every complete run not yet staged; returns (run, rows)."""
+        """Append every complete run not yet staged; returns (run, rows).
+
+        The pending runs are reduced together and materialised once; each
+        run's batch is then a slice of that result."""
         archived = self.archive.read()
         runs = [r[0] for r in archived.select("run_id").distinct().orderBy("run_id").collect()]
-        newest = runs[-1] if runs else None
+        staged = self.staging.batch_ids()
+        pending = [r for r in runs
+                   if (final or r != runs[-1]) and f"run-{r:06d}" not in staged]
+        if not pending:
+            return []
+        responses = archived.where(F.col("run_id").isin(pending))
+        bad = {r[0] for r in repos.failing_runs(responses).collect()}
+        rows = repos.repo_snapshot_rows(responses, self.catalog).checkpoint()
         done = []
-        for run_id in runs:
-            if (run_id == newest and not final) or self.staging.has_batch(f"run-{run_id:06d}"):
+        for run_id in pending:
+            if run_id in bad:
+                done.append((run_id, 0))
                 continue
-            responses = archived.where(F.col("run_id") == run_id)
-            if repos.failing_runs(responses).limit(1).count():
-                rows = self.spark.createDataFrame([], schemas.REPO_STAGING)
-            else:
-                rows = repos.repo_snapshot_rows(responses, self.catalog).drop("run_id")
-            res = self.staging.append(rows, batch_id=f"run-{run_id:06d}")
+            res = self.staging.append(rows.where(F.col("run_id") == run_id).drop("run_id"),
+                                      batch_id=f"run-{run_id:06d}", materialize=False)
             done.append((run_id, res.rows_written))
         return done
 
