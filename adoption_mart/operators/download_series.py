@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adoption_mart.functions import dates
 from adoption_mart.operators.downloads import tracked_aggregate
+from adoption_mart.operators.joins import broadcast_if_small
 
 
 def _n() -> Column:
@@ -164,7 +165,7 @@ def quality_report(log: DataFrame, packages: DataFrame, as_of) -> DataFrame:
     cols = log.columns
     rows = log.withColumn("pypi_name", F.col("file.project"))
     keys = packages.select("pypi_name")
-    tracked = rows.join(F.broadcast(keys) if _small(keys) else keys, "pypi_name", "left_semi")
+    tracked = rows.join(broadcast_if_small(keys), "pypi_name", "left_semi")
     distinct_rows = tracked.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     as_of_c = dates.as_date(as_of)
     return (distinct_rows.groupBy(F.col("file.project").alias("pypi_name"))
@@ -172,8 +173,3 @@ def quality_report(log: DataFrame, packages: DataFrame, as_of) -> DataFrame:
                  F.sum(F.when(F.col("timestamp").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_timestamp_rows"),
                  F.sum(F.when(dates.event_date("timestamp") > as_of_c, F.col("n")).otherwise(0)).cast("bigint").alias("future_rows"),
                  F.sum(F.col("n") - 1).cast("bigint").alias("repeated_rows")))
-
-
-def _small(df: DataFrame) -> bool:
-    from adoption_mart.operators.joins import fits_broadcast
-    return fits_broadcast(df)

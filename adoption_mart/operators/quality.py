@@ -17,7 +17,7 @@ def _any_negative(cols) -> F.Column:
     return cond
 
 
-def repo_history_reason(df: DataFrame) -> F.Column:
+def repo_history_reason() -> F.Column:
     """The first failed check of a repository staging row, else NULL."""
     return (F.when(F.col("name").isNull(), "null_name")
             .when(F.col("collected_at").isNull(), "null_collected_at")
@@ -28,7 +28,7 @@ def repo_history_reason(df: DataFrame) -> F.Column:
 
 def split_repo_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantined rows with a ``reason``, clean rows unchanged)."""
-    tagged = history.withColumn("reason", repo_history_reason(history))
+    tagged = history.withColumn("reason", repo_history_reason())
     bad = tagged.where(F.col("reason").isNotNull())
     good = tagged.where(F.col("reason").isNull()).drop("reason")
     return bad, good

@@ -9,6 +9,7 @@ publish it, and report ``(stage, succeeded, rows_written)``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,16 @@ from adoption_mart.operators import downloads as dl
 from adoption_mart.operators import quality, repos, snapshots
 from adoption_mart.sinks.tables import VersionedTable, WriteResult
 from adoption_mart.session import shared_root, work_dir
+from adoption_mart.plans import DEFAULT_AS_OF
+from adoption_mart.plans.download_queries import (
+    DOWNLOAD_BACKFILL_SQL, DOWNLOAD_SNAPSHOT_SQL, download_backfill_rows, download_snapshot_sql)
+from adoption_mart.plans.mart_queries import mart_sql
+from adoption_mart.plans.repo_queries import (
+    REPO_ROWS_ALL_RUNS_SQL, REPO_SNAPSHOT_SQL, repo_rows_of_run_sql)
 from adoption_mart.sources.tables import Tables, table_path
 
+log = logging.getLogger(__name__)
+
 STAGES = ("repo_ingest", "download_ingest", "mart_build")
 
 
@@ -129,6 +138,10 @@ def refresh(wh: Warehouse, data_root: str, run_id: int, as_of,
             outcomes.append(StageOutcome(stage, True, res.rows_written))
         except Exception as exc:  # a failed stage must not stop the others
             outcomes.append(StageOutcome(stage, False, 0, f"{type(exc).__name__}: {exc}"))
+    for o in outcomes:
+        log.info("stage %s: %s, %d rows written%s", o.stage,
+                 "succeeded" if o.succeeded else "failed", o.rows_written,
+                 f" ({o.error})" if o.error else "")
     return outcomes
 
 
@@ -155,7 +168,6 @@ def repo_ingest(spark: SparkSession, root: str, run_id: int | None = None) -> Da
 def download_ingest(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Append the download snapshot as of ``as_of`` (default: the date of
     the last collection run) to download staging; returns the rows appended."""
-    from adoption_mart.plans import DEFAULT_AS_OF
     as_of = DEFAULT_AS_OF if as_of is None else as_of
     wh = Warehouse.seeded(spark, root, "download_ingest")
     res = wh.download_staging.append(download_batch(spark, root, as_of), batch_id=f"as-of-{as_of}")
@@ -201,7 +213,6 @@ def repo_ingest_backfill(spark: SparkSession, root: str) -> DataFrame:
 def download_ingest_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Download snapshots as of every run's date from one pass over the log,
     appended to staging one batch per run; returns the rows with run_id."""
-    from adoption_mart.plans.download_queries import download_backfill_rows
     wh = Warehouse(spark, work_dir(spark, "download_ingest_backfill"))
     rows = download_backfill_rows(spark, root).checkpoint()
     runs = [r[0] for r in Tables(spark, root).runs().select("run_id").orderBy("run_id").collect()]
@@ -223,7 +234,6 @@ def full_refresh(spark: SparkSession, root: str, run_id: int | None = None,
                  as_of=None) -> DataFrame:
     """Ingest the newest run's repositories and the downloads as of
     ``as_of``, then publish the mart; returns the published mart."""
-    from adoption_mart.plans import DEFAULT_AS_OF
     run_id = latest_run(spark, root) if run_id is None else run_id
     as_of = DEFAULT_AS_OF if as_of is None else as_of
     wh = Warehouse.seeded(spark, root, "full_refresh")
@@ -242,7 +252,6 @@ def full_refresh_restart(spark: SparkSession, root: str, run_id: int | None = No
                          as_of=None) -> DataFrame:
     """A refresh that stopped after its repository append, restarted under
     the same refresh id: the committed append is skipped, the rest runs."""
-    from adoption_mart.plans import DEFAULT_AS_OF
     run_id = latest_run(spark, root) if run_id is None else run_id
     as_of = DEFAULT_AS_OF if as_of is None else as_of
     wh = Warehouse.seeded(spark, root, "full_refresh_restart")
@@ -271,7 +280,6 @@ def repo_snapshot_append(spark: SparkSession, root: str, run_id: int | None = No
 
 def download_snapshot_append(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Download staging after appending the snapshot as of ``as_of``."""
-    from adoption_mart.plans import DEFAULT_AS_OF
     as_of = DEFAULT_AS_OF if as_of is None else as_of
     wh = Warehouse.seeded(spark, root, "download_snapshot_append")
     wh.download_staging.append(download_batch(spark, root, as_of))
@@ -299,7 +307,6 @@ def empty_batch_skip(spark: SparkSession, root: str) -> DataFrame:
 def mart_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Publish the mart of the given histories, then a full refresh's mart:
     the second replaces the first completely."""
-    from adoption_mart.plans import DEFAULT_AS_OF
     wh = Warehouse.seeded(spark, root, "mart_full_refresh")
     wh.publish_mart()
     refresh(wh, root, latest_run(spark, root), DEFAULT_AS_OF)
@@ -326,7 +333,6 @@ def mart_incremental_merge(spark: SparkSession, root: str, run_id: int | None =
                            as_of=None) -> DataFrame:
     """Merge a new pair of staging batches into the published mart by
     rebuilding only the names the batches touch."""
-    from adoption_mart.plans import DEFAULT_AS_OF
     run_id = latest_run(spark, root) if run_id is None else run_id
     as_of = DEFAULT_AS_OF if as_of is None else as_of
     wh = Warehouse.seeded(spark, root, "mart_incremental_merge")
@@ -373,7 +379,6 @@ def historical_mart_replay(spark: SparkSession, root: str) -> DataFrame:
     responses once for all runs' repository rows; each run then appends
     slices of those two checkpointed results.
     """
-    from adoption_mart.plans.download_queries import download_backfill_rows
     wh = Warehouse.seeded(spark, root, "historical_mart_replay")
     replay = VersionedTable(spark, f"{wh.root}/mart_replay",
                             _with_run_id(schemas.MART))
@@ -399,7 +404,6 @@ def _with_run_id(schema):
 # -- the same results in SQL ------------------------------------------------
 
 def _appended_mart_sql(repo_batch_sql: str | None, download_batch_sql: str | None) -> str:
-    from adoption_mart.plans.mart_queries import mart_sql
     repo = "repo_metrics_history" if repo_batch_sql is None else \
         f"(SELECT * FROM repo_metrics_history UNION ALL {repo_batch_sql})"
     downloads = "download_stats_history" if download_batch_sql is None else \
@@ -407,13 +411,7 @@ def _appended_mart_sql(repo_batch_sql: str | None, download_batch_sql: str | Non
     return mart_sql(repo, downloads)
 
 
-def _sqls():
-    from adoption_mart.plans.download_queries import DOWNLOAD_SNAPSHOT_SQL
-    from adoption_mart.plans.repo_queries import REPO_SNAPSHOT_SQL
-    return REPO_SNAPSHOT_SQL, DOWNLOAD_SNAPSHOT_SQL
-
-
-_REPO24, _DL = _sqls()
+_REPO24, _DL = REPO_SNAPSHOT_SQL, DOWNLOAD_SNAPSHOT_SQL
 
 # Histories with run 24's repository rows and the 2024-06-30 download
 # snapshot appended, then the mart over them.
@@ -436,8 +434,6 @@ _RUN17_BAD = ("(SELECT count(*) > 0 FROM (SELECT DISTINCT * FROM api_responses)
 
 
 def _report_sql() -> str:
-    from adoption_mart.plans.download_queries import download_snapshot_sql
-    from adoption_mart.plans.repo_queries import repo_rows_of_run_sql
     repo17 = repo_rows_of_run_sql(17)
     dl = download_snapshot_sql("2023-11-30")
     mart_ok = _appended_mart_sql(repo17, dl)
@@ -457,8 +453,6 @@ FULL_REFRESH_REPORT_SQL = _report_sql()
 
 
 def _replay_sql() -> str:
-    from adoption_mart.plans.download_queries import DOWNLOAD_BACKFILL_SQL
-    from adoption_mart.plans.repo_queries import REPO_ROWS_ALL_RUNS_SQL
     cols = ", ".join(schemas.REPO_STAGING_COLUMNS)
     dcols = ", ".join(schemas.DOWNLOAD_STAGING_COLUMNS)
     return f"""
@@ -491,7 +485,6 @@ def load_row_counts(spark: SparkSession, root: str, run_id: int | None = None,
     """Rows each write of a full refresh reported, next to the rows its
     target holds afterwards (staging appends add to the history; the mart
     publish replaces it)."""
-    from adoption_mart.plans import DEFAULT_AS_OF
     run_id = latest_run(spark, root) if run_id is None else run_id
     as_of = DEFAULT_AS_OF if as_of is None else as_of
     wh = Warehouse.seeded(spark, root, "load_row_counts")

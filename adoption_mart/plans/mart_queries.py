@@ -3,6 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from adoption_mart import schemas
+from adoption_mart.session import shared_root, work_dir
+from adoption_mart.sinks.tables import VersionedTable
 
 from adoption_mart.operators import catalog as cat_ops
 from adoption_mart.operators import quality, snapshots
@@ -47,10 +53,28 @@ def orphaned_mart_names(spark: SparkSession, root: str) -> DataFrame:
     return cat_ops.orphaned_names(t.repo_history(), t.catalog())
 
 
+QUARANTINE_SCHEMA = T.StructType(list(schemas.REPO_STAGING.fields)
+                                  + [T.StructField("reason", T.StringType())])
+
+
+def quarantine_repo_history(spark: SparkSession, root: str, target: str) -> tuple[VersionedTable, VersionedTable]:
+    """Write the repository history's failing rows (with a reason) and its
+    clean rows, unchanged, as two tables under ``target``."""
+    shared_root(spark)
+    tagged = (Tables(spark, root).repo_history()
+              .withColumn("reason", quality.repo_history_reason()).checkpoint())
+    bad = VersionedTable(spark, f"{target}/repo_history_quarantine", QUARANTINE_SCHEMA)
+    good = VersionedTable(spark, f"{target}/repo_history_clean", schemas.REPO_STAGING)
+    bad.replace(tagged.where(F.col("reason").isNotNull()))
+    good.replace(tagged.where(F.col("reason").isNull()).drop("reason"))
+    return bad, good
+
+
 def repo_history_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Repository history rows failing a check, with the first reason."""
-    bad, _ = quality.split_repo_history(Tables(spark, root).repo_history())
-    return bad
+    """Repository history rows failing a check, with the first reason
+    (written apart from the clean rows)."""
+    bad, _ = quarantine_repo_history(spark, root, work_dir(spark, "repo_history_quarantine"))
+    return bad.read()
 
 
 def download_stats_invariant_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adoption_mart import schemas
 from adoption_mart.functions import urls
 from adoption_mart.operators import repos
+from adoption_mart.session import work_dir
+from adoption_mart.sinks.tables import VersionedTable
 from adoption_mart.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def _responses(spark, root) -> DataFrame:
     return repos.dedup_responses(Tables(spark, root).responses())
@@ -19,9 +26,17 @@ def latest_run_id(responses: DataFrame) -> int:
     return responses.agg(F.max("run_id")).first()[0]
 
 
+def archive_responses_once(spark: SparkSession, root: str, target: str) -> VersionedTable:
+    """Store every recorded response once (the recorder's repeated rows
+    removed) as the table later stages read."""
+    archive = VersionedTable(spark, f"{target}/response_archive", schemas.API_RESPONSES)
+    archive.replace(_responses(spark, root))
+    return archive
+
+
 def response_archive_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Each recorded response once."""
-    return _responses(spark, root)
+    """Each recorded response once, read back from the stored archive."""
+    return archive_responses_once(spark, root, work_dir(spark, "response_archive_dedup")).read()
 
 
 def repo_payload_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -49,8 +64,19 @@ def endpoint_assemble(spark: SparkSession, root: str) -> DataFrame:
     return repos.assemble_endpoints(_responses(spark, root))
 
 
+def runs_with_failing_bodies(spark: SparkSession, root: str) -> list[int]:
+    """Runs holding a status-200 body that is not usable JSON (one id per
+    run), logged as a warning: such a run appends no repository rows."""
+    runs = sorted(r[0] for r in repos.failing_runs(_responses(spark, root)).collect())
+    if runs:
+        log.warning("runs with unparsable status-200 bodies: %s", runs)
+    return runs
+
+
 def response_body_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Shape of every body and whether it fails its run."""
+    """Shape of every body and whether it fails its run; the failing runs
+    are reported."""
+    runs_with_failing_bodies(spark, root)
     return repos.body_validation(_responses(spark, root))
 
 

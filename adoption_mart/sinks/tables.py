@@ -24,6 +24,7 @@ Old versions are kept; removing them is left to the table's owner.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ from pyspark.sql import types as T
 
 from adoption_mart.session import shared_root
 
+log = logging.getLogger(__name__)
+
 VISIBLE_MARKER = "_VISIBLE"
 COMMIT_MARKER = "_SUCCESS"
 
@@ -147,6 +150,7 @@ class VersionedTable:
         that is already a cheap slice of materialised data.
         """
         if batch_id is not None and self.has_batch(batch_id):
+            log.info("batch %s already committed to %s; not appended again", batch_id, self.root)
             return WriteResult(0, skipped=True)
         data = self._conform(batch)
         if materialize:
@@ -154,6 +158,7 @@ class VersionedTable:
             data = data.checkpoint(eager=True)
         rows = data.count()
         if rows == 0:
+            log.info("empty batch for %s; nothing written", self.root)
             return WriteResult(0)
         version = self.current_version()
         created = version is None
@@ -167,6 +172,7 @@ class VersionedTable:
         data.write.mode("errorifexists").parquet(target)
         if created:
             self._fs.touch(f"{self.root}/{version}/{VISIBLE_MARKER}")
+        log.info("appended %d rows to %s", rows, target)
         return WriteResult(rows, location=target)
 
     def replace(self, df: DataFrame) -> WriteResult:
@@ -179,4 +185,5 @@ class VersionedTable:
             "errorifexists").parquet(target)
         rows = int(obs.get.get("rows", 0))
         self._fs.touch(f"{self.root}/{version}/{VISIBLE_MARKER}")
+        log.info("published %d rows as %s", rows, target)
         return WriteResult(rows, location=target)
