@@ -1,12 +1,13 @@
 """Projects taking at least a given share of all downloads, in one pass.
 
 Each task keeps a Misra-Gries summary of at most ``k`` counters over its
-rows (Arrow batches are counted with pandas, then merged into the summary
-and trimmed by the (k+1)-th largest counter). A trimmed counter undercounts
-its item by at most ``rows / (k + 1)``, never overcounts, and summaries
-add up across tasks with the same guarantee, so the summed estimate of any
-project is at most ``N / (k + 1)`` below its true count. The shuffle moves
-at most ``k`` rows per task.
+rows: every Arrow batch is counted with pandas, added to the summary, and
+the summary is trimmed by its (k+1)-th largest counter, all as vectorised
+Series operations. A trimmed counter undercounts its item by at most
+``rows / (k + 1)`` and never overcounts, and summaries add up across tasks
+with the same guarantee, so the summed estimate of any project is at most
+``N / (k + 1)`` below its true count. The shuffle moves at most ``k + 1``
+rows per task.
 """
 
 from __future__ import annotations
@@ -25,22 +26,21 @@ SUMMARY_SCHEMA = "project string, n bigint, total bigint"
 
 def _summaries(k: int):
     def summarize(batches):
-        counters: dict[str, int] = {}
+        counters = pd.Series(dtype=np.int64)
         total = 0
         for pdf in batches:
             projects = pdf["project"].dropna()
             total += len(projects)
-            for name, count in projects.value_counts().items():
-                counters[name] = counters.get(name, 0) + int(count)
+            counters = counters.add(projects.value_counts(), fill_value=0).astype(np.int64)
             if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {p: c - cut for p, c in counters.items() if c > cut}
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
         # Typed columns, so an empty summary still converts to Arrow cleanly.
         # The task's row count travels on a row of its own (project NULL).
         yield pd.DataFrame({
-            "project": pd.Series(list(counters) + [None], dtype=object),
-            "n": np.array(list(counters.values()) + [0], dtype=np.int64),
-            "total": np.array([0] * len(counters) + [total], dtype=np.int64)})
+            "project": pd.Series(list(counters.index) + [None], dtype=object),
+            "n": np.append(counters.to_numpy(dtype=np.int64), 0),
+            "total": np.append(np.zeros(len(counters), dtype=np.int64), total)})
     return summarize
 
 

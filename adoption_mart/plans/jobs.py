@@ -181,24 +181,24 @@ def _read_batch(spark, res: WriteResult, schema) -> DataFrame:
 
 
 def replay_repo_runs(wh: Warehouse, root: str) -> list[StageOutcome]:
-    """Append every recorded run's repository rows in ascending run order,
-    one batch per run (idempotent per run). A rejected run appends nothing
-    and is reported as failed. The responses are reduced once for all runs
-    and materialised; each run's batch is a slice of that result."""
+    """Append every recorded run's repository rows as one batch per run
+    (idempotent per run), all runs in one write. A rejected run appends
+    nothing and is reported as failed. The responses are reduced once for
+    all runs."""
     spark = wh.spark
     t = Tables(spark, root)
     responses = repos.dedup_responses(t.responses())
     bad = {r[0] for r in repos.failing_runs(responses).collect()}
-    rows = repos.repo_snapshot_rows(responses, t.catalog()).checkpoint()
+    rows = repos.repo_snapshot_rows(responses, t.catalog())
+    written = wh.repo_staging.append_batches(rows, F.format_string("run-%06d", F.col("run_id")))
     outcomes = []
     for run_id in [r[0] for r in t.runs().select("run_id").orderBy("run_id").collect()]:
         if run_id in bad:
             outcomes.append(StageOutcome(f"repo_ingest run {run_id}", False, 0,
                                          "unparsable status-200 body"))
-            continue
-        res = wh.repo_staging.append(rows.where(F.col("run_id") == run_id).drop("run_id"),
-                                     batch_id=f"run-{run_id:06d}", materialize=False)
-        outcomes.append(StageOutcome(f"repo_ingest run {run_id}", True, res.rows_written))
+        else:
+            outcomes.append(StageOutcome(f"repo_ingest run {run_id}", True,
+                                         written.get(f"run-{run_id:06d}", 0)))
     return outcomes
 
 
@@ -212,13 +212,12 @@ def repo_ingest_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def download_ingest_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Download snapshots as of every run's date from one pass over the log,
-    appended to staging one batch per run; returns the rows with run_id."""
+    appended to staging as one batch per run (one write for all runs);
+    returns the rows with run_id."""
     wh = Warehouse(spark, work_dir(spark, "download_ingest_backfill"))
     rows = download_backfill_rows(spark, root).checkpoint()
-    runs = [r[0] for r in Tables(spark, root).runs().select("run_id").orderBy("run_id").collect()]
-    for run_id in runs:
-        wh.download_staging.append(rows.where(F.col("run_id") == run_id).drop("run_id"),
-                                   batch_id=f"run-{run_id:06d}", materialize=False)
+    wh.download_staging.append_batches(rows, F.format_string("run-%06d", F.col("run_id")),
+                                       materialize=False)
     return rows
 
 

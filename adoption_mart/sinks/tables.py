@@ -4,6 +4,7 @@ Layout of a table folder::
 
     <root>/v00000001/_VISIBLE
     <root>/v00000001/batch=<id>/part-*.parquet   (+ _SUCCESS)
+    <root>/v00000001/group=<uuid>/batch=<id>/part-*.parquet   (_SUCCESS in group=)
 
 * A version becomes visible only after all its data is committed; readers
   use the highest visible version. Replacing a table (publishing the mart,
@@ -14,6 +15,8 @@ Layout of a table folder::
   is already committed is not written again, which lets a restarted job
   skip the appends it had finished.
 * An empty batch writes nothing.
+* Many batches can be appended by one write (``append_batches``): they are
+  committed together as one group folder.
 * ``base_paths`` name existing Parquet data holding the table's rows from
   before this folder was first written (for example a history kept
   elsewhere). They are read as part of the first version and never
@@ -28,7 +31,9 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,12 +100,21 @@ class VersionedTable:
         return visible[-1] if visible else None
 
     def committed_batches(self) -> list[str]:
+        """Folders of the committed batches of the current version."""
         version = self.current_version()
         if version is None:
             return []
         base = f"{self.root}/{version}"
-        return [f"{base}/{b}" for b in self._fs.list_dirs(base)
-                if self._fs.exists(f"{base}/{b}/{COMMIT_MARKER}")]
+        paths = []
+        for d in self._fs.list_dirs(base):
+            if not self._fs.exists(f"{base}/{d}/{COMMIT_MARKER}"):
+                continue
+            if d.startswith("group="):
+                paths += [f"{base}/{d}/{b}" for b in self._fs.list_dirs(f"{base}/{d}")
+                          if b.startswith("batch=")]
+            elif d.startswith("batch="):
+                paths.append(f"{base}/{d}")
+        return paths
 
     def read(self) -> DataFrame:
         """Every committed row of the current version with the declared
@@ -114,19 +128,13 @@ class VersionedTable:
 
     def batch_ids(self) -> set[str]:
         """Ids of the batches committed in the current version."""
-        return {p.rsplit("/", 1)[-1].removeprefix("batch=").split("~", 1)[0]
+        return {unquote(p.rsplit("/", 1)[-1].removeprefix("batch=").split("~", 1)[0])
                 for p in self.committed_batches()}
 
     def has_batch(self, batch_id: str) -> bool:
         """True when a batch with this id is committed in the current version
         (an attempt that failed mid-write left no commit marker)."""
-        version = self.current_version()
-        if version is None:
-            return False
-        base = f"{self.root}/{version}"
-        name = f"batch={batch_id}"
-        return any(self._fs.exists(f"{base}/{d}/{COMMIT_MARKER}")
-                   for d in self._fs.list_dirs(base) if d == name or d.startswith(name + "~"))
+        return batch_id in self.batch_ids()
 
     # -- writing -------------------------------------------------------
     def _new_version(self, replacing: bool = False) -> str:
@@ -175,6 +183,35 @@ class VersionedTable:
         log.info("appended %d rows to %s", rows, target)
         return WriteResult(rows, location=target)
 
+    def append_batches(self, rows: DataFrame, batch_id: Column,
+                       materialize: bool = True) -> dict[str, int]:
+        """Append many batches with one write: ``batch_id`` gives each row's
+        batch. Batches already committed are left out (so a restart appends
+        only the missing ones); returns the rows written per batch id."""
+        data = rows.withColumn("__batch", batch_id.cast("string"))
+        if materialize:
+            shared_root(self.spark)
+            data = data.checkpoint(eager=True)
+        counts = {r[0]: r[1] for r in data.groupBy("__batch").count().collect()}
+        done = self.batch_ids()
+        new = sorted(b for b in counts if b is not None and b not in done)
+        written = {b: (counts[b] if b in new else 0) for b in counts}
+        if not new:
+            return written
+        version = self.current_version()
+        created = version is None
+        if created:
+            version = self._new_version()
+        target = f"{self.root}/{version}/group={uuid.uuid4().hex}"
+        (data.where(F.col("__batch").isin(new))
+         .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema],
+                 F.col("__batch").alias("batch"))
+         .write.partitionBy("batch").mode("errorifexists").parquet(target))
+        if created:
+            self._fs.touch(f"{self.root}/{version}/{VISIBLE_MARKER}")
+        log.info("appended %d batches (%d rows) to %s", len(new), sum(counts[b] for b in new), target)
+        return written
+
     def replace(self, df: DataFrame) -> WriteResult:
         """Write ``df`` as a new version and show it only once committed.
         If the write fails, the error propagates and the old version stays."""

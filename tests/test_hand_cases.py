@@ -143,3 +143,20 @@ def test_catalog_file_reader(spark, tmp_path):
     entries, rejected = read_catalog_files(spark, str(tmp_path / "cat"))
     assert sorted((r.ord, r.name, r.notes) for r in entries.collect()) == [(0, "A", None), (1, "B", "x")]
     assert [r.reason for r in rejected.collect()] == ["bad_entry"]
+
+
+def test_many_batches_in_one_write(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("a", "p", 1, 1, 1, 1), ("b", "q", 2, 2, 2, 1), ("c", "r", 3, 3, 3, 2)],
+        "name string, pypi_name string, total_downloads_alltime bigint, "
+        "downloads_last_month bigint, downloads_last_year bigint, run_id bigint")
+    table = VersionedTable(spark, str(tmp_path / "t"), schemas.DOWNLOAD_STAGING)
+    batch = F.format_string("run-%06d", F.col("run_id"))
+    assert table.append_batches(rows, batch) == {"run-000001": 2, "run-000002": 1}
+    assert table.batch_ids() == {"run-000001", "run-000002"}
+    assert table.read().count() == 3
+    # A restart appends only batches not committed yet.
+    more = rows.unionByName(spark.createDataFrame([("d", "s", 4, 4, 4, 3)], rows.schema))
+    assert table.append_batches(more, batch) == {"run-000001": 0, "run-000002": 0, "run-000003": 1}
+    assert table.read().count() == 4
+    assert table.append(rows.drop("run_id"), batch_id="run-000003").skipped
