@@ -76,3 +76,21 @@ def array_tail(elements: Column, n: int) -> Column:
     """The last ``n`` elements by position, or all of them if fewer."""
     size = F.size(elements)
     return F.slice(elements, F.greatest(size - F.lit(n - 1), F.lit(1)), F.lit(n))
+
+
+def if_ok(status: Column, value: Column, ok: int = 200) -> Column:
+    """``value`` when the call returned ``ok``, else NULL."""
+    return F.when(status == ok, value)
+
+
+def key_state(variant: Column, key: str) -> Column:
+    """'absent', 'null' or 'value' for field ``key`` of a JSON object."""
+    raw = F.variant_get(variant, f"$.{key}", "variant")
+    return (F.when(raw.isNull(), F.lit("absent"))
+            .when(F.is_variant_null(raw), F.lit("null"))
+            .otherwise(F.lit("value")))
+
+
+def top_level_size(body: Column) -> Column:
+    """Number of keys of an object body or elements of an array body."""
+    return F.coalesce(F.size(F.json_object_keys(body)), F.json_array_length(body))

@@ -157,3 +157,25 @@ def repo_snapshot_rows(responses: DataFrame, catalog: DataFrame) -> DataFrame:
             .join(activity, ["run_id", "ord"], "left")
             .withColumn("collected_at", F.col("fetched_at")))
     return rows.select("run_id", *REPO_STAGING_COLUMNS)
+
+
+def raw_repo_records(responses: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per run and entry, the record as collected before it is conformed to
+    staging: identity under ``library_name``, ``owner`` and ``repo_name``,
+    dates still ISO text, ``collected_at`` the repo call's return time."""
+    good = responses.join(failing_runs(responses), "run_id", "left_anti")
+    v = J.parsed("body")
+    repo = (good.where((F.col("endpoint") == "repo") & (F.col("status") == OK))
+            .select("run_id", "ord", "fetched_at", v.alias("v")).where(F.col("v").isNotNull()))
+    flat = flatten_repo(good).drop("created_at", "updated_at")
+    texts = repo.select(
+        "run_id", "ord",
+        J.field_or_default(F.col("v"), "created_at", "string", None).alias("created_at"),
+        J.field_or_default(F.col("v"), "updated_at", "string", None).alias("updated_at"))
+    entries = catalog.select("ord", F.col("name").alias("library_name"),
+                             F.col("github_owner").alias("owner"),
+                             F.col("github_repo").alias("repo_name"))
+    return (flat.join(texts, ["run_id", "ord"]).join(entries, "ord")
+            .join(contributor_stats(good).drop("response_id"), ["run_id", "ord"], "left")
+            .join(activity_stats(good).drop("response_id"), ["run_id", "ord"], "left")
+            .withColumn("collected_at", F.col("fetched_at")))
