@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from adoption_mart import schemas
 from adoption_mart.functions import dates
 from adoption_mart.functions import json as J
+from adoption_mart.operators import downloads as dl
 from adoption_mart.operators import repos, snapshots
 from adoption_mart.operators.conform import conform
+from adoption_mart.plans import DEFAULT_AS_OF
+from adoption_mart.plans.download_queries import DOWNLOAD_COUNTS_SQL
 from adoption_mart.plans.repo_queries import COMMIT_ACTIVITY_STATS_SQL, CONTRIBUTOR_STATS_SQL
 from adoption_mart.sources.tables import Tables
 
@@ -249,3 +252,16 @@ CONTRIBUTOR_COUNT_SQL = _columns_of(_CONTRIB, "response_id, run_id, ord, total_c
 CONTRIBUTOR_COMMIT_SUM_SQL = _columns_of(_CONTRIB, "response_id, run_id, ord, total_commits")
 COMMITS_LAST_YEAR_SQL = _columns_of(_ACTIVITY, "response_id, run_id, ord, commits_last_year")
 COMMITS_LAST_MONTH_SQL = _columns_of(_ACTIVITY, "response_id, run_id, ord, commits_last_month")
+
+
+def count_cast(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The three download counts of each tracked package, cast to bigint as
+    staging stores them."""
+    t = Tables(spark, root)
+    counts = dl.download_counts(dl.download_events(t.download_log(schemas.DOWNLOAD_LOG_COUNTS)),
+                                t.catalog(), DEFAULT_AS_OF if as_of is None else as_of)
+    return counts.select("pypi_name", *[F.col(c).cast("bigint").alias(c) for c in
+                                        ("total_downloads_alltime", "downloads_last_month",
+                                         "downloads_last_year")])
+
+COUNT_CAST_SQL = DOWNLOAD_COUNTS_SQL

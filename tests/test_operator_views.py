@@ -27,6 +27,7 @@ CASES = [
     (q.date_minus_years, q.DATE_MINUS_YEARS_SQL),
     (q.date_between, q.DATE_BETWEEN_SQL),
     (q.array_tail, q.ARRAY_TAIL_SQL),
+    (q.count_cast, q.COUNT_CAST_SQL),
 ]
 
 
