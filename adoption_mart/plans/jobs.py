@@ -121,7 +121,12 @@ def refresh(wh: Warehouse, data_root: str, run_id: int, as_of,
     """
     spark = wh.spark
     outcomes = []
+    finished = set(completed_stages(wh, refresh_id)) if refresh_id else set()
     for stage in stages:
+        if stage in finished:
+            log.info("stage %s of %s already completed; skipped", stage, refresh_id)
+            outcomes.append(StageOutcome(stage, True, 0))
+            continue
         try:
             if stage == "repo_ingest":
                 res = wh.repo_staging.append(
@@ -145,6 +150,17 @@ def refresh(wh: Warehouse, data_root: str, run_id: int, as_of,
     return outcomes
 
 
+def completed_stages(wh: Warehouse, refresh_id: str) -> list[str]:
+    """Stages of refresh ``refresh_id`` whose append is committed; a
+    restart skips them."""
+    done = []
+    if wh.repo_staging.has_batch(f"{refresh_id}-repo"):
+        done.append("repo_ingest")
+    if wh.download_staging.has_batch(f"{refresh_id}-downloads"):
+        done.append("download_ingest")
+    return done
+
+
 def report_frame(spark: SparkSession, outcomes: list[StageOutcome]) -> DataFrame:
     return spark.createDataFrame([(o.stage, o.succeeded, o.rows_written) for o in outcomes],
                                  schemas.RUN_REPORT)

@@ -37,3 +37,29 @@ CASES = [
 def test_matches_sql(spark, scale, query, sql):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(query(spark, root), duck(root), sql)
+
+
+def test_restart_skips_committed_append(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    wh = jobs.Warehouse.seeded(spark, root, "restart_check")
+    rid = "refresh-1"
+    jobs.refresh(wh, root, 24, "2024-06-30", refresh_id=rid, stages=("repo_ingest",))
+    assert jobs.completed_stages(wh, rid) == ["repo_ingest"]
+    repo_rows = wh.repo_staging.read().count()
+    outcomes = jobs.refresh(wh, root, 24, "2024-06-30", refresh_id=rid)
+    assert [o.succeeded for o in outcomes] == [True, True, True]
+    assert wh.repo_staging.read().count() == repo_rows
+    assert jobs.completed_stages(wh, rid) == ["repo_ingest", "download_ingest"]
+    again = jobs.refresh(wh, root, 24, "2024-06-30", refresh_id=rid,
+                         stages=("repo_ingest", "download_ingest"))
+    assert [o.rows_written for o in again] == [0, 0]
+
+
+def test_failed_ingest_still_publishes(spark):
+    """A rejected repository run fails its stage; the mart is still built."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    wh = jobs.Warehouse.seeded(spark, root, "failed_ingest_check")
+    outcomes = {o.stage: o for o in jobs.refresh(wh, root, 17, "2023-11-30")}
+    assert not outcomes["repo_ingest"].succeeded
+    assert outcomes["download_ingest"].succeeded and outcomes["mart_build"].succeeded
+    assert wh.mart.read().count() == outcomes["mart_build"].rows_written
