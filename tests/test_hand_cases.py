@@ -160,3 +160,16 @@ def test_many_batches_in_one_write(spark, tmp_path):
     assert table.append_batches(more, batch) == {"run-000001": 0, "run-000002": 0, "run-000003": 1}
     assert table.read().count() == 4
     assert table.append(rows.drop("run_id"), batch_id="run-000003").skipped
+
+
+def test_identity_components_follow_chains(spark):
+    from adoption_mart.operators.catalog import identity_components
+    # Made-up entries: 1-2 share a name, 2-3 a package, 3-4 a repository,
+    # 5 stands alone, 6-7 share a package.
+    rows = [(1, "A", "o1", "r1", "p1", None), (2, "A", "o2", "r2", "p2", None),
+            (3, "C", "o3", "r3", "p2", None), (4, "D", "o3", "r3", "p4", None),
+            (5, "E", "o5", "r5", "p5", None), (6, "F", "o6", "r6", "p6", None),
+            (7, "G", "o7", "r7", "p6", None)]
+    catalog = spark.createDataFrame(rows, schemas.CATALOG)
+    got = {r.ord: (r.component_ord, r.component_size) for r in identity_components(catalog).collect()}
+    assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1), 6: (6, 2), 7: (6, 2)}

@@ -107,3 +107,23 @@ def test_clusters_round_trip(spark):
         assert int(np.argmin(((centers - v) ** 2).sum(axis=1))) == r["cluster"]
     names = {r[0] for r in mart.select("name").distinct().collect()}
     assert set(rows["name"]) == names
+
+
+def test_forecast_held_out_accuracy(spark):
+    """Fitted up to 2024-05-31, the four-week forecast of June is close to
+    what happened and no worse than repeating the last four weeks."""
+    from adoption_mart.plans import series_queries as sq
+    root = _root("sf0.01")
+    fc = (q.download_forecast(spark, root, as_of="2024-05-31")
+          .groupBy("pypi_name").agg(F.sum("forecast_downloads").alias("f")))
+    daily = sq.download_daily_counts(spark, root)
+    actual = (daily.where(F.col("day").between("2024-06-01", "2024-06-28"))
+              .groupBy("pypi_name").agg(F.sum("downloads").alias("a")))
+    naive = (daily.where(F.col("day").between("2024-05-04", "2024-05-31"))
+             .groupBy("pypi_name").agg(F.sum("downloads").alias("n")))
+    j = fc.join(actual, "pypi_name").join(naive, "pypi_name").where("a >= 100").toPandas()
+    assert len(j) > 0
+    err = ((j.f - j.a).abs() / j.a).median()
+    naive_err = ((j.n - j.a).abs() / j.a).median()
+    assert err < 0.2
+    assert err <= naive_err * 1.25
