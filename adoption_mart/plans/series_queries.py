@@ -127,7 +127,7 @@ WITH p AS (SELECT DISTINCT file.project AS pypi_name FROM package_downloads WHER
 d AS ({DOWNLOAD_DAILY_COUNTS_SQL}),
 cal AS (SELECT CAST(unnest(generate_series(DATE '2022-07-01', DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day)
 SELECT p.pypi_name, cal.day,
-  (SELECT coalesce(sum(d.downloads), 0) FROM d WHERE d.pypi_name = p.pypi_name
+  (SELECT CAST(coalesce(sum(d.downloads), 0) AS BIGINT) FROM d WHERE d.pypi_name = p.pypi_name
      AND d.day BETWEEN cal.day - 28 AND cal.day) AS downloads_29d
 FROM p, cal
 """
@@ -199,10 +199,10 @@ WHERE p.project <> t.tracked_package
 """
 
 DOWNLOAD_LOG_QUALITY_REPORT_SQL = f"""
-SELECT pypi_name, sum(n) AS rows,
-  coalesce(sum(n) FILTER (WHERE timestamp IS NULL), 0) AS null_timestamp_rows,
-  coalesce(sum(n) FILTER (WHERE CAST(timestamp AS DATE) > DATE '2024-06-30'), 0) AS future_rows,
-  sum(n - 1) AS repeated_rows
+SELECT pypi_name, CAST(sum(n) AS BIGINT) AS rows,
+  CAST(coalesce(sum(n) FILTER (WHERE timestamp IS NULL), 0) AS BIGINT) AS null_timestamp_rows,
+  CAST(coalesce(sum(n) FILTER (WHERE CAST(timestamp AS DATE) > DATE '2024-06-30'), 0) AS BIGINT) AS future_rows,
+  CAST(sum(n - 1) AS BIGINT) AS repeated_rows
 FROM (SELECT file.project AS pypi_name, timestamp, count(*) AS n
       FROM package_downloads WHERE {_TRACKED}
       GROUP BY timestamp, country_code, file, details, tls_protocol)
