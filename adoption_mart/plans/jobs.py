@@ -83,7 +83,10 @@ def repo_batch(spark: SparkSession, data_root: str, run_id: int) -> DataFrame:
     """Repository staging rows of one run; raises :class:`RunRejected` when
     the run holds an unparsable status-200 body."""
     t = Tables(spark, data_root)
-    responses = repos.dedup_responses(t.responses()).where(F.col("run_id") == run_id)
+    # Copies share their run, so filtering first is exact and lets the scan
+    # skip other runs; the run's responses are materialised once for the
+    # check and the reduction.
+    responses = repos.dedup_responses(t.responses().where(F.col("run_id") == run_id)).checkpoint()
     if repos.failing_runs(responses).limit(1).count():
         raise RunRejected(f"run {run_id} holds an unparsable status-200 body")
     return repos.repo_snapshot_rows(responses, t.catalog()).drop("run_id")

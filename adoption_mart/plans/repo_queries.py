@@ -108,10 +108,10 @@ def endpoint_urls(spark: SparkSession, root: str, base: str = urls.DEFAULT_API_B
 def repo_snapshot(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
     """Repository staging rows of one run (default: the newest), not written."""
     t = Tables(spark, root)
-    responses = repos.dedup_responses(t.responses())
     if run_id is None:
-        run_id = latest_run_id(responses)
-    rows = repos.repo_snapshot_rows(responses.where(F.col("run_id") == run_id), t.catalog())
+        run_id = latest_run_id(t.responses())
+    responses = repos.dedup_responses(t.responses().where(F.col("run_id") == run_id))
+    rows = repos.repo_snapshot_rows(responses, t.catalog())
     return rows.drop("run_id")
 
 
