@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adoption_mart import schemas
@@ -61,12 +60,11 @@ def quarantine_repo_history(spark: SparkSession, root: str, target: str) -> tupl
     """Write the repository history's failing rows (with a reason) and its
     clean rows, unchanged, as two tables under ``target``."""
     shared_root(spark)
-    tagged = (Tables(spark, root).repo_history()
-              .withColumn("reason", quality.repo_history_reason()).checkpoint())
+    quarantined, clean = quality.split_repo_history(Tables(spark, root).repo_history().checkpoint())
     bad = VersionedTable(spark, f"{target}/repo_history_quarantine", QUARANTINE_SCHEMA)
     good = VersionedTable(spark, f"{target}/repo_history_clean", schemas.REPO_STAGING)
-    bad.replace(tagged.where(F.col("reason").isNotNull()))
-    good.replace(tagged.where(F.col("reason").isNull()).drop("reason"))
+    bad.replace(quarantined)
+    good.replace(clean)
     return bad, good
 
 
