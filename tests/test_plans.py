@@ -10,6 +10,7 @@ from adoption_mart import schemas
 from adoption_mart.operators import downloads as dl
 from adoption_mart.plans import download_queries as dq
 from adoption_mart.sources.tables import Tables
+from tests.compare import spark_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -30,11 +31,13 @@ def test_snapshot_scans_the_log_once_with_two_fields(spark):
     scans = [line for line in plan.splitlines() if line.startswith("Location:") and "package_downloads" in line]
     assert len(scans) == 1
     assert "ReadSchema: struct<timestamp:timestamp,file:struct<project:string>>" in plan
-    assert "PushedFilters: [IsNotNull(file.project)]" in plan
+    assert "PushedFilters: [In(file.project," in plan
     assert not any(node in plan for node in PYTHON_NODES)
-    # Partial aggregation before the shuffle, broadcast semi-join for the catalog.
+    # The small catalog is an IN-list filter on the scan; partial
+    # aggregation runs before the shuffle.
     assert "partial_count" in plan
-    assert "BroadcastHashJoin LeftSemi" in plan
+    assert "In(file.project" in plan or "INSET" in plan.upper()
+    assert "LeftSemi" not in plan
 
 
 def test_breakdowns_prune_the_nested_record(spark):
@@ -60,12 +63,19 @@ def test_counts_do_not_depend_on_partitioning(spark):
     assert sorted(dl.download_snapshot(merged, t.catalog(), "2024-06-30").collect()) == base
 
 
-def test_large_catalog_path_gives_the_same_counts(spark):
-    """Past the broadcast limit the log is aggregated first, then joined."""
+def test_every_catalog_size_path_gives_the_same_counts(spark):
+    """IN-list, broadcast semi-join and aggregate-first agree."""
     t = Tables(spark, _root())
     events = dl.download_events(t.download_log(schemas.DOWNLOAD_LOG_COUNTS))
     from adoption_mart.operators.catalog import tracked_packages
     aggs = dl.window_counts("2024-06-30")
-    small = dl.tracked_aggregate(events, tracked_packages(t.catalog()), [], aggs)
-    large = dl.tracked_aggregate(events, tracked_packages(t.catalog()), [], aggs, limit=0)
-    assert sorted(small.collect()) == sorted(large.collect())
+    pk = tracked_packages(t.catalog())
+    inlist = sorted(dl.tracked_aggregate(events, pk, [], aggs).collect())
+    broadcast = dl.tracked_aggregate(events, pk, [], aggs, inlist_limit=0)
+    shuffled = dl.tracked_aggregate(events, pk, [], aggs, inlist_limit=0, broadcast_limit=0)
+    assert "BroadcastHashJoin LeftSemi" in _plan(broadcast)
+    assert sorted(broadcast.collect()) == inlist
+    assert sorted(shuffled.collect()) == inlist
+    rows = spark_rows(dl.only_tracked(events, pk))
+    assert spark_rows(dl.only_tracked(events, pk, inlist_limit=0)) == rows
+    assert spark_rows(dl.only_tracked(events, pk, inlist_limit=0, broadcast_limit=0)) == rows
