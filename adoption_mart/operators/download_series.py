@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoption_mart.functions import dates
-from adoption_mart.operators.downloads import tracked_aggregate
-from adoption_mart.operators.joins import broadcast_if_small
+from adoption_mart.operators.downloads import only_tracked, tracked_aggregate
 
 
 def _n() -> Column:
@@ -164,8 +163,7 @@ def quality_report(log: DataFrame, packages: DataFrame, as_of) -> DataFrame:
     spreads a hot package's rows over all partitions."""
     cols = log.columns
     rows = log.withColumn("pypi_name", F.col("file.project"))
-    keys = packages.select("pypi_name")
-    tracked = rows.join(broadcast_if_small(keys), "pypi_name", "left_semi")
+    tracked = only_tracked(rows, packages)
     distinct_rows = tracked.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     as_of_c = dates.as_date(as_of)
     return (distinct_rows.groupBy(F.col("file.project").alias("pypi_name"))
