@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoption_mart.functions import dates
+from adoption_mart.functions.text import fold
 from adoption_mart.operators.downloads import only_tracked, tracked_aggregate
 
 
@@ -137,20 +138,15 @@ def daily_percentiles(events: DataFrame, packages: DataFrame,
                     F.col("p")[2].cast("bigint").alias("p99")))
 
 
-def _normalised(c: Column) -> Column:
-    """Lower case (Unicode-aware) with surrounding white space removed."""
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
-
-
 def case_variant_projects(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Log project names that differ from a tracked package but equal it
     after trimming and lower-casing, with the variant's row count."""
     projects = (events.where(F.col("pypi_name").isNotNull())
                 .groupBy(F.col("pypi_name").alias("project")).agg(_n())
-                .withColumn("__k", _normalised(F.col("project"))))
+                .withColumn("__k", fold(F.col("project"))))
     tracked = (catalog.where(F.col("pypi_package").isNotNull())
                .select(F.col("pypi_package").alias("tracked_package")).distinct()
-               .withColumn("__k", _normalised(F.col("tracked_package"))))
+               .withColumn("__k", fold(F.col("tracked_package"))))
     return (projects.join(tracked, "__k")
             .where(F.col("project") != F.col("tracked_package"))
             .select("project", "tracked_package", "downloads"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adoption_mart.functions.text import strip_blanks
+
 REPO_COUNT_COLUMNS = ["stars", "forks", "watchers", "open_issues", "size_kb",
                       "total_contributors", "total_commits", "commits_last_year",
                       "commits_last_month"]
@@ -21,7 +23,7 @@ def repo_history_reason() -> F.Column:
     """The first failed check of a repository staging row, else NULL."""
     return (F.when(F.col("name").isNull(), "null_name")
             .when(F.col("collected_at").isNull(), "null_collected_at")
-            .when(F.col("name") != F.trim(F.col("name")), "blank_padded_name")
+            .when(F.col("name") != strip_blanks(F.col("name")), "blank_padded_name")
             .when(_any_negative(REPO_COUNT_COLUMNS), "negative_count")
             .when(F.col("updated_at") < F.col("created_at"), "updated_before_created"))
 

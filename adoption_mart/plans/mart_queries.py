@@ -141,7 +141,7 @@ SELECT * FROM (
   SELECT *, CASE
     WHEN name IS NULL THEN 'null_name'
     WHEN collected_at IS NULL THEN 'null_collected_at'
-    WHEN name <> trim(name, ' ' || chr(9) || chr(10) || chr(13)) THEN 'blank_padded_name'
+    WHEN name <> regexp_replace(name, '^\\s+|\\s+$', '', 'g') THEN 'blank_padded_name'
     WHEN coalesce(stars < 0, false) OR coalesce(forks < 0, false) OR coalesce(watchers < 0, false)
       OR coalesce(open_issues < 0, false) OR coalesce(size_kb < 0, false)
       OR coalesce(total_contributors < 0, false) OR coalesce(total_commits < 0, false)

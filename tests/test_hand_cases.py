@@ -173,3 +173,23 @@ def test_identity_components_follow_chains(spark):
     catalog = spark.createDataFrame(rows, schemas.CATALOG)
     got = {r.ord: (r.component_ord, r.component_size) for r in identity_components(catalog).collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1), 6: (6, 2), 7: (6, 2)}
+
+
+def test_quarantine_reasons_in_order(spark):
+    from adoption_mart.operators import quality
+    t1, t2 = dt.datetime(2022, 1, 1), dt.datetime(2022, 2, 1)
+    base = ("o", "r", 1, 1, 1, 1, None, 1, t1, t2, t2, 1, 1, 1, 1)
+
+    def row(name, **kw):
+        values = dict(zip(schemas.REPO_STAGING_COLUMNS, (name,) + base))
+        values.update(kw)
+        return tuple(values[c] for c in schemas.REPO_STAGING_COLUMNS)
+
+    rows = [row(None), row("A", collected_at=None), row("B\t"), row(" C"), row("D", forks=-1),
+            row("E", created_at=t2, updated_at=t1), row("F"), row("G", total_commits=None)]
+    history = spark.createDataFrame(rows, schemas.REPO_STAGING)
+    bad, good = quality.split_repo_history(history)
+    reasons = {r.name: r.reason for r in bad.collect()}
+    assert reasons == {None: "null_name", "A": "null_collected_at", "B\t": "blank_padded_name",
+                       " C": "blank_padded_name", "D": "negative_count", "E": "updated_before_created"}
+    assert sorted(r.name for r in good.collect()) == ["F", "G"]
