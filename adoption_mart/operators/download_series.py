@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adoption_mart.functions import dates
 from adoption_mart.functions.text import fold
 from adoption_mart.operators.downloads import only_tracked, tracked_aggregate
+from adoption_mart.session import shared_root
 
 
 def _n() -> Column:
@@ -33,6 +34,17 @@ def monthly_counts(events: DataFrame, packages: DataFrame) -> DataFrame:
     return tracked_aggregate(dated, packages, [month], [_n()])
 
 
+def _daily_with_presence(events: DataFrame, packages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(packages with any row, daily counts) from one pass over the log:
+    rows without a timestamp form a NULL day, which marks presence only.
+    The small per-day result is checkpointed so both outputs read it
+    instead of scanning the log twice."""
+    shared_root(events.sparkSession)
+    counts = tracked_aggregate(events, packages, [dates.event_date("timestamp").alias("day")],
+                               [_n()]).checkpoint()
+    return counts.select("pypi_name").distinct(), counts.where(F.col("day").isNotNull())
+
+
 def rolling_counts(events: DataFrame, packages: DataFrame, start, end,
                    window_days: int = dates.MONTH_WINDOW_DAYS) -> DataFrame:
     """For every tracked package with rows and every date D in
@@ -42,8 +54,7 @@ def rolling_counts(events: DataFrame, packages: DataFrame, start, end,
     ``window_days + 1`` dates. The window is per package over at most a few
     thousand daily rows, so a hot package costs no more than any other."""
     start_c, end_c = dates.as_date(start), dates.as_date(end)
-    present = tracked_aggregate(events, packages, [], [_n()]).select("pypi_name")
-    daily = daily_counts(events, packages)
+    present, daily = _daily_with_presence(events, packages)
     calendar = present.select(
         "pypi_name",
         F.explode(F.sequence(F.date_sub(start_c, window_days), end_c)).alias("day"))

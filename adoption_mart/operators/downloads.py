@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from adoption_mart.functions import dates
 from adoption_mart.operators.catalog import package_name_lookup, tracked_packages
 from adoption_mart.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
+from adoption_mart.session import shared_root
 
 
 def download_events(log: DataFrame) -> DataFrame:
@@ -168,8 +169,11 @@ def backfill_counts(events: DataFrame, catalog: DataFrame, runs: DataFrame) -> D
     """
     packages = tracked_packages(catalog)
     day = dates.event_date("timestamp")
+    # The small per-day result feeds two branches; checkpointing it keeps
+    # the log to a single scan.
+    shared_root(events.sparkSession)
     daily = tracked_aggregate(events, packages, [day.alias("day")],
-                              [F.count(F.lit(1)).alias("n")])
+                              [F.count(F.lit(1)).alias("n")]).checkpoint()
     alltime = daily.groupBy("pypi_name").agg(F.sum("n").alias("total_downloads_alltime"))
     run_days = (runs.select("run_id", "as_of")
                 .select("run_id", "as_of",

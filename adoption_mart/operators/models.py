@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoption_mart.functions import dates
-from adoption_mart.operators.download_series import daily_counts
+from adoption_mart.operators.download_series import _daily_with_presence
 from adoption_mart.operators.downloads import tracked_aggregate
 from adoption_mart.operators.joins import broadcast_if_small
 from adoption_mart.session import shared_root
@@ -94,9 +94,9 @@ def ci_share(log: DataFrame, packages: DataFrame) -> DataFrame:
 def dense_daily(events: DataFrame, packages: DataFrame, start, end) -> DataFrame:
     """Daily counts per tracked package on every date ``start`` .. ``end``
     (zeros filled), for packages with rows."""
-    present = tracked_aggregate(events, packages, [], [F.count(F.lit(1)).alias("_n")]).select("pypi_name")
+    present, daily = _daily_with_presence(events, packages)
     calendar = present.select("pypi_name", F.explode(F.sequence(dates.as_date(start), dates.as_date(end))).alias("day"))
-    return (calendar.join(daily_counts(events, packages), ["pypi_name", "day"], "left")
+    return (calendar.join(daily, ["pypi_name", "day"], "left")
             .select("pypi_name", "day", F.coalesce("downloads", F.lit(0)).cast("double").alias("y")))
 
 

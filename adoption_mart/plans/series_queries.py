@@ -14,6 +14,7 @@ from adoption_mart.operators import downloads as dl
 from adoption_mart.operators.heavy_hitters import heavy_hitters
 from adoption_mart.operators.catalog import tracked_packages
 from adoption_mart.plans import DEFAULT_AS_OF
+from adoption_mart.session import shared_root
 from adoption_mart.sources.tables import Tables
 
 # First date of the recorded download log; the rolling series starts here.
@@ -53,7 +54,10 @@ def top_libraries_by_downloads(spark: SparkSession, root: str, as_of=DEFAULT_AS_
                                k: int = 20) -> DataFrame:
     """The top ``k`` tracked libraries by last-year downloads, ties kept."""
     t = Tables(spark, root)
-    snap = dl.download_snapshot(_events(t), t.catalog(), as_of)
+    shared_root(spark)
+    # One row per package, read twice by the top-k (border and rows):
+    # materialised once so the log is scanned once.
+    snap = dl.download_snapshot(_events(t), t.catalog(), as_of).checkpoint()
     return (ds.top_by(snap, "downloads_last_year", k)
             .select("name", "pypi_name", "downloads_last_year", "rank"))
 

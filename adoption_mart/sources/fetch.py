@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from typing import Protocol
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,23 +66,33 @@ class HttpTransport:
 
 
 def _caller(transport: Transport, run_id: int):
+    columns = list(RESPONSE_COLUMNS)
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def now() -> dt.datetime:
+            return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
                 status, body = transport.get(row.repo_url)
-                out.append((run_id, row.ord, "repo", row.repo_url, status, body, _now()))
+                out.append((run_id, row.ord, "repo", row.repo_url, status, body, now()))
                 if status == 200:
                     for endpoint, url in (("contributors", row.contributors_url),
                                           ("commit_activity", row.activity_url)):
                         s, b = transport.get(url)
-                        out.append((run_id, row.ord, endpoint, url, s, b, _now()))
-            yield pd.DataFrame(out, columns=RESPONSE_COLUMNS)
+                        out.append((run_id, row.ord, endpoint, url, s, b, now()))
+            yield pd.DataFrame(out, columns=columns)
     return call
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def _ship_with_tasks(obj) -> None:
+    """Send the code of ``obj``'s class with each task, so a transport
+    defined in a script, notebook or uninstalled package still runs on
+    executors that cannot import it."""
+    module = sys.modules.get(type(obj).__module__)
+    if module is not None and module.__name__ not in ("builtins", "__main__"):
+        cloudpickle.register_pickle_by_value(module)
 
 
 def fetch_responses(catalog: DataFrame, transport: Transport, run_id: int,
@@ -95,6 +107,7 @@ def fetch_responses(catalog: DataFrame, transport: Transport, run_id: int,
         urls.endpoint_url(owner, repo, "/stats/commit_activity", base).alias("activity_url"))
     if partitions:
         entries = entries.repartition(partitions)
+    _ship_with_tasks(transport)
     calls = entries.mapInPandas(_caller(transport, int(run_id)), FETCH_SCHEMA)
     return calls.select(F.xxhash64("run_id", "ord", "endpoint").alias("response_id"), *RESPONSE_COLUMNS)
 
