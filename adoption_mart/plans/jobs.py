@@ -225,7 +225,9 @@ def repo_ingest_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Replay every recorded run in ascending order, one append per run
     that is not rejected; returns the rows appended by the replay."""
     wh = Warehouse(spark, work_dir(spark, "repo_ingest_backfill"))
-    replay_repo_runs(wh, root)
+    for o in replay_repo_runs(wh, root):
+        log.info("%s: %s, %d rows%s", o.stage, "appended" if o.succeeded else "rejected",
+                 o.rows_written, f" ({o.error})" if o.error else "")
     return wh.repo_staging.read()
 
 
