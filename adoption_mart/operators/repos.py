@@ -20,9 +20,11 @@ OK = 200
 
 
 def dedup_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``response_id`` (the recorder stores some calls twice,
-    as identical rows)."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per ``response_id``. The recorder stores some calls twice as
+    identical rows, so whole-row ``distinct`` is exact; it plans as a hash
+    aggregation, where keeping the first row per id would sort the wide
+    bodies."""
+    return responses.distinct()
 
 
 def failed_repo_calls(responses: DataFrame) -> DataFrame:
