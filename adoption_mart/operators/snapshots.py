@@ -21,16 +21,23 @@ def group_max(history: DataFrame, key: str, value: str, alias: str | None = None
     return history.groupBy(key).agg(F.max(value).alias(alias or f"max_{value}"))
 
 
-def top_rows(history: DataFrame, key: str, value: str) -> DataFrame:
-    """Every row whose ``value`` equals the largest of its ``key``, ties and
-    repeated rows kept. Rows with a NULL key or value never qualify."""
-    usable = history.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+def top_rows(history: DataFrame, key: str | list[str], value: str) -> DataFrame:
+    """Every row whose ``value`` equals the largest of its ``key`` (one
+    column or several), ties and repeated rows kept. Rows with a NULL key
+    or value never qualify."""
+    keys = [key] if isinstance(key, str) else list(key)
+    usable = history.where(F.col(value).isNotNull())
+    for k in keys:
+        usable = usable.where(F.col(k).isNotNull())
     # The maxima are derived data: adaptive execution measures them at run
     # time and broadcasts them only when they are small.
-    best = (usable.groupBy(key).agg(F.max(value).alias("__best"))
-            .withColumnRenamed(key, "__key"))
-    return (usable.join(best, (F.col(key) == F.col("__key")) & (F.col(value) == F.col("__best")))
-            .select(*history.columns))
+    renamed = {k: f"__key_{i}" for i, k in enumerate(keys)}
+    best = (usable.groupBy(*keys).agg(F.max(value).alias("__best"))
+            .withColumnsRenamed(renamed))
+    cond = F.col(value) == F.col("__best")
+    for k, alias in renamed.items():
+        cond = cond & (F.col(k) == F.col(alias))
+    return usable.join(best, cond).select(*history.columns)
 
 
 def latest_repo_snapshot(repo_history: DataFrame) -> DataFrame:
@@ -83,3 +90,15 @@ def merge_mart(published: DataFrame, repo_history: DataFrame, download_history:
     rebuilt = build_mart(repo_history.join(names, "name", "left_semi"),
                          download_history.join(names, "name", "left_semi"))
     return keep.unionByName(rebuilt)
+
+
+def build_mart_per_run(repo_history: DataFrame, download_history: DataFrame) -> DataFrame:
+    """The mart as of every run in one plan. Both histories carry
+    ``run_id``: the run as of which the row is visible (its row is part of
+    the staging state of that run and every later one). Snapshot selection
+    and the left join are keyed by (run_id, name)."""
+    repos = top_rows(repo_history, ["run_id", "name"], "collected_at")
+    downloads = top_rows(download_history, ["run_id", "name"], "downloads_last_year").select(
+        "run_id", "name", "pypi_name", "total_downloads_alltime", "downloads_last_year",
+        "downloads_last_month")
+    return repos.join(downloads, ["run_id", "name"], "left").select("run_id", *MART_COLUMNS)

@@ -9,6 +9,7 @@ publish it, and report ``(stage, succeeded, rows_written)``.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 from dataclasses import dataclass
 
@@ -391,31 +392,46 @@ def download_history_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def historical_mart_replay(spark: SparkSession, root: str) -> DataFrame:
-    """The mart as each recorded run would have published it: run by run,
-    append that run's repository rows (none for a rejected run) and its
-    download snapshot, then build the mart over the histories so far.
+    """The mart as each recorded run would have published it: each run
+    appends its repository rows (none for a rejected run) and its download
+    snapshot to the histories, and the mart is built over the histories as
+    they stand after that run.
 
     The log is scanned once for all runs' download snapshots and the
-    responses once for all runs' repository rows; each run then appends
-    slices of those two checkpointed results.
+    responses once for all runs' repository rows. Each run's rows are
+    committed to staging as that run's batch (one write per table for all
+    runs); the staging state after run R is the base history plus the
+    batches of runs up to R. Reading staging back, every row is attached
+    to the runs whose state holds it, and one plan selects the snapshots
+    and joins them per (run, name) for all runs at once.
     """
     wh = Warehouse.seeded(spark, root, "historical_mart_replay")
-    replay = VersionedTable(spark, f"{wh.root}/mart_replay",
-                            _with_run_id(schemas.MART))
+    replay = VersionedTable(spark, f"{wh.root}/mart_replay", _with_run_id(schemas.MART))
     t = Tables(spark, root)
-    repo_rows = repos.repo_snapshot_rows(repos.dedup_responses(t.responses()), t.catalog()).checkpoint()
-    dl_rows = download_backfill_rows(spark, root).checkpoint()
+    batch = F.format_string("run-%06d", F.col("run_id"))
+    wh.repo_staging.append_batches(
+        repos.repo_snapshot_rows(repos.dedup_responses(t.responses()), t.catalog()), batch)
+    wh.download_staging.append_batches(download_backfill_rows(spark, root), batch)
     runs = [r[0] for r in t.runs().select("run_id").orderBy("run_id").collect()]
-    for run_id in runs:
-        wh.repo_staging.append(repo_rows.where(F.col("run_id") == run_id).drop("run_id"),
-                               batch_id=f"run-{run_id:06d}", materialize=False)
-        wh.download_staging.append(dl_rows.where(F.col("run_id") == run_id).drop("run_id"),
-                                   batch_id=f"run-{run_id:06d}", materialize=False)
-        replay.append(wh.build_mart().select(F.lit(run_id).cast("bigint").alias("run_id"), "*"),
-                      batch_id=f"run-{run_id:06d}", materialize=False)
+    marts = snapshots.build_mart_per_run(_visible_per_run(wh.repo_staging.read(), runs),
+                                         _visible_per_run(wh.download_staging.read(), runs))
+    replay.append_batches(marts, batch, materialize=False)
     return replay.read()
 
 
+def _visible_per_run(staging: DataFrame, runs: list[int]) -> DataFrame:
+    """Each staging row once per run whose state holds it: a row of the
+    batch of run r (named ``run-<r>`` in its file path) for every run from r
+    on; a base-history row for every run. The fan-out is bounded by the
+    number of runs."""
+    written = F.regexp_extract(F.col("_metadata.file_path"), r"batch=run-(\d+)", 1)
+    from_run = F.when(written == "", F.lit(None)).otherwise(written.cast("bigint"))
+    run_list = F.array(*[F.lit(r).cast("bigint") for r in runs])
+    return staging.select(
+        F.explode(F.filter(run_list, lambda r: from_run.isNull() | (r >= from_run))).alias("run_id"),
+        *staging.columns)
+
+
 def _with_run_id(schema):
     from pyspark.sql import types as T
     return T.StructType([T.StructField("run_id", T.LongType(), True)] + list(schema.fields))

@@ -116,10 +116,19 @@ class VersionedTable:
                 paths.append(f"{base}/{d}")
         return paths
 
-    def read(self) -> DataFrame:
+    @staticmethod
+    def _batch_id(path: str) -> str:
+        return unquote(path.rsplit("/", 1)[-1].removeprefix("batch=").split("~", 1)[0])
+
+    def read(self, batches=None) -> DataFrame:
         """Every committed row of the current version with the declared
-        schema; an empty typed result when nothing was written yet."""
+        schema; an empty typed result when nothing was written yet.
+        ``batches``, a predicate on batch ids, reads only the batches it
+        accepts (plus the base data), e.g. the table as it stood after a
+        given run."""
         paths = self.committed_batches()
+        if batches is not None:
+            paths = [p for p in paths if batches(self._batch_id(p))]
         if self.current_version() in (None, self.FIRST_VERSION):
             paths = self.base_paths + paths
         if not paths:
@@ -128,8 +137,7 @@ class VersionedTable:
 
     def batch_ids(self) -> set[str]:
         """Ids of the batches committed in the current version."""
-        return {unquote(p.rsplit("/", 1)[-1].removeprefix("batch=").split("~", 1)[0])
-                for p in self.committed_batches()}
+        return {self._batch_id(p) for p in self.committed_batches()}
 
     def has_batch(self, batch_id: str) -> bool:
         """True when a batch with this id is committed in the current version
