@@ -39,8 +39,8 @@ class ResponseIngest:
     def ingest_complete_runs(self, final: bool) -> list[tuple[int, int]]:
         """Append every complete run not yet staged; returns (run, rows).
 
-        The pending runs are reduced together and materialised once; each
-        run's batch is then a slice of that result."""
+        The pending runs are reduced together and written by one job, each
+        run as its own batch (so a run is staged exactly once)."""
         archived = self.archive.read()
         runs = [r[0] for r in archived.select("run_id").distinct().orderBy("run_id").collect()]
         staged = self.staging.batch_ids()
@@ -50,16 +50,10 @@ class ResponseIngest:
             return []
         responses = archived.where(F.col("run_id").isin(pending))
         bad = {r[0] for r in repos.failing_runs(responses).collect()}
-        rows = repos.repo_snapshot_rows(responses, self.catalog).checkpoint()
-        done = []
-        for run_id in pending:
-            if run_id in bad:
-                done.append((run_id, 0))
-                continue
-            res = self.staging.append(rows.where(F.col("run_id") == run_id).drop("run_id"),
-                                      batch_id=f"run-{run_id:06d}", materialize=False)
-            done.append((run_id, res.rows_written))
-        return done
+        rows = repos.repo_snapshot_rows(responses, self.catalog)
+        written = self.staging.append_batches(rows, F.format_string("run-%06d", F.col("run_id")))
+        return [(run_id, 0 if run_id in bad else written.get(f"run-{run_id:06d}", 0))
+                for run_id in pending]
 
     def run(self, path: str, file_glob: str | None = None,
             max_files_per_trigger: int | None = None) -> None:
