@@ -22,7 +22,9 @@ Layout of a table folder::
   elsewhere). They are read as part of the first version and never
   modified; a replace starts a version without them.
 
-Old versions are kept; removing them is left to the table's owner.
+Old versions are kept; removing them is left to the table's owner. A
+table has one writer at a time (the job that owns it); readers may run
+concurrently and always see whole versions.
 """
 
 from __future__ import annotations
@@ -30,7 +32,6 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
-
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -61,9 +62,6 @@ class _FS:
         self._root = self._Path(root)
         self.fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def path(self, p: str):
-        return self._Path(p)
-
     def exists(self, p: str) -> bool:
         return self.fs.exists(self._Path(p))
 
