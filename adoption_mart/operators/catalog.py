@@ -49,15 +49,15 @@ def orphaned_names(repo_history: DataFrame, catalog: DataFrame) -> DataFrame:
             .join(names, "name", "left_anti"))
 
 
-def identity_components(catalog: DataFrame, max_rounds: int = 64,
-                        checkpoint_every: int = 4) -> DataFrame:
+def identity_components(catalog: DataFrame) -> DataFrame:
     """Connected components of catalog entries linked by an equal name, an
     equal package or an equal (owner, repo) pair.
 
     Each entry starts as its own label (its ``ord``); every round each entry
     takes the smallest label among the entries sharing any of its keys, via
-    three grouped minimums. Labels only fall, and the loop stops when no
-    label changed (at most as many rounds as the longest chain of links).
+    three grouped minimums. Labels only fall, so the loop ends: it stops
+    when no label changed (at most as many rounds as the longest chain of
+    links).
     Only ``ord -> label`` pairs move between rounds; lineage is cut with
     reliable checkpoints so long chains stay cheap to plan.
     """
@@ -71,7 +71,7 @@ def identity_components(catalog: DataFrame, max_rounds: int = 64,
             .where(F.col("key").isNotNull())
             .checkpoint())
     labels = catalog.select("ord", F.col("ord").alias("label")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    while True:
         key_min = (keys.join(labels, "ord")
                    .groupBy("key").agg(F.min("label").alias("key_label")))
         new_labels = (keys.join(key_min, "key")
@@ -84,8 +84,6 @@ def identity_components(catalog: DataFrame, max_rounds: int = 64,
         labels = new_labels
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # Sizes come from a partially aggregated count joined back, so a
     # component holding most entries never lands in a single task.
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
