@@ -79,6 +79,7 @@ def test_heavy_hitters_bounds(spark, scale):
 def test_heavy_hitters_small_summary(spark):
     """With very few counters the estimates still stay within the bound."""
     from adoption_mart.operators.heavy_hitters import heavy_hitters
+    # Made-up project names: one hot project, a long tail and NULLs.
     rows = [("hot",)] * 400 + [(f"p{i % 150}",) for i in range(600)] + [(None,)] * 7
     df = spark.createDataFrame(rows, "pypi_name string").repartition(3)
     got = {r.project: r.downloads_estimate for r in heavy_hitters(df, share=0.2, error=0.05).collect()}
