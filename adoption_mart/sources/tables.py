@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from adoption_mart import schemas
+from adoption_mart.session import ensure_utc
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,9 +24,14 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 
 class Tables:
-    """The tables of one data folder, each read with its declared schema."""
+    """The tables of one data folder, each read with its declared schema.
+
+    Timestamps hold UTC wall-clock values and event dates are UTC dates, so
+    the session time zone is pinned to UTC before anything is read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        ensure_utc(spark)
         self.spark = spark
         self.root = root
 
