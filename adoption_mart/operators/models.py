@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from adoption_mart.functions import dates
 from adoption_mart.operators.download_series import _daily_with_presence
 from adoption_mart.operators.downloads import tracked_aggregate
-from adoption_mart.operators.joins import broadcast_if_small
 from adoption_mart.session import shared_root
 
 # Client facts used to recognise automated (CI) downloads.
@@ -41,19 +40,29 @@ def ci_profile(log: DataFrame, packages: DataFrame) -> DataFrame:
 
 def fit_ci_model(profile: DataFrame, smoothing: float = 1.0) -> tuple[dict[str, DataFrame], float]:
     """Naive-Bayes log-likelihood ratios of 'marked' per feature value and
-    the prior log-odds, from the profile's counts (Laplace smoothing)."""
+    the prior log-odds, from the profile's counts (Laplace smoothing).
+
+    All features are counted in one aggregation over the profile stacked
+    as (feature, value) pairs; the per-feature value counts and the totals
+    are a handful of scalars."""
     tot = profile.agg(F.sum("pos"), F.sum(F.col("n") - F.col("pos"))).first()
     marked, unmarked = float(tot[0] or 0), float(tot[1] or 0)
     if marked == 0 or unmarked == 0:
         raise ValueError("the log needs both CI-marked and unmarked rows")
+    pairs = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).alias("value"))
+                      for name in CI_FEATURES])
+    per_value = (profile.select(F.inline(pairs), "n", "pos")
+                 .groupBy("feature", "value")
+                 .agg(F.sum("pos").alias("p"), F.sum(F.col("n") - F.col("pos")).alias("u"))
+                 .checkpoint())
+    values = dict(per_value.groupBy("feature").count().collect())
     tables = {}
     for name in CI_FEATURES:
-        per_value = profile.groupBy(name).agg(F.sum("pos").alias("p"),
-                                              F.sum(F.col("n") - F.col("pos")).alias("u"))
-        values = per_value.count()
-        llr = (F.log((F.col("p") + smoothing) / F.lit(marked + smoothing * values))
-               - F.log((F.col("u") + smoothing) / F.lit(unmarked + smoothing * values)))
-        tables[name] = per_value.select(name, llr.alias(f"llr_{name}"))
+        v = values.get(name, 0)
+        llr = (F.log((F.col("p") + smoothing) / F.lit(marked + smoothing * v))
+               - F.log((F.col("u") + smoothing) / F.lit(unmarked + smoothing * v)))
+        tables[name] = (per_value.where(F.col("feature") == name)
+                        .select(F.col("value").alias(name), llr.alias(f"llr_{name}")))
     return tables, math.log(marked / unmarked)
 
 
@@ -62,8 +71,10 @@ def score_tuples(profile: DataFrame, model: tuple[dict[str, DataFrame], float])
     tables, prior = model
     tuples = profile.groupBy(*CI_FEATURES).agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"))
     logit: Column = F.lit(prior)
+    # The per-value tables are derived data: adaptive execution measures
+    # them and broadcasts them when small.
     for name in CI_FEATURES:
-        tuples = tuples.join(broadcast_if_small(tables[name]), name, "left")
+        tuples = tuples.join(tables[name], name, "left")
         logit = logit + F.coalesce(F.col(f"llr_{name}"), F.lit(0.0))
     return tuples.select(*CI_FEATURES, "n", "pos", (1 / (1 + F.exp(-logit))).alias("p_flag"))
 
