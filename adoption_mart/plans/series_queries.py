@@ -224,3 +224,18 @@ PROJECT_COUNTS_SQL = """
 SELECT file.project AS project, count(*) AS n, sum(count(*)) OVER () AS total
 FROM package_downloads WHERE file.project IS NOT NULL GROUP BY 1
 """
+
+
+def python_version_share(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Downloads and share per Python minor version (``3.11`` from
+    ``3.11.9``; NULL when unknown) over the last four weeks, per tracked
+    package, to plan which interpreter versions to keep supporting."""
+    minor = F.regexp_extract(F.col("details.python"), r"^(\d+\.\d+)", 1)
+    key = F.when(minor != "", minor)
+    return _breakdown(spark, root, key, "python_minor", "month", as_of)
+
+
+PYTHON_VERSION_SHARE_SQL = _breakdown_sql(
+    "CASE WHEN regexp_extract(details.python, '^(\\d+\\.\\d+)', 1) <> '' "
+    "THEN regexp_extract(details.python, '^(\\d+\\.\\d+)', 1) END",
+    "python_minor", "2024-06-02", True)
