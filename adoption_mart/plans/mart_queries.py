@@ -1,16 +1,19 @@
-"""Queries over the two staging histories (no writes)."""
+"""Queries over the two staging histories and the mart built from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adoption_mart import schemas
-from adoption_mart.session import shared_root, work_dir
-from adoption_mart.sinks.tables import VersionedTable
-
 from adoption_mart.operators import catalog as cat_ops
+from adoption_mart.operators import downloads as dl
 from adoption_mart.operators import quality, snapshots
+from adoption_mart.operators.download_series import year_over_year
+from adoption_mart.plans import DEFAULT_AS_OF
+from adoption_mart.session import shared_root, work_dir
+from adoption_mart.sinks.tables import VersionedTable
 from adoption_mart.sources.tables import Tables
 
 
@@ -182,3 +185,38 @@ WITH RECURSIVE edges AS (
 )
 SELECT ord, component_ord, count(*) OVER (PARTITION BY component_ord) AS component_size FROM comp
 """
+
+
+def stale_repositories(spark: SparkSession, root: str, as_of=None, ratio: float = 0.5) -> DataFrame:
+    """Libraries whose newest repository snapshot shows commit activity in
+    the last four weeks below ``ratio`` of their average four weeks over the
+    last year (a year holds 13 such periods) while their package's
+    last-year downloads grew over the year before: adoption outpacing
+    maintenance."""
+    t = Tables(spark, root)
+    mart = snapshots.build_mart(t.repo_history(), t.download_history())
+    quiet = (mart.where((F.col("commits_last_month") * 13 < F.col("commits_last_year") * ratio)
+                        & F.col("pypi_name").isNotNull())
+             .select("name", "pypi_name", "commits_last_month", "commits_last_year").distinct())
+    events = dl.download_events(t.download_log(schemas.DOWNLOAD_LOG_COUNTS))
+    growth = year_over_year(events, quiet.select("pypi_name").distinct(),
+                            DEFAULT_AS_OF if as_of is None else as_of)
+    return (quiet.join(growth, "pypi_name")
+            .where(F.col("growth") > 0)
+            .select("name", "pypi_name", "commits_last_month", "commits_last_year",
+                    "last_year", "prior_year", "growth"))
+
+
+STALE_REPOSITORIES_SQL = f"""
+WITH m AS ({MART_SQL}),
+q AS (SELECT DISTINCT name, pypi_name, commits_last_month, commits_last_year FROM m
+      WHERE commits_last_month * 13 < commits_last_year * 0.5 AND pypi_name IS NOT NULL),
+g AS (SELECT file.project AS pypi_name,
+        count(*) FILTER (WHERE CAST(timestamp AS DATE) BETWEEN DATE '2023-06-30' AND DATE '2024-06-30') AS last_year,
+        count(*) FILTER (WHERE CAST(timestamp AS DATE) BETWEEN DATE '2022-06-30' AND DATE '2023-06-29') AS prior_year
+      FROM package_downloads WHERE file.project IN (SELECT pypi_name FROM q) GROUP BY 1)
+SELECT q.name, q.pypi_name, q.commits_last_month, q.commits_last_year, g.last_year, g.prior_year,
+       g.last_year / g.prior_year - 1 AS growth
+FROM q JOIN g ON g.pypi_name = q.pypi_name
+WHERE g.prior_year <> 0 AND g.last_year / g.prior_year - 1 > 0
+"""

@@ -18,6 +18,7 @@ CASES = [
     (q.repo_history_quarantine, q.REPO_HISTORY_QUARANTINE_SQL),
     (q.download_stats_invariant_violations, q.DOWNLOAD_STATS_INVARIANT_VIOLATIONS_SQL),
     (q.library_identity_components, q.LIBRARY_IDENTITY_COMPONENTS_SQL),
+    (q.stale_repositories, q.STALE_REPOSITORIES_SQL),
 ]
 
 
