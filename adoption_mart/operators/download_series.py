@@ -178,3 +178,24 @@ def quality_report(log: DataFrame, packages: DataFrame, as_of) -> DataFrame:
                  F.sum(F.when(F.col("timestamp").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_timestamp_rows"),
                  F.sum(F.when(dates.event_date("timestamp") > as_of_c, F.col("n")).otherwise(0)).cast("bigint").alias("future_rows"),
                  F.sum(F.col("n") - 1).cast("bigint").alias("repeated_rows")))
+
+
+def release_adoption_lag(log: DataFrame, packages: DataFrame, share: float = 0.5) -> DataFrame:
+    """Per tracked package and version: its first download date, the first
+    date on which it took at least ``share`` of the package's downloads,
+    and the days in between (NULL while it never did). NULL timestamps and
+    NULL versions are left out; daily counts come from one aggregation."""
+    rows = (log.select(F.col("file.project").alias("pypi_name"), F.col("file.version").alias("version"),
+                       dates.event_date("timestamp").alias("day"))
+            .where(F.col("day").isNotNull() & F.col("version").isNotNull()))
+    # Read by three branches; materialised so the log is scanned once.
+    shared_root(log.sparkSession)
+    per_version = tracked_aggregate(rows, packages, ["version", "day"], [_n()]).checkpoint()
+    per_day = per_version.groupBy("pypi_name", "day").agg(F.sum("downloads").alias("day_total"))
+    firsts = per_version.groupBy("pypi_name", "version").agg(F.min("day").alias("first_day"))
+    takeover = (per_version.join(per_day, ["pypi_name", "day"])
+                .where(F.col("downloads") >= F.col("day_total") * share)
+                .groupBy("pypi_name", "version").agg(F.min("day").alias("takeover_day")))
+    return (firsts.join(takeover, ["pypi_name", "version"], "left")
+            .select("pypi_name", "version", "first_day", "takeover_day",
+                    F.datediff("takeover_day", "first_day").alias("lag_days")))

@@ -239,3 +239,24 @@ PYTHON_VERSION_SHARE_SQL = _breakdown_sql(
     "CASE WHEN regexp_extract(details.python, '^(\\d+\\.\\d+)', 1) <> '' "
     "THEN regexp_extract(details.python, '^(\\d+\\.\\d+)', 1) END",
     "python_minor", "2024-06-02", True)
+
+
+def release_adoption_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days from each version's first download to the first day it takes
+    half of its package's daily downloads, per tracked package."""
+    t = Tables(spark, root)
+    return ds.release_adoption_lag(t.download_log(), tracked_packages(t.catalog()))
+
+
+RELEASE_ADOPTION_LAG_SQL = f"""
+WITH v AS (SELECT file.project AS pypi_name, file.version AS version, CAST(timestamp AS DATE) AS day, count(*) AS n
+           FROM package_downloads WHERE {_TRACKED} AND timestamp IS NOT NULL AND file.version IS NOT NULL
+           GROUP BY 1, 2, 3),
+t AS (SELECT pypi_name, day, sum(n) AS total FROM v GROUP BY 1, 2),
+f AS (SELECT pypi_name, version, min(day) AS first_day FROM v GROUP BY 1, 2),
+k AS (SELECT v.pypi_name, v.version, min(v.day) AS takeover_day FROM v JOIN t USING (pypi_name, day)
+      WHERE v.n >= t.total * 0.5 GROUP BY 1, 2)
+SELECT f.pypi_name, f.version, f.first_day, k.takeover_day,
+       CAST(date_diff('day', f.first_day, k.takeover_day) AS INTEGER) AS lag_days
+FROM f LEFT JOIN k USING (pypi_name, version)
+"""

@@ -18,6 +18,7 @@ CASES = [
     (q.version_adoption, q.VERSION_ADOPTION_SQL),
     (q.installer_share, q.INSTALLER_SHARE_SQL),
     (q.python_version_share, q.PYTHON_VERSION_SHARE_SQL),
+    (q.release_adoption_lag, q.RELEASE_ADOPTION_LAG_SQL),
     (q.download_country_breakdown, q.DOWNLOAD_COUNTRY_BREAKDOWN_SQL),
     (q.new_package_first_seen, q.NEW_PACKAGE_FIRST_SEEN_SQL),
     (q.case_variant_projects, q.CASE_VARIANT_PROJECTS_SQL),
