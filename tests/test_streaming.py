@@ -66,3 +66,18 @@ def test_responses_split_with_copies(spark, tmp_path):
     ingest = ResponseIngest(spark, str(tmp_path / "wh"), Tables(spark, root).catalog())
     ingest.run(f"{src}/*", file_glob="*.parquet", max_files_per_trigger=1)
     assert_same(ingest.staging.read(), duck(root), rq.REPO_SNAPSHOTS_ALL_RUNS_SQL)
+
+
+def test_daily_counts_take_late_rows(spark, tmp_path):
+    """Rows for days already counted arrive later; their days are updated."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    t = Tables(spark, root)
+    log = t.download_log(schemas.DOWNLOAD_LOG_COUNTS)
+    src = str(tmp_path / "log")
+    recent, older = log.where("timestamp >= '2024-01-01'"), log.where("timestamp < '2024-01-01' OR timestamp IS NULL")
+    _split(spark, recent, f"{src}/a", 2)
+    delta_root, ckpt = str(tmp_path / "daily"), str(tmp_path / "ckpt")
+    sd.run_daily_counts(spark, f"{src}/*/*", t.catalog(), delta_root, ckpt, file_glob="*.parquet")
+    _split(spark, older, f"{src}/b", 2)
+    delta = sd.run_daily_counts(spark, f"{src}/*/*", t.catalog(), delta_root, ckpt, file_glob="*.parquet")
+    assert_same(sd.current_daily(delta), duck(root), sq.DOWNLOAD_DAILY_COUNTS_SQL)
