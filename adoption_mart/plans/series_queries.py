@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adoption_mart import schemas
@@ -260,3 +260,38 @@ SELECT f.pypi_name, f.version, f.first_day, k.takeover_day,
        CAST(date_diff('day', f.first_day, k.takeover_day) AS INTEGER) AS lag_days
 FROM f LEFT JOIN k USING (pypi_name, version)
 """
+
+
+def version_support_tail(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                         coverage: float = 0.9) -> DataFrame:
+    """Per tracked package: how many of its most-downloaded versions it
+    takes to cover ``coverage`` of its last-four-week downloads, to size
+    how many releases need support."""
+    counts = _breakdown(spark, root, F.col("file.version"), "version", "month", as_of,
+                        with_share=False)
+    w = Window.partitionBy("pypi_name").orderBy(F.desc("downloads"), F.asc_nulls_last("version"))
+    ranked = counts.select(
+        "pypi_name", "downloads",
+        F.sum("downloads").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running"),
+        F.sum("downloads").over(Window.partitionBy("pypi_name")).alias("total"),
+        F.row_number().over(w).alias("position"))
+    return (ranked.groupBy("pypi_name")
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.min(F.when(F.col("running") >= F.col("total") * coverage, F.col("position")))
+                 .cast("bigint").alias("versions_for_coverage"),
+                 F.max("total").cast("bigint").alias("downloads")))
+
+
+VERSION_SUPPORT_TAIL_SQL = f"""
+WITH c AS ({_breakdown_sql("file.version", "version", "2024-06-02", False)}),
+r AS (SELECT pypi_name, downloads,
+        sum(downloads) OVER (PARTITION BY pypi_name ORDER BY downloads DESC, version ASC NULLS LAST
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+        sum(downloads) OVER (PARTITION BY pypi_name) AS total,
+        row_number() OVER (PARTITION BY pypi_name ORDER BY downloads DESC, version ASC NULLS LAST) AS position
+      FROM c)
+SELECT pypi_name, count(*) AS versions,
+       CAST(min(CASE WHEN running >= total * 0.9 THEN position END) AS BIGINT) AS versions_for_coverage,
+       CAST(max(total) AS BIGINT) AS downloads
+FROM r GROUP BY pypi_name
+"""

@@ -19,6 +19,7 @@ CASES = [
     (q.installer_share, q.INSTALLER_SHARE_SQL),
     (q.python_version_share, q.PYTHON_VERSION_SHARE_SQL),
     (q.release_adoption_lag, q.RELEASE_ADOPTION_LAG_SQL),
+    (q.version_support_tail, q.VERSION_SUPPORT_TAIL_SQL),
     (q.download_country_breakdown, q.DOWNLOAD_COUNTRY_BREAKDOWN_SQL),
     (q.new_package_first_seen, q.NEW_PACKAGE_FIRST_SEEN_SQL),
     (q.case_variant_projects, q.CASE_VARIANT_PROJECTS_SQL),
