@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew
 # handling, and Arrow for the few pandas steps.
@@ -62,7 +62,6 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="adoption-mart-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -72,3 +71,14 @@ def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one job's outputs."""
     return os.path.join(shared_root(spark).rstrip("/"), "adoption_mart",
                         f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def store(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    Cuts the lineage at files every executor can read, so later stages
+    survive lost executors and do not repeat the work.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
