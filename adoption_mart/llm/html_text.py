@@ -114,8 +114,9 @@ class LineParser(HTMLParser):
         if not self.inside()[0]:
             self.parts.append(data)
 
-    def unknown_decl(self, data: str) -> None:
-        """Marked sections hold no text."""
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """HTML has no marked sections: like browsers, skip to the next ``>``."""
+        return self.parse_bogus_comment(i, 0)
 
     def close(self) -> None:
         super().close()

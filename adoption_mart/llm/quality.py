@@ -97,7 +97,10 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
              .groupBy("_id").agg(F.min("_label").alias("_label")))
     share = min(1.0, MAX_LABELS / max(1, marks.count()))
     marks = store(marks.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000), "labels")
-    texts = (docs.join(F.broadcast(marks), F.col(id_col) == F.col("_id"), "left")
+    # One half of the labels fits the model. Its own texts look better to it than
+    # others do, so the cut is sought with the other half.
+    fits = F.pmod(F.xxhash64(F.lit(SEED), "_id"), F.lit(2)) == 0
+    texts = (docs.join(F.broadcast(marks.where(fits)), F.col(id_col) == F.col("_id"), "left")
              .select(F.col(text_col).cast("binary").alias("text"),
                      F.coalesce(F.col("_label") == 1, F.lit(False)).alias("good")))
     ratios = log_ratios(ngram_counts(texts).toPandas())
@@ -113,7 +116,7 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     weighed = store(docs.select(
         id_col, weigh(F.col(text_col).cast("binary")).alias("log_weight"),
         (-F.log(-F.log(uniform))).alias("_gumbel")), "importance-weights")
-    steps = (weighed.join(F.broadcast(marks), F.col(id_col) == F.col("_id"))
+    steps = (weighed.join(F.broadcast(marks.where(~fits)), F.col(id_col) == F.col("_id"))
              .groupBy(F.floor(F.col("log_weight") / STEP).alias("step"))
              .agg(F.count_if(F.col("_label") == 1).alias("good"), F.count_if(F.col("_label") == 0).alias("bad")))
     drawn = weighed.where(F.col("log_weight") >= best_cut(steps.toPandas())).count()
