@@ -46,30 +46,35 @@ def template_words(text: Column, keep_values: bool) -> Column:
     return F.array_remove(F.split(F.lower(text), parts), "")
 
 
-def with_windows(table: DataFrame, words: str) -> DataFrame:
-    """Replace the column ``words`` by ``windows``: hashes of all runs of ``WINDOW_WORDS`` words.
+def with_windows(table: DataFrame, words: str, keep_words: bool) -> DataFrame:
+    """Replace the column ``words`` by ``windows``, one for each run of ``WINDOW_WORDS`` words.
 
-    A text with fewer words is one window; one without words has none. Explode
+    A window is the hash of the words, values left out; with ``keep_words`` it
+    is a struct of its place ``at``, the hash ``window`` and its ``words``. A
+    text with fewer words is one window; one without words has none. Explode
     them with an ``_outer`` function: the filter that Spark derives from a plain
     one would work out all windows again for each of them.
     """
     # Each step is a column of its own, so that it is worked out once per text.
-    hashed = table.withColumn("_hashed", F.transform(words, lambda word: F.xxhash64(word))).drop(words)
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("_hashed") - WINDOW_WORDS + 1, F.lit(1))),
-                       lambda start: F.xxhash64(F.slice("_hashed", start, WINDOW_WORDS)))
-    return hashed.withColumn("windows", F.when(F.size("_hashed") > 0, runs)).drop("_hashed")
+    hashed = table.withColumn("_hashed", F.transform(words, lambda word: F.xxhash64(
+        F.when(word.rlike("^[\x01-\x03]"), F.substring(word, 1, 1)).otherwise(word))))
 
+    def window(start: Column) -> Column:
+        code = F.xxhash64(F.slice("_hashed", start, WINDOW_WORDS))
+        return F.struct(start.alias("at"), code.alias("window"),
+                        F.slice(words, start, WINDOW_WORDS).alias("words")) if keep_words else code
 
-def slot_windows(table: DataFrame, key: Column, text: Column, prefix: str) -> DataFrame:
-    """One row per window with the values in its slots, null where a plain word stands."""
-    words = table.select(key.alias("key"), template_words(text, True).alias("valued")).select(
-        "key", "valued", F.transform("valued", lambda word: F.when(
-            word.rlike("^[\x01-\x03]"), F.substring(word, 1, 1)).otherwise(word)).alias("words"))
-    found = with_windows(words, "words").select("key", "valued", F.posexplode_outer("windows").alias("at", "window"))
-    slots = F.transform(F.slice("valued", F.col("at") + 1, WINDOW_WORDS),
-                        lambda word: F.when(word.rlike("^[\x01-\x03]"), word))
-    return found.select(F.col("key").alias(f"{prefix}_key"), F.col("at").alias(f"{prefix}_at"), "window",
-                        slots.alias(f"{prefix}_slots"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_hashed") - WINDOW_WORDS + 1, F.lit(1)))
+    return (hashed.withColumn("windows", F.when(F.size("_hashed") > 0, F.transform(starts, window)))
+            .drop("_hashed", words))
+
+
+def valued_windows(table: DataFrame, key: str, text: str, prefix: str) -> DataFrame:
+    """One row per window of ``text`` with its place and its words, values included."""
+    words = table.select(key, template_words(F.col(text), True).alias("words"))
+    found = with_windows(words, "words", True).select(key, F.explode_outer("windows").alias("found"))
+    return found.select(F.col(key).alias(f"{prefix}_key"), "found.window", F.col("found.at").alias(f"{prefix}_at"),
+                        F.col("found.words").alias(f"{prefix}_words"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -85,7 +90,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     rows repeated in either table are reported once.
     """
     items = benchmark.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("item_text")).dropna()
-    items = store(slot_windows(items, F.col("item"), F.col("item_text"), "item").distinct(), "benchmark-windows")
+    items = store(valued_windows(items, "item", "item_text", "item").dropna().distinct(), "benchmark-windows")
     sizes = items.groupBy("item_key").agg(F.countDistinct("item_at").alias("item_size"))
     known = items.select("window", "item_key", "item_at").distinct()
     if known.count() <= BROADCAST_WINDOWS:
@@ -93,21 +98,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("doc_text")).dropna()
     templates = texts.select("doc", template_words(F.col("doc_text"), False).alias("words"))
-    hits = (with_windows(templates, "words").select("doc", F.explode_outer("windows").alias("window"))
+    hits = (with_windows(templates, "words", False).select("doc", F.explode_outer("windows").alias("window"))
             .join(known, "window").groupBy("doc", "item_key").agg(F.collect_set("item_at").alias("found")))
     likely = store(hits.join(sizes, "item_key").where(F.size("found") >= MIN_SIMILARITY * F.col("item_size"))
                    .select("doc", "item_key", "item_size"), "likely-matches")
 
     # Only documents that hold an item's template have their values compared.
     suspects = texts.join(likely.select("doc").distinct(), "doc", "left_semi")
-    pairs = (slot_windows(suspects, F.col("doc"), F.col("doc_text"), "doc").join(items, "window")
+    is_value = lambda pair: pair["item_words"].rlike("^[\x01-\x03]")
+    pairs = (valued_windows(suspects, "doc", "doc_text", "doc").join(items, "window")
              .join(likely, (F.col("doc_key") == F.col("doc")) & (items["item_key"] == likely["item_key"]))
              .select("doc", items["item_key"], "item_size", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift"),
-                     F.filter(F.arrays_zip("item_slots", "doc_slots"),
-                              lambda pair: pair["item_slots"].isNotNull()).alias("slots")))
+                     F.filter(F.arrays_zip("item_words", "doc_words"), is_value).alias("slots")))
     passages = pairs.groupBy("doc", "item_key", "item_size", "shift").agg(
         F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    replaced_alike = F.size("slots") == F.size(F.array_distinct(F.col("slots.item_slots")))
+    replaced_alike = F.size("slots") == F.size(F.array_distinct(F.col("slots.item_words")))
     return (passages.where(replaced_alike).select("doc", "item_key", "item_size", F.explode("places").alias("place"))
             .groupBy("doc", "item_key", "item_size").agg(F.countDistinct("place").alias("n"))
             .withColumn("similarity", F.col("n") / F.col("item_size"))
