@@ -15,8 +15,15 @@ STATS_ELEMENT_SCHEMA = "array<struct<total:bigint, week:bigint>>"
 
 
 def parsed(body: Column | str) -> Column:
-    """The body as a VARIANT, SQL NULL when it is NULL, empty or not JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The body as a VARIANT, SQL NULL when it is NULL, empty or not JSON.
+
+    The parser stops after the first value, so the body must also be exactly
+    one value inside an array and inside an object: that rules out text after it.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    single = ((F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1)
+              & (F.size(F.json_object_keys(F.concat(F.lit('{"x":'), b, F.lit("}")))) == 1))
+    return F.when(single, F.try_parse_json(b))
 
 
 def is_valid_json(body: Column | str) -> Column:
@@ -57,8 +64,8 @@ def stats_elements(body: Column) -> Column:
     """The body decoded as an array of ``{total, week}``; empty unless the
     body is a JSON array (``from_json`` alone reads ``{}`` as one element)."""
     return F.when(F.json_array_length(body).isNotNull(),
-                  F.from_json(body, STATS_ELEMENT_SCHEMA)).otherwise(
-        F.array().cast(STATS_ELEMENT_SCHEMA))
+                  F.coalesce(F.from_json(body, STATS_ELEMENT_SCHEMA), F.array().cast(STATS_ELEMENT_SCHEMA))
+                  ).otherwise(F.array().cast(STATS_ELEMENT_SCHEMA))
 
 
 def sum_totals(elements: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adoption_mart.session import shared_root
+from adoption_mart.operators.components import connected_components
 
 
 def tracked_packages(catalog: DataFrame) -> DataFrame:
@@ -51,41 +51,20 @@ def orphaned_names(repo_history: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def identity_components(catalog: DataFrame) -> DataFrame:
     """Connected components of catalog entries linked by an equal name, an
-    equal package or an equal (owner, repo) pair.
-
-    Each entry starts as its own label (its ``ord``); every round each entry
-    takes the smallest label among the entries sharing any of its keys, via
-    three grouped minimums. Labels only fall, so the loop ends: it stops
-    when no label changed (at most as many rounds as the longest chain of
-    links).
-    Only ``ord -> label`` pairs move between rounds; lineage is cut with
-    reliable checkpoints so long chains stay cheap to plan.
+    equal package or an equal (owner, repo) pair: ``component_ord`` is the
+    smallest ``ord`` an entry reaches, ``component_size`` its entries.
+
+    Each entry is linked to the first one that shares a key with it, so a key
+    held by many entries gives no more links than entries.
     """
-    shared_root(catalog.sparkSession)
     keys = (catalog
-            .select("ord",
-                    F.concat(F.lit("n:"), F.col("name")).alias("k1"),
-                    F.concat(F.lit("p:"), F.col("pypi_package")).alias("k2"),
-                    F.concat(F.lit("r:"), F.to_json(F.struct("github_owner", "github_repo"))).alias("k3"))
-            .select("ord", F.explode(F.array("k1", "k2", "k3")).alias("key"))
-            .where(F.col("key").isNotNull())
-            .checkpoint())
-    labels = catalog.select("ord", F.col("ord").alias("label")).checkpoint()
-    while True:
-        key_min = (keys.join(labels, "ord")
-                   .groupBy("key").agg(F.min("label").alias("key_label")))
-        new_labels = (keys.join(key_min, "key")
-                      .groupBy("ord").agg(F.min("key_label").alias("new_label"))
-                      .join(labels, "ord", "right")
-                      .select("ord", F.least(F.coalesce("new_label", "label"), F.col("label")).alias("label")))
-        new_labels = new_labels.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "ord")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    # Sizes come from a partially aggregated count joined back, so a
-    # component holding most entries never lands in a single task.
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("ord", F.col("label").alias("component_ord"), "component_size"))
+            .select("ord", F.explode(F.array(
+                F.concat(F.lit("n:"), F.col("name")), F.concat(F.lit("p:"), F.col("pypi_package")),
+                F.concat(F.lit("r:"), F.to_json(F.struct("github_owner", "github_repo"))),
+                F.concat(F.lit("o:"), F.col("ord")))).alias("key"))
+            .where(F.col("key").isNotNull()))
+    first = keys.groupBy("key").agg(F.min("ord").alias("dst"))
+    labels = connected_components(keys.join(first, "key").select(F.col("ord").alias("src"), "dst"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return (labels.join(sizes, "component")
+            .select(F.col("node").alias("ord"), F.col("component").alias("component_ord"), "component_size"))

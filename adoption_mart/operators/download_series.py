@@ -125,14 +125,13 @@ def first_seen(events: DataFrame, as_of, window_days: int = dates.MONTH_WINDOW_D
             .agg(F.sum("downloads").cast("bigint").alias("first_29d_downloads")))
 
 
-def approx_distinct_versions(log: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct non-NULL versions per project with a mergeable
-    HLL sketch (exact while a sketch holds only a few values; about 0.8%
-    relative error at ``lg_k`` 14). Sketches are combined per task before
-    the shuffle, so a hot project sends one sketch per task."""
+def distinct_versions(log: DataFrame) -> DataFrame:
+    """Distinct non-NULL versions per project. Counting the pairs of project
+    and version first keeps it a hash aggregation that shrinks a hot project
+    to its versions before the shuffle, with an exact result."""
     return (log.where(F.col("file.project").isNotNull())
-            .groupBy(F.col("file.project").alias("project"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("file.version"), lg_k)).alias("versions_estimate")))
+            .groupBy(F.col("file.project").alias("project"), F.col("file.version").alias("version")).agg(_n())
+            .groupBy("project").agg(F.count("version").alias("versions_estimate")))
 
 
 def daily_percentiles(events: DataFrame, packages: DataFrame,

@@ -85,14 +85,14 @@ def ci_share(log: DataFrame, packages: DataFrame) -> DataFrame:
     Rows marked ``ci`` are certain CI traffic; unmarked rows may be CI that
     was not marked. A classifier of 'marked' learns P(marked | x); with
     c = mean score over marked rows (the marking rate of CI traffic), an
-    unmarked row is CI with probability (1 - c) / c * p / (1 - p)
+    unmarked row is CI with probability (1 - c) / c * p / (1 - p), at most 1
     (positive-unlabelled learning, Elkan and Noto 2008).
     """
     shared_root(log.sparkSession)
     profile = ci_profile(log, packages).checkpoint()
     scored = score_tuples(profile, fit_ci_model(profile)).checkpoint()
     c = scored.select((F.sum(F.col("pos") * F.col("p_flag")) / F.sum("pos")).alias("c")).scalar()
-    weight = F.least(F.lit(1.0), (1 - c) / c * F.col("p_flag") / (1 - F.col("p_flag")))
+    weight = F.least(F.lit(1.0), (1 - c) / c * F.try_divide(F.col("p_flag"), 1 - F.col("p_flag")))
     tuple_weight = scored.select(*CI_FEATURES, weight.alias("w"))
     per_package = profile.join(tuple_weight, list(CI_FEATURES))
     return (per_package.groupBy("pypi_name")

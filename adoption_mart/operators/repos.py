@@ -43,9 +43,9 @@ def body_validation(responses: DataFrame) -> DataFrame:
 
 
 def failing_runs(responses: DataFrame) -> DataFrame:
-    """Runs holding at least one status-200 body that is not valid JSON;
+    """Runs holding at least one status-200 body that is no JSON object or array;
     such a run yields no repository rows at all."""
-    return (responses.where((F.col("status") == OK) & ~J.is_valid_json("body"))
+    return (responses.where((F.col("status") == OK) & (J.shape("body") == "none"))
             .select("run_id").distinct())
 
 
@@ -117,7 +117,8 @@ def top_contributor_share(responses: DataFrame) -> DataFrame:
 def repo_metric_deltas(responses: DataFrame) -> DataFrame:
     """Star and fork changes of each entry from one run to its previous run
     with a usable star count."""
-    flat = flatten_repo(responses).where(F.col("stars").isNotNull())
+    counted = F.try_variant_get(J.parsed("body"), "$.stargazers_count", "bigint").isNotNull()
+    flat = flatten_repo(responses.where(counted))
     w = Window.partitionBy("ord").orderBy("run_id")
     return flat.select(
         "ord", "run_id", "stars", "forks",

@@ -24,7 +24,7 @@ from adoption_mart.session import shared_root, work_dir
 from adoption_mart.plans import DEFAULT_AS_OF
 from adoption_mart.plans.download_queries import (
     DOWNLOAD_BACKFILL_SQL, DOWNLOAD_SNAPSHOT_SQL, download_backfill_rows, download_snapshot_sql)
-from adoption_mart.plans.mart_queries import mart_sql
+from adoption_mart.plans.mart_queries import leading_rows_sql, mart_sql
 from adoption_mart.plans.repo_queries import (
     REPO_ROWS_ALL_RUNS_SQL, REPO_SNAPSHOT_SQL, repo_rows_of_run_sql)
 from adoption_mart.sources.tables import Tables, table_path
@@ -73,9 +73,9 @@ class Warehouse:
         return snapshots.sort_mart(snapshots.build_mart(self.repo_staging.read(),
                                                         self.download_staging.read()))
 
-    def publish_mart(self) -> WriteResult:
+    def publish_mart(self, batch_id: str | None = None) -> WriteResult:
         """Replace the mart with one built from both staging histories."""
-        return self.mart.replace(self.build_mart())
+        return self.mart.replace(self.build_mart(), batch_id)
 
 
 # -- batches ----------------------------------------------------------------
@@ -141,7 +141,9 @@ def refresh(wh: Warehouse, data_root: str, run_id: int, as_of,
                     download_batch(spark, data_root, as_of),
                     batch_id=f"{refresh_id}-downloads" if refresh_id else None)
             elif stage == "mart_build":
-                res = wh.publish_mart()
+                # Only a mart that holds both appends completes the refresh.
+                whole = refresh_id and {"repo_ingest", "download_ingest"} <= set(completed_stages(wh, refresh_id))
+                res = wh.publish_mart(batch_id=f"{refresh_id}-mart" if whole else None)
             else:
                 raise ValueError(f"unknown stage {stage}")
             outcomes.append(StageOutcome(stage, True, res.rows_written))
@@ -154,14 +156,23 @@ def refresh(wh: Warehouse, data_root: str, run_id: int, as_of,
     return outcomes
 
 
+def require_mart(outcomes: list[StageOutcome]) -> None:
+    """Raise if the refresh could not publish its mart."""
+    for outcome in outcomes:
+        if outcome.stage == "mart_build" and not outcome.succeeded:
+            raise RuntimeError(f"the mart was not published: {outcome.error}")
+
+
 def completed_stages(wh: Warehouse, refresh_id: str) -> list[str]:
-    """Stages of refresh ``refresh_id`` whose append is committed; a
+    """Stages of refresh ``refresh_id`` whose write is committed; a
     restart skips them."""
     done = []
     if wh.repo_staging.has_batch(f"{refresh_id}-repo"):
         done.append("repo_ingest")
     if wh.download_staging.has_batch(f"{refresh_id}-downloads"):
         done.append("download_ingest")
+    if wh.mart.has_batch(f"{refresh_id}-mart"):
+        done.append("mart_build")
     return done
 
 
@@ -254,11 +265,11 @@ def mart_build(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh(spark: SparkSession, root: str, run_id: int | None = None,
                  as_of=None) -> DataFrame:
     """Ingest the newest run's repositories and the downloads as of
-    ``as_of``, then publish the mart; returns the published mart."""
+    ``as_of`` (by default that run's date), then publish the mart; returns the published mart."""
     run_id = latest_run(spark, root) if run_id is None else run_id
-    as_of = DEFAULT_AS_OF if as_of is None else as_of
+    as_of = run_as_of(spark, root, run_id) if as_of is None else as_of
     wh = Warehouse.seeded(spark, root, "full_refresh")
-    refresh(wh, root, run_id, as_of)
+    require_mart(refresh(wh, root, run_id, as_of))
     return wh.mart.read()
 
 
@@ -330,7 +341,7 @@ def mart_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     the second replaces the first completely."""
     wh = Warehouse.seeded(spark, root, "mart_full_refresh")
     wh.publish_mart()
-    refresh(wh, root, latest_run(spark, root), DEFAULT_AS_OF)
+    require_mart(refresh(wh, root, latest_run(spark, root), DEFAULT_AS_OF))
     return wh.mart.read()
 
 
@@ -501,15 +512,9 @@ dh AS (
   SELECT r.run_id AS upto, h.* FROM collection_runs r, download_stats_history h
   UNION ALL SELECT r.run_id, {", ".join("x." + c for c in schemas.DOWNLOAD_STAGING_COLUMNS)}
   FROM collection_runs r JOIN dd x ON x.run_id <= r.run_id),
-lr AS (SELECT h.* FROM rh h JOIN (SELECT upto, name, max(collected_at) AS m FROM rh GROUP BY 1, 2) g
-       ON h.upto = g.upto AND h.name = g.name AND h.collected_at = g.m),
-pd AS (SELECT h.* FROM dh h JOIN (SELECT upto, name, max(downloads_last_year) AS m FROM dh GROUP BY 1, 2) g
-       ON h.upto = g.upto AND h.name = g.name AND h.downloads_last_year = g.m)
-SELECT r.upto AS run_id, r.name, r.github_owner, r.github_repository_name, d.pypi_name, r.language,
-       r.stars, r.forks, r.watchers, r.open_issues, r.size_kb, r.created_at, r.updated_at,
-       r.total_contributors, r.total_commits, d.total_downloads_alltime, r.commits_last_year,
-       d.downloads_last_year, r.commits_last_month, d.downloads_last_month
-FROM lr r LEFT JOIN pd d ON r.upto = d.upto AND r.name = d.name
+newest AS ({leading_rows_sql("rh", "collected_at", "upto, name")}),
+peak AS ({leading_rows_sql("dh", "downloads_last_year", "upto, name")})
+SELECT upto AS run_id, {", ".join(schemas.MART.names)} FROM newest LEFT JOIN peak USING (upto, name)
 """
 
 

@@ -93,33 +93,24 @@ MAX_COLLECTED_AT_SQL = "SELECT name, max(collected_at) AS max_collected_at FROM
 MAX_DOWNLOADS_LAST_YEAR_SQL = ("SELECT name, max(downloads_last_year) AS max_downloads_last_year "
                                "FROM download_stats_history GROUP BY name")
 
+def leading_rows_sql(table: str, measure: str, per: str = "name") -> str:
+    """Rows of ``table`` that rank first by ``measure`` within ``per``, ties included."""
+    return (f"SELECT * FROM {table} WHERE name IS NOT NULL AND {measure} IS NOT NULL "
+            f"QUALIFY rank() OVER (PARTITION BY {per} ORDER BY {measure} DESC) = 1")
+
+
 def latest_repo_sql(repo: str = "repo_metrics_history") -> str:
-    """Newest repository rows per name, as a self-join to the grouped maximum."""
-    return f"""
-SELECT h.* FROM {repo} h
-JOIN (SELECT name, max(collected_at) AS m FROM {repo} GROUP BY name) g
-  ON h.name = g.name AND h.collected_at = g.m
-"""
+    return leading_rows_sql(repo, "collected_at")
 
 
 def peak_download_sql(downloads: str = "download_stats_history") -> str:
-    """Download rows with each name's highest yearly count."""
-    return f"""
-SELECT h.* FROM {downloads} h
-JOIN (SELECT name, max(downloads_last_year) AS m FROM {downloads} GROUP BY name) g
-  ON h.name = g.name AND h.downloads_last_year = g.m
-"""
+    return leading_rows_sql(downloads, "downloads_last_year")
 
 
 def mart_sql(repo: str = "repo_metrics_history", downloads: str = "download_stats_history") -> str:
-    """The mart: newest repository rows left-joined to peak download rows."""
-    return f"""
-SELECT r.name, r.github_owner, r.github_repository_name, d.pypi_name, r.language, r.stars, r.forks,
-       r.watchers, r.open_issues, r.size_kb, r.created_at, r.updated_at, r.total_contributors,
-       r.total_commits, d.total_downloads_alltime, r.commits_last_year, d.downloads_last_year,
-       r.commits_last_month, d.downloads_last_month
-FROM ({latest_repo_sql(repo)}) r LEFT JOIN ({peak_download_sql(downloads)}) d ON r.name = d.name
-"""
+    """The mart's columns over each name's leading rows of both histories."""
+    return (f"WITH newest AS ({latest_repo_sql(repo)}), peak AS ({peak_download_sql(downloads)}) "
+            f"SELECT {', '.join(schemas.MART.names)} FROM newest LEFT JOIN peak USING (name)")
 
 
 LATEST_REPO_SNAPSHOT_SQL = latest_repo_sql()

@@ -14,6 +14,7 @@ from adoption_mart.operators import repos, snapshots
 from adoption_mart.operators.conform import conform
 from adoption_mart.plans import DEFAULT_AS_OF
 from adoption_mart.plans.download_queries import DOWNLOAD_COUNTS_SQL
+from adoption_mart.plans.mart_queries import latest_repo_sql, peak_download_sql
 from adoption_mart.plans.repo_queries import COMMIT_ACTIVITY_STATS_SQL, CONTRIBUTOR_STATS_SQL
 from adoption_mart.sources.tables import Tables
 
@@ -232,14 +233,9 @@ FROM (SELECT response_id, run_id, ord, {_TOTALS} AS t FROM {_DEDUP}
       WHERE endpoint = 'commit_activity' AND status = 200 AND json_type({_VB}) = 'ARRAY')
 """
 
-MART_LEFT_JOIN_SQL = """
-SELECT r.*, d.pypi_name, d.total_downloads_alltime, d.downloads_last_month, d.downloads_last_year
-FROM (SELECT h.* FROM repo_metrics_history h
-      JOIN (SELECT name, max(collected_at) AS m FROM repo_metrics_history GROUP BY name) g
-        ON h.name = g.name AND h.collected_at = g.m) r
-LEFT JOIN (SELECT h.* FROM download_stats_history h
-      JOIN (SELECT name, max(downloads_last_year) AS m FROM download_stats_history GROUP BY name) g
-        ON h.name = g.name AND h.downloads_last_year = g.m) d ON r.name = d.name
+MART_LEFT_JOIN_SQL = f"""
+WITH peak AS ({peak_download_sql()})
+SELECT newest.*, peak.* EXCLUDE (name) FROM ({latest_repo_sql()}) newest LEFT JOIN peak USING (name)
 """
 
 

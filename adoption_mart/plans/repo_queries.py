@@ -21,6 +21,11 @@ def _responses(spark, root) -> DataFrame:
     return repos.dedup_responses(Tables(spark, root).responses())
 
 
+def _calls(spark, root) -> DataFrame:
+    """The calls without their bodies, which are then neither read nor shuffled."""
+    return repos.dedup_responses(Tables(spark, root).responses().drop("body"))
+
+
 def latest_run_id(responses: DataFrame) -> int:
     """The newest run in a response archive (one aggregated value)."""
     return responses.agg(F.max("run_id")).first()[0]
@@ -46,7 +51,7 @@ def repo_payload_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_repo_calls(spark: SparkSession, root: str) -> DataFrame:
     """Repo calls that did not return 200."""
-    return repos.failed_repo_calls(_responses(spark, root))
+    return repos.failed_repo_calls(_calls(spark, root))
 
 
 def contributor_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +66,7 @@ def commit_activity_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def endpoint_assemble(spark: SparkSession, root: str) -> DataFrame:
     """Response ids of the three endpoints per run and entry."""
-    return repos.assemble_endpoints(_responses(spark, root))
+    return repos.assemble_endpoints(_calls(spark, root))
 
 
 def runs_with_failing_bodies(spark: SparkSession, root: str) -> list[int]:
@@ -218,7 +223,8 @@ REPO_METRIC_DELTAS_SQL = f"""
 SELECT ord, run_id, stars, forks,
   stars - lag(stars) OVER (PARTITION BY ord ORDER BY run_id) AS stars_delta,
   forks - lag(forks) OVER (PARTITION BY ord ORDER BY run_id) AS forks_delta
-FROM ({REPO_PAYLOAD_FLATTEN_SQL}) WHERE stars IS NOT NULL
+FROM ({REPO_PAYLOAD_FLATTEN_SQL}) WHERE response_id IN (
+  SELECT response_id FROM api_responses WHERE TRY_CAST(body AS JSON) ->> '$.stargazers_count' IS NOT NULL)
 """
 
 # Repository staging rows of every run; a run with an unparsable 200 body yields none.
@@ -259,7 +265,7 @@ REPO_SNAPSHOTS_ALL_RUNS_SQL = f"SELECT {_REPO_COLS} FROM ({_REPO_ROWS_ALL_RUNS_S
 
 def successful_repo_calls(spark: SparkSession, root: str) -> DataFrame:
     """Repo calls that returned exactly 200: the entries a run's snapshot keeps."""
-    r = _responses(spark, root)
+    r = _calls(spark, root)
     return (r.where((F.col("endpoint") == "repo") & (F.col("status") == repos.OK))
             .select("response_id", "run_id", "ord", "status"))
 

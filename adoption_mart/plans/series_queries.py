@@ -92,7 +92,7 @@ def new_package_first_seen(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 
 def approx_distinct_versions_by_project(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct version count per project."""
-    return ds.approx_distinct_versions(Tables(spark, root).download_log())
+    return ds.distinct_versions(Tables(spark, root).download_log())
 
 
 def approx_daily_download_percentiles(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 # handling, and Arrow for the few pandas steps.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # A repeated key is valid JSON; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -42,8 +44,9 @@ def build_session(master: str | None = None, app_name: str = "adoption_mart",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Dates of events are UTC dates; pin the session zone."""
+    """Dates of events are UTC dates; pin the session zone, and read JSON with repeated keys."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -19,8 +19,10 @@ Layout of a table folder::
   committed together as one group folder.
 * ``base_paths`` name existing Parquet data holding the table's rows from
   before this folder was first written (for example a history kept
-  elsewhere). They are read as part of the first version and never
+  elsewhere). They are read until the table is first replaced, and never
   modified; a replace starts a version without them.
+* A replace takes over what the table held, so batches of earlier versions
+  stay known and are not appended again.
 
 Old versions are kept; removing them is left to the table's owner. A
 table has one writer at a time (the job that owns it); readers may run
@@ -44,6 +46,8 @@ log = logging.getLogger(__name__)
 
 VISIBLE_MARKER = "_VISIBLE"
 COMMIT_MARKER = "_SUCCESS"
+# In a version that goes on from the base data instead of replacing it.
+BASE_MARKER = "_BASE"
 
 
 @dataclass
@@ -97,9 +101,9 @@ class VersionedTable:
                    if self._fs.exists(f"{self.root}/{v}/{VISIBLE_MARKER}")]
         return visible[-1] if visible else None
 
-    def committed_batches(self) -> list[str]:
-        """Folders of the committed batches of the current version."""
-        version = self.current_version()
+    def committed_batches(self, version: str | None = None) -> list[str]:
+        """Folders of the committed batches of a version, by default the current one."""
+        version = version or self.current_version()
         if version is None:
             return []
         base = f"{self.root}/{version}"
@@ -127,18 +131,20 @@ class VersionedTable:
         paths = self.committed_batches()
         if batches is not None:
             paths = [p for p in paths if batches(self._batch_id(p))]
-        if self.current_version() in (None, self.FIRST_VERSION):
+        version = self.current_version()
+        if version in (None, self.FIRST_VERSION) or self._fs.exists(f"{self.root}/{version}/{BASE_MARKER}"):
             paths = self.base_paths + paths
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def batch_ids(self) -> set[str]:
-        """Ids of the batches committed in the current version."""
-        return {self._batch_id(p) for p in self.committed_batches()}
+        """Ids of the batches committed in any version that was shown."""
+        return {self._batch_id(p) for v in self._versions()
+                if self._fs.exists(f"{self.root}/{v}/{VISIBLE_MARKER}") for p in self.committed_batches(v)}
 
     def has_batch(self, batch_id: str) -> bool:
-        """True when a batch with this id is committed in the current version
+        """True when a batch with this id is committed
         (an attempt that failed mid-write left no commit marker)."""
         return batch_id in self.batch_ids()
 
@@ -185,6 +191,7 @@ class VersionedTable:
             target = f"{target}~{uuid.uuid4().hex[:12]}"
         data.write.mode("errorifexists").parquet(target)
         if created:
+            self._fs.touch(f"{self.root}/{version}/{BASE_MARKER}")
             self._fs.touch(f"{self.root}/{version}/{VISIBLE_MARKER}")
         log.info("appended %d rows to %s", rows, target)
         return WriteResult(rows, location=target)
@@ -214,15 +221,16 @@ class VersionedTable:
                  F.col("__batch").alias("batch"))
          .write.partitionBy("batch").mode("errorifexists").parquet(target))
         if created:
+            self._fs.touch(f"{self.root}/{version}/{BASE_MARKER}")
             self._fs.touch(f"{self.root}/{version}/{VISIBLE_MARKER}")
         log.info("appended %d batches (%d rows) to %s", len(new), sum(counts[b] for b in new), target)
         return written
 
-    def replace(self, df: DataFrame) -> WriteResult:
+    def replace(self, df: DataFrame, batch_id: str | None = None) -> WriteResult:
         """Write ``df`` as a new version and show it only once committed.
         If the write fails, the error propagates and the old version stays."""
         version = self._new_version(replacing=True)
-        target = f"{self.root}/{version}/batch=full"
+        target = f"{self.root}/{version}/batch={batch_id or 'full'}"
         obs = Observation(f"replace_{uuid.uuid4().hex[:8]}")
         self._conform(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
             "errorifexists").parquet(target)

@@ -34,18 +34,30 @@ class ResponseIngest:
         seen = self.archive.read().select("response_id")
         fresh = batch.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti")
         self.archive.append(fresh, batch_id=f"epoch-{epoch_id:012d}")
-        self.ingest_complete_runs(final=False)
+        self.ingest_complete_runs()
 
-    def ingest_complete_runs(self, final: bool) -> list[tuple[int, int]]:
+    def complete_runs(self) -> list[int]:
+        """Runs of which every call has arrived: the repo call of each catalog
+        entry and, where that returned 200, both statistics calls."""
+        arrived = lambda endpoint: F.max(F.when(F.col("endpoint") == endpoint, 1).otherwise(0))
+        failed = F.max(F.when((F.col("endpoint") == "repo") & (F.col("status") != repos.OK), 1).otherwise(0))
+        entries = (self.archive.read().groupBy("run_id", "ord")
+                   .agg(arrived("repo").alias("repo"), failed.alias("failed"),
+                        (arrived("contributors") + arrived("commit_activity")).alias("statistics"))
+                   .where((F.col("repo") == 1) & ((F.col("failed") == 1) | (F.col("statistics") == 2)))
+                   .join(self.catalog.select("ord"), "ord", "left_semi"))
+        counts = entries.groupBy("run_id").count().where(F.col("count") == self.catalog.count())
+        return sorted(row.run_id for row in counts.collect())
+
+    def ingest_complete_runs(self) -> list[tuple[int, int]]:
         """Append every complete run not yet staged; returns (run, rows).
 
         The pending runs are reduced together and written by one job, each
-        run as its own batch (so a run is staged exactly once)."""
+        run as its own batch (so a run is staged exactly once). Runs that still
+        miss a call wait for it, also when the stream is stopped meanwhile."""
         archived = self.archive.read()
-        runs = [r[0] for r in archived.select("run_id").distinct().orderBy("run_id").collect()]
         staged = self.staging.batch_ids()
-        pending = [r for r in runs
-                   if (final or r != runs[-1]) and f"run-{r:06d}" not in staged]
+        pending = [r for r in self.complete_runs() if f"run-{r:06d}" not in staged]
         if not pending:
             return []
         responses = archived.where(F.col("run_id").isin(pending))
@@ -57,11 +69,10 @@ class ResponseIngest:
 
     def run(self, path: str, file_glob: str | None = None,
             max_files_per_trigger: int | None = None) -> None:
-        """Process every response file available now, then flush the runs
-        left open (the stream is drained, so they are complete)."""
+        """Process every response file available now, staging
+        each run once its last call has arrived."""
         stream = file_stream(self.spark, path, schemas.API_RESPONSES, file_glob, max_files_per_trigger)
         query = (stream.writeStream.foreachBatch(self._archive_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-        self.ingest_complete_runs(final=True)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from adoption_mart import schemas
+from adoption_mart.functions import json as J
 from adoption_mart.operators import downloads as dl
 from adoption_mart.operators import repos, snapshots
 from adoption_mart.sinks.tables import VersionedTable
+from adoption_mart.sources.catalog import read_catalog_files
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 
@@ -193,3 +195,38 @@ def test_quarantine_reasons_in_order(spark):
     assert reasons == {None: "null_name", "A": "null_collected_at", "B\t": "blank_padded_name",
                        " C": "blank_padded_name", "D": "negative_count", "E": "updated_before_created"}
     assert sorted(r.name for r in good.collect()) == ["F", "G"]
+
+
+def test_star_deltas_skip_runs_without_a_count(spark):
+    bodies = ['{"stargazers_count":10}', "{}", '{"stargazers_count":12}', '{"stargazers_count":null}']
+    rows = [(i, i, 1, "repo", "u", 200, body, T0) for i, body in enumerate(bodies, 1)]
+    got = repos.repo_metric_deltas(spark.createDataFrame(rows, schemas.API_RESPONSES)).collect()
+    assert sorted((r.run_id, r.stars, r.stars_delta) for r in got) == [(1, 10, None), (3, 12, 2)]
+
+
+def test_json_validity(spark):
+    valid = ['{"a":1}', " [1,2] ", '{"a":1,"a":2}', "[]", "null", '"x"', "3"]
+    invalid = ['{"a":1} trailing', '{"libraries":[]} junk', "", " ", '{"a":', "[1],[2]", '{"a":1},"b":2', "oops", None]
+    df = spark.createDataFrame([(b,) for b in valid + invalid], "body string")
+    assert [r[0] for r in df.select(J.is_valid_json("body")).collect()] == [True] * len(valid) + [False] * len(invalid)
+
+
+def test_retry_after_a_failed_first_append_keeps_the_base(spark, tmp_path):
+    schema = "id int"
+    spark.range(2).selectExpr("cast(id as int) id").write.parquet(str(tmp_path / "base"))
+    struct = spark.createDataFrame([], schema).schema
+    table = VersionedTable(spark, str(tmp_path / "t"), struct, [str(tmp_path / "base")])
+    # What a write that broke off leaves: a version that was never shown.
+    (tmp_path / "t" / "v00000001" / "batch=a").mkdir(parents=True)
+    table.append(spark.createDataFrame([(7,)], schema), batch_id="a")
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 7]
+    # Compacted, then the same batch arrives again.
+    table.replace(table.read().distinct().checkpoint())
+    assert table.append(spark.createDataFrame([(7,)], schema), batch_id="a").skipped
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 7]
+
+
+def test_rejected_catalog_files_keep_their_path(spark, tmp_path):
+    (tmp_path / "bad.json").write_text('{"libraries":[]} junk')
+    _, rejected = read_catalog_files(spark, str(tmp_path))
+    assert [(r.path.rsplit("/", 1)[-1], r.reason) for r in rejected.collect()] == [("bad.json", "invalid_json")]

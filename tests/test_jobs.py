@@ -49,10 +49,11 @@ def test_restart_skips_committed_append(spark):
     outcomes = jobs.refresh(wh, root, 24, "2024-06-30", refresh_id=rid)
     assert [o.succeeded for o in outcomes] == [True, True, True]
     assert wh.repo_staging.read().count() == repo_rows
-    assert jobs.completed_stages(wh, rid) == ["repo_ingest", "download_ingest"]
-    again = jobs.refresh(wh, root, 24, "2024-06-30", refresh_id=rid,
-                         stages=("repo_ingest", "download_ingest"))
-    assert [o.rows_written for o in again] == [0, 0]
+    assert jobs.completed_stages(wh, rid) == ["repo_ingest", "download_ingest", "mart_build"]
+    published = wh.mart.current_version()
+    again = jobs.refresh(wh, root, 24, "2024-06-30", refresh_id=rid)
+    assert [o.rows_written for o in again] == [0, 0, 0]
+    assert wh.mart.current_version() == published
 
 
 def test_failed_ingest_still_publishes(spark):
