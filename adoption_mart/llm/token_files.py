@@ -48,27 +48,33 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return values.view("<u4").reshape(-1)
 
 
+def id_type(tokenizer: str, end_id: int) -> str:
+    """The smaller of two integer types that holds all ids."""
+    return "<u2" if max(len(text_encoder(tokenizer).opens), end_id + 1) <= 1 << 16 else "<u4"
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``ids``: each text's token ids, then ``end_id``, as little-endian 32-bit integers."""
+    """``id_col`` and ``ids``: each text's token ids, then ``end_id``, as integers of ``id_type``."""
+    kind = id_type(tokenizer, end_id)
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder, end = text_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = text_encoder(tokenizer), np.array([end_id], dtype=kind).tobytes()
         for batch in texts:
-            yield pd.Series([encoder.ids(text).tobytes() + end for text in batch], dtype=object)
+            yield pd.Series([encoder.ids(text).astype(kind).tobytes() + end for text in batch], dtype=object)
 
     return docs.select(id_col, encode(text_col).alias("ids"))
 
 
-def token_counts(encoded: DataFrame) -> DataFrame:
+def token_counts(encoded: DataFrame, kind: str) -> DataFrame:
     """How often each ``token_id`` occurs in all ``ids``, summed per task before the shuffle."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                seen = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(total))
+                seen = np.bincount(np.frombuffer(ids, dtype=kind), minlength=len(total))
                 seen[:len(total)] += total
                 total = seen
         used = np.flatnonzero(total)
@@ -85,11 +91,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int,
     A null text counts as empty and yields the end id alone. Repeated ids stay
     next to each other; null ids come first.
     """
-    spark = docs.sparkSession
+    spark, kind = docs.sparkSession, id_type(tokenizer, end_id)
     encoded = store(encode_documents(docs, tokenizer, end_id, id_col, text_col), "token-ids", "zstd")
     # One entry per token of the vocabulary at most, however large the corpus.
     ranked = [row.token_id for row in
-              token_counts(encoded).orderBy(F.desc("n"), "token_id").select("token_id").collect()]
+              token_counts(encoded, kind).orderBy(F.desc("n"), "token_id").select("token_id").collect()]
     spark.createDataFrame(list(enumerate(ranked)), "rank long, token_id long").coalesce(1) \
         .write.parquet(f"{path}/ranks")
     ranks = np.zeros(max(ranked, default=0) + 1, dtype="<u4")
@@ -98,13 +104,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int,
     @F.pandas_udf("n_tokens long, control binary, data binary")
     def compact(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.frombuffer(ids, dtype="<u4") for ids in batch]
+            found = [np.frombuffer(ids, dtype=kind) for ids in batch]
             rows = [(len(ids), *pack(ranks[ids])) for ids in found]
             yield pd.DataFrame(rows, columns=["n_tokens", "control", "data"])
 
-    (encoded.select(F.col(id_col).alias("doc_id"), compact("ids").alias("packed"))
-     .select("doc_id", "packed.*")
+    # Sorted first: to find the ranges, Spark reads the rows twice.
+    (encoded.withColumnRenamed(id_col, "doc_id")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .select("doc_id", compact("ids").alias("packed")).select("doc_id", "packed.*")
      .write.parquet(f"{path}/documents", compression="zstd"))
 
 
@@ -136,8 +143,8 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
             yield pd.DataFrame({"n_tokens": [len(ids) // 4 for ids in batch],
                                 "ids_crc32": [zlib.crc32(ids) for ids in batch]})
 
-    digests = (read_token_files(spark, path).select("doc_id", digest("ids").alias("digest"))
-               .select("doc_id", "digest.*"))
+    digests = store(read_token_files(spark, path).select("doc_id", digest("ids").alias("digest"))
+                    .select("doc_id", "digest.*"), "token-digests")
     placed = with_running_total(digests, ["doc_id"], "n_tokens", "through")
     return placed.select("doc_id", (F.col("through") - F.col("n_tokens")).alias("start"),
                          "n_tokens", "ids_crc32")
