@@ -24,9 +24,10 @@ from adoption_mart.llm.encoding import text_encoder
 from adoption_mart.llm.running import with_running_total
 from adoption_mart.session import store
 
-# Byte count of each of the four values that a control byte describes.
-LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)]
-                    for control in range(256)], dtype=np.int64)
+# For each of the four values that a control byte describes, its bytes beyond the first.
+LENGTHS = np.array([[control >> shift & 3 for shift in (0, 2, 4, 6)] for control in range(256)], dtype=np.uint8)
+# Which of a value's four bytes are stored, by the same number.
+USED = np.tri(4, dtype=bool)
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -35,17 +36,16 @@ def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
     quads = np.zeros((len(values) + 3) // 4 * 4, dtype=np.uint8)
     quads[:len(values)] = extra
-    control = (quads.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1)
-    used = np.arange(4) <= extra[:, None]
-    return control.astype(np.uint8).tobytes(), values.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    control = quads[::4] | quads[1::4] << 2 | quads[2::4] << 4 | quads[3::4] << 6
+    return control.tobytes(), values.view(np.uint8)[USED[extra].reshape(-1)].tobytes()
 
 
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` values that ``pack`` turned into these bytes."""
     lengths = LENGTHS[np.frombuffer(control, dtype=np.uint8)].reshape(-1)[:count]
-    values = np.zeros((count, 4), dtype=np.uint8)
-    values[np.arange(4) < lengths[:, None]] = np.frombuffer(data, dtype=np.uint8)
-    return values.view("<u4").reshape(-1)
+    values = np.zeros(4 * count, dtype=np.uint8)
+    values[USED[lengths].reshape(-1)] = np.frombuffer(data, dtype=np.uint8)
+    return values.view("<u4")
 
 
 def id_type(tokenizer: str, end_id: int) -> str:
@@ -62,7 +62,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str =
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder, end = text_encoder(tokenizer), np.array([end_id], dtype=kind).tobytes()
         for batch in texts:
-            yield pd.Series([encoder.ids(text).astype(kind).tobytes() + end for text in batch], dtype=object)
+            yield pd.Series([ids.astype(kind).tobytes() + end for ids in encoder.encode(batch)], dtype=object)
 
     return docs.select(id_col, encode(text_col).alias("ids"))
 

@@ -11,7 +11,8 @@ from adoption_mart.session import work_dir
 from tokenizers import Tokenizer
 
 TEXTS = ["", None, "one", "a  b", " a", "a ", "\n a b", "x <|endoftext|> y", "é ü  ", "it's 'st 'll \t q", "日本 語 🎉 x",
-         "The same words, the same words.\nThe same words!", "a  b", "tab\t tab", "word " * 3000 + "end"]
+         "The same words, the same words.\nThe same words!", "a  b", "tab\t tab", "word " * 3000 + "end",
+         "a\nb c", "a\n\nb c\n\n\nd", "a \nb", "a\n b", "a\r\nb c", "a\xa0\nb", "end\n", "x\ny<|endoftext|>\nz"]
 
 
 @pytest.fixture(scope="module")
@@ -23,8 +24,11 @@ def test_encoder_equals_tokenizer(folder, monkeypatch):
     monkeypatch.setattr(encoding, "CACHED_WORDS", 4)
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder, plain = encoding.TextEncoder(f"{folder}/{name}"), Tokenizer.from_file(f"{folder}/{name}")
-        for text in TEXTS + TEXTS[::-1]:
-            assert encoder.ids(text).tolist() == plain.encode(text or "", add_special_tokens=False).ids
+        rng = np.random.default_rng(0)
+        mixed = ["".join(rng.choice(list("ab'1é.\n\t\xa0") + [" "] * 4, 12)) for _ in range(3000)]
+        for texts in (TEXTS, TEXTS[::-1], mixed, []):
+            want = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+            assert [ids.tolist() for ids in encoder.encode(texts)] == want
 
 
 def test_packing_round_trip():
@@ -37,7 +41,7 @@ def test_packing_round_trip():
 
 
 def test_files_hold_every_text(spark, folder):
-    rows = [(i * 7 % 15, text, 5) for i, text in enumerate(TEXTS)]
+    rows = [(i * 7 % len(TEXTS), text, 5) for i, text in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
     path = work_dir(spark, "test-token-files")
     token_files.write_token_files(docs, f"{folder}/byte_bpe_50k.json", path, 2)
