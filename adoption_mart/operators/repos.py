@@ -140,6 +140,15 @@ def assemble_endpoints(responses: DataFrame) -> DataFrame:
             .join(activity, ["run_id", "ord"], "left"))
 
 
+def entry_metrics(responses: DataFrame) -> DataFrame:
+    """Repository fields and statistics per run and catalog entry (``ord``)
+    with a 200 repo call; none for a run with an unparsable 200 body."""
+    good = responses.join(failing_runs(responses), "run_id", "left_anti")
+    return (flatten_repo(good)
+            .join(contributor_stats(good).drop("response_id"), ["run_id", "ord"], "left")
+            .join(activity_stats(good).drop("response_id"), ["run_id", "ord"], "left"))
+
+
 def repo_snapshot_rows(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     """Repository staging rows for every run in ``responses`` (already
     deduplicated), with a ``run_id`` column.
@@ -149,16 +158,9 @@ def repo_snapshot_rows(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     metrics NULL. Identity columns come from the catalog entry (by ``ord``);
     ``collected_at`` is the time the repo call returned.
     """
-    good = responses.join(failing_runs(responses), "run_id", "left_anti")
-    repo = flatten_repo(good)
-    contrib = contributor_stats(good).drop("response_id")
-    activity = activity_stats(good).drop("response_id")
     entries = broadcast_if_small(catalog.select(
         "ord", "name", "github_owner", F.col("github_repo").alias("github_repository_name")))
-    rows = (repo.join(entries, "ord")
-            .join(contrib, ["run_id", "ord"], "left")
-            .join(activity, ["run_id", "ord"], "left")
-            .withColumn("collected_at", F.col("fetched_at")))
+    rows = entry_metrics(responses).join(entries, "ord").withColumn("collected_at", F.col("fetched_at"))
     return rows.select("run_id", *REPO_STAGING_COLUMNS)
 
 
