@@ -14,19 +14,17 @@ from adoption_mart.streaming.responses import ResponseIngest
 def download_counts_streaming(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The download snapshot maintained from the log read as a stream."""
     work = work_dir(spark, "download_counts_streaming")
-    delta = sd.run_snapshot_counts(spark, root, Tables(spark, root).catalog(), as_of,
-                                   f"{work}/snapshot_deltas", f"{work}/_checkpoint",
-                                   file_glob="package_downloads.parquet")
-    return sd.current_snapshot(delta)
+    delta = sd.run_daily_counts(spark, root, f"{work}/daily_deltas", f"{work}/_checkpoint",
+                                file_glob="package_downloads.parquet")
+    return sd.current_snapshot(delta, Tables(spark, root).catalog(), as_of)
 
 
 def download_daily_counts_streaming(spark: SparkSession, root: str) -> DataFrame:
     """Daily download counts maintained from the log read as a stream."""
     work = work_dir(spark, "download_daily_counts_streaming")
-    delta = sd.run_daily_counts(spark, root, Tables(spark, root).catalog(),
-                                f"{work}/daily_deltas", f"{work}/_checkpoint",
+    delta = sd.run_daily_counts(spark, root, f"{work}/daily_deltas", f"{work}/_checkpoint",
                                 file_glob="package_downloads.parquet")
-    return sd.current_daily(delta)
+    return sd.current_daily(delta, Tables(spark, root).catalog())
 
 
 def response_stream_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -1,33 +1,27 @@
 """Download counts kept current from the log read as a stream.
 
-Each micro-batch is reduced to partial counts per group (a stream-static
-broadcast join to the catalog filters and names the rows first) and the
-partial counts are appended to a delta table under the micro-batch's epoch
-id. The append is idempotent per epoch, so a batch replayed after a
-restart is not counted twice, and no streaming state is kept: a row that
-arrives days late simply adds to its group in a later delta. Readers sum
-the deltas; :func:`compact_deltas` folds them into one version.
+Each micro-batch is reduced to daily counts per project, appended to a delta
+table under the micro-batch's epoch id. The append is idempotent per epoch, so
+a batch replayed after a restart is not counted twice, and no streaming state
+is kept: a row that arrives days late simply adds to its day in a later delta.
+Which packages are tracked, their names and the date windows are applied on
+reading, so the same counts serve every date and every state of the catalog.
+:func:`compact_deltas` folds the deltas into one version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adoption_mart import schemas
 from adoption_mart.functions import dates
-from adoption_mart.operators.catalog import package_name_lookup
-from adoption_mart.operators.downloads import window_counts
-from adoption_mart.operators.joins import broadcast_if_small
+from adoption_mart.operators.catalog import tracked_packages
+from adoption_mart.operators.downloads import attach_names, tracked_aggregate
 from adoption_mart.sinks.tables import VersionedTable
 
-SNAPSHOT_DELTA = T.StructType([
-    T.StructField("pypi_name", T.StringType()), T.StructField("name", T.StringType()),
-    T.StructField("total_downloads_alltime", T.LongType()),
-    T.StructField("downloads_last_month", T.LongType()),
-    T.StructField("downloads_last_year", T.LongType())])
-
+# ``day`` is NULL for rows without a timestamp, which count all-time only.
 DAILY_DELTA = T.StructType([
     T.StructField("pypi_name", T.StringType()), T.StructField("day", T.DateType()),
     T.StructField("downloads", T.LongType())])
@@ -52,64 +46,43 @@ def log_stream(spark: SparkSession, path: str, file_glob: str | None = None,
             .select(F.col("file.project").alias("pypi_name"), "timestamp"))
 
 
-def _named(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    lookup = package_name_lookup(catalog).select(F.col("pypi_package").alias("pypi_name"), "name")
-    return events.join(broadcast_if_small(lookup), "pypi_name")
-
-
-def _start(stream: DataFrame, delta: VersionedTable, checkpoint: str, reduce_batch):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        delta.append(reduce_batch(batch), batch_id=f"epoch-{epoch_id:012d}")
-    return (stream.writeStream.foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def run_snapshot_counts(spark: SparkSession, log_path: str, catalog: DataFrame, as_of,
-                        delta_root: str, checkpoint: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> VersionedTable:
-    """Process every log row available now into snapshot-count deltas.
+def run_daily_counts(spark: SparkSession, log_path: str, delta_root: str, checkpoint: str,
+                     file_glob: str | None = None, max_files_per_trigger: int | None = None) -> VersionedTable:
+    """Process every log row available now into daily-count deltas.
     Re-running with the same ``checkpoint`` picks up where it stopped."""
-    delta = VersionedTable(spark, delta_root, SNAPSHOT_DELTA)
-    stream = _named(log_stream(spark, log_path, file_glob, max_files_per_trigger), catalog)
+    delta = VersionedTable(spark, delta_root, DAILY_DELTA)
 
-    def reduce_batch(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("pypi_name", "name").agg(*window_counts(as_of))
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        counts = (batch.where(F.col("pypi_name").isNotNull())
+                  .groupBy("pypi_name", dates.event_date("timestamp").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("downloads")))
+        delta.append(counts, batch_id=f"epoch-{epoch_id:012d}")
 
-    _start(stream, delta, checkpoint, reduce_batch).awaitTermination()
+    (log_stream(spark, log_path, file_glob, max_files_per_trigger).writeStream.foreachBatch(write)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
     return delta
 
 
-def current_snapshot(delta: VersionedTable) -> DataFrame:
-    """The snapshot counts so far: the sum of all deltas per package."""
-    return (delta.read().groupBy("pypi_name", "name")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                   ("total_downloads_alltime", "downloads_last_month", "downloads_last_year")])
-            .select("name", "pypi_name", "total_downloads_alltime",
-                    "downloads_last_month", "downloads_last_year"))
-
-
-def run_daily_counts(spark: SparkSession, log_path: str, catalog: DataFrame,
-                     delta_root: str, checkpoint: str, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> VersionedTable:
-    """Process every log row available now into daily-count deltas."""
-    delta = VersionedTable(spark, delta_root, DAILY_DELTA)
-    stream = _named(log_stream(spark, log_path, file_glob, max_files_per_trigger), catalog)
-
-    def reduce_batch(batch: DataFrame) -> DataFrame:
-        return (batch.where(F.col("timestamp").isNotNull())
-                .groupBy("pypi_name", dates.event_date("timestamp").alias("day"))
-                .agg(F.count(F.lit(1)).alias("downloads")))
+def current_snapshot(delta: VersionedTable, catalog: DataFrame, as_of) -> DataFrame:
+    """The download snapshot of the tracked packages as of ``as_of``, from the counts so far."""
+    def total(inside: Column) -> Column:
+        return F.sum(F.when(inside, F.col("downloads")).otherwise(0)).cast("bigint")
 
-    _start(stream, delta, checkpoint, reduce_batch).awaitTermination()
-    return delta
+    day = F.col("day")
+    counts = tracked_aggregate(delta.read(), tracked_packages(catalog), [], [
+        F.sum("downloads").cast("bigint").alias("total_downloads_alltime"),
+        total(dates.in_last_month(day, as_of)).alias("downloads_last_month"),
+        total(dates.in_last_year(day, as_of)).alias("downloads_last_year")])
+    return attach_names(counts, catalog).select(
+        "name", "pypi_name", "total_downloads_alltime", "downloads_last_month", "downloads_last_year")
 
 
-def current_daily(delta: VersionedTable) -> DataFrame:
-    return (delta.read().groupBy("pypi_name", "day")
-            .agg(F.sum("downloads").cast("bigint").alias("downloads")))
+def current_daily(delta: VersionedTable, catalog: DataFrame) -> DataFrame:
+    """Daily counts of the tracked packages so far."""
+    return tracked_aggregate(delta.read().where(F.col("day").isNotNull()), tracked_packages(catalog), ["day"],
+                             [F.sum("downloads").cast("bigint").alias("downloads")])
 
 
-def compact_deltas(delta: VersionedTable, current: DataFrame) -> None:
+def compact_deltas(delta: VersionedTable) -> None:
     """Replace the accumulated deltas by their sum (one new version)."""
-    delta.replace(current)
+    delta.replace(delta.read().groupBy("pypi_name", "day").agg(F.sum("downloads").alias("downloads")))

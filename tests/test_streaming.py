@@ -5,8 +5,10 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from adoption_mart import schemas
+from adoption_mart.operators.downloads import download_events, download_snapshot
 from adoption_mart.plans import download_queries as dq
 from adoption_mart.plans import repo_queries as rq
 from adoption_mart.plans import series_queries as sq
@@ -14,7 +16,7 @@ from adoption_mart.plans import streaming_queries as q
 from adoption_mart.sources.tables import Tables
 from adoption_mart.streaming import downloads as sd
 from adoption_mart.streaming.responses import ResponseIngest
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, spark_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -42,15 +44,18 @@ def test_downloads_restart_and_late_rows(spark, tmp_path):
     first, second = log.randomSplit([0.5, 0.5], seed=3)
     _split(spark, first, f"{src}/a", 3)
     delta_root, ckpt = str(tmp_path / "delta"), str(tmp_path / "ckpt")
-    sd.run_snapshot_counts(spark, f"{src}/*/*", t.catalog(), "2024-06-30", delta_root, ckpt,
-                           file_glob="*.parquet", max_files_per_trigger=1)
+    sd.run_daily_counts(spark, f"{src}/*/*", delta_root, ckpt, file_glob="*.parquet", max_files_per_trigger=1)
     # More rows (older dates included) arrive after a stop; the job resumes.
     _split(spark, second, f"{src}/b", 2)
-    delta = sd.run_snapshot_counts(spark, f"{src}/*/*", t.catalog(), "2024-06-30", delta_root,
-                                   ckpt, file_glob="*.parquet", max_files_per_trigger=1)
-    assert_same(sd.current_snapshot(delta), duck(root), dq.DOWNLOAD_SNAPSHOT_SQL)
-    sd.compact_deltas(delta, sd.current_snapshot(delta))
-    assert_same(sd.current_snapshot(delta), duck(root), dq.DOWNLOAD_SNAPSHOT_SQL)
+    delta = sd.run_daily_counts(spark, f"{src}/*/*", delta_root, ckpt, file_glob="*.parquet",
+                                max_files_per_trigger=1)
+    assert_same(sd.current_snapshot(delta, t.catalog(), "2024-06-30"), duck(root), dq.DOWNLOAD_SNAPSHOT_SQL)
+    sd.compact_deltas(delta)
+    assert_same(sd.current_snapshot(delta, t.catalog(), "2024-06-30"), duck(root), dq.DOWNLOAD_SNAPSHOT_SQL)
+    # The same counts serve another date and a changed catalog.
+    renamed = t.catalog().withColumn("name", F.concat(F.lit("new "), "name"))
+    assert spark_rows(sd.current_snapshot(delta, renamed, "2023-03-31")) == spark_rows(
+        download_snapshot(download_events(log), renamed, "2023-03-31"))
 
 
 def test_responses_split_with_copies(spark, tmp_path):
@@ -77,7 +82,7 @@ def test_daily_counts_take_late_rows(spark, tmp_path):
     recent, older = log.where("timestamp >= '2024-01-01'"), log.where("timestamp < '2024-01-01' OR timestamp IS NULL")
     _split(spark, recent, f"{src}/a", 2)
     delta_root, ckpt = str(tmp_path / "daily"), str(tmp_path / "ckpt")
-    sd.run_daily_counts(spark, f"{src}/*/*", t.catalog(), delta_root, ckpt, file_glob="*.parquet")
+    sd.run_daily_counts(spark, f"{src}/*/*", delta_root, ckpt, file_glob="*.parquet")
     _split(spark, older, f"{src}/b", 2)
-    delta = sd.run_daily_counts(spark, f"{src}/*/*", t.catalog(), delta_root, ckpt, file_glob="*.parquet")
-    assert_same(sd.current_daily(delta), duck(root), sq.DOWNLOAD_DAILY_COUNTS_SQL)
+    delta = sd.run_daily_counts(spark, f"{src}/*/*", delta_root, ckpt, file_glob="*.parquet")
+    assert_same(sd.current_daily(delta, t.catalog()), duck(root), sq.DOWNLOAD_DAILY_COUNTS_SQL)
