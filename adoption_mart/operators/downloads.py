@@ -184,16 +184,9 @@ def backfill_counts(events: DataFrame, catalog: DataFrame, runs: DataFrame) -> D
                 .groupBy("run_id", "pypi_name")
                 .agg(F.sum(F.when(F.col("in_month"), F.col("n")).otherwise(0)).alias("downloads_last_month"),
                      F.sum("n").alias("downloads_last_year")))
-    # Every run reports every package with rows, with 0 for empty windows.
-    # The run list is a one-row-per-run table whose size is checked before
-    # its ids are fanned out onto the per-package totals.
-    run_ids = runs.select("run_id")
-    if not fits_broadcast(run_ids):
-        raise ValueError("too many runs for one backfill; split the run list")
-    ids = [r["run_id"] for r in run_ids.distinct().collect()]
-    base = alltime.select("pypi_name", "total_downloads_alltime",
-                          F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])
-                                    if ids else F.array().cast("array<bigint>")).alias("run_id"))
+    # The result has a row for every run and package with rows, 0 for empty
+    # windows, so the pairs are no more than the rows returned.
+    base = alltime.crossJoin(runs.select("run_id").distinct())
     return (base.join(windowed, ["run_id", "pypi_name"], "left")
             .select("run_id", "pypi_name", "total_downloads_alltime",
                     F.coalesce("downloads_last_month", F.lit(0)).cast("bigint").alias("downloads_last_month"),
