@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sized
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +17,19 @@ CACHED_LENGTH = 64
 GROUP_CHARACTERS = 1 << 22
 
 
+def groups(items: Iterable[Sized], size: int) -> Iterator[list]:
+    """The items in groups, each ended once its items are ``size`` long together."""
+    group, total = [], 0
+    for item in items:
+        group.append(item)
+        total += len(item)
+        if total >= size:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
 class TextEncoder:
     """Encodes whole texts; what it returns equals the tokenizer's own output.
 
@@ -72,13 +85,16 @@ class TextEncoder:
         """The tokens of each word; none if they depend on the text around it."""
         parts = list(map(self.recent.get, words))
         missing = [i for i, part in enumerate(parts) if part is None]
-        found = {words[i]: self.older.get(words[i]) for i in missing}
+        unseen = list(map(words.__getitem__, missing))
+        found = dict(zip(unseen, map(self.older.get, unseen)))
         found.update(self._new_words([word for word, part in found.items() if part is None]))
-        for i in missing:
-            parts[i] = found[words[i]] or b""
+        for i, part in zip(missing, map(found.__getitem__, unseen)):
+            parts[i] = part or b""
+        for word in [word for word in unseen if len(word) > CACHED_LENGTH]:
+            del found[word]
         if len(self.recent) > CACHED_WORDS:
             self.older, self.recent = self.recent, {}
-        self.recent.update((word, part) for word, part in found.items() if part and len(word) <= CACHED_LENGTH)
+        self.recent.update(found)
         return parts
 
     def _group(self, texts: list[str]) -> list[np.ndarray]:
@@ -101,7 +117,8 @@ class TextEncoder:
         pool, sizes = np.frombuffer(b"".join(parts), dtype="<u4"), np.array(list(map(len, parts))) // 4
         places, lengths = (np.cumsum(sizes) - sizes)[index], sizes[index]
         ends = np.cumsum(lengths)
-        ids = pool[np.repeat(places - ends + lengths, lengths) + np.arange(ends[-1])]
+        # 32-bit places do: a group holds less than 2^31 tokens.
+        ids = pool[np.repeat((places - ends + lengths).astype(np.int32), lengths) + np.arange(ends[-1], dtype=np.int32)]
         found = np.split(ids, ends[starts[1:] - 1])
         # A space before a line break belongs to it, not to the next word.
         whole = np.logical_or.reduceat(lengths == 0, starts) | pc.match_substring(column, " \n").to_numpy(False)
@@ -111,14 +128,7 @@ class TextEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The token ids of each text; none for a null text."""
-        found, group, size = [], [], 0
-        for text in texts:
-            group.append(text or "")
-            size += len(group[-1])
-            if size >= GROUP_CHARACTERS:
-                found += self._group(group)
-                group, size = [], 0
-        return found + self._group(group)
+        return [ids for group in groups((text or "" for text in texts), GROUP_CHARACTERS) for ids in self._group(group)]
 
 
 @lru_cache(maxsize=2)

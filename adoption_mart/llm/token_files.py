@@ -13,14 +13,14 @@ files follow each other in ascending order of ``doc_id``.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adoption_mart.llm.encoding import text_encoder
+from adoption_mart.llm.encoding import groups, text_encoder
 from adoption_mart.llm.running import with_running_total
 from adoption_mart.session import store
 
@@ -28,23 +28,46 @@ from adoption_mart.session import store
 LENGTHS = np.array([[control >> shift & 3 for shift in (0, 2, 4, 6)] for control in range(256)], dtype=np.uint8)
 # Which of a value's four bytes are stored, by the same number.
 USED = np.tri(4, dtype=bool)
+# Texts are packed, counted and read together until they take so many bytes.
+GROUP_BYTES = 1 << 22
 
 
-def pack(values: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit values."""
-    values = values.astype("<u4")
-    extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    quads = np.zeros((len(values) + 3) // 4 * 4, dtype=np.uint8)
-    quads[:len(values)] = extra
-    control = quads[::4] | quads[1::4] << 2 | quads[2::4] << 4 | quads[3::4] << 6
-    return control.tobytes(), values.view(np.uint8)[USED[extra].reshape(-1)].tobytes()
+def places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's control bytes end, and the place of every value among what they describe."""
+    described = np.cumsum((counts + 3) // 4 * 4)
+    unused = described - np.cumsum(counts)
+    return described // 4, np.arange(counts.sum()) + np.repeat(np.append(0, unused[:-1]), counts)
+
 
+def cut(data: bytes, ends: np.ndarray) -> list[bytes]:
+    """The parts of ``data`` up to each of the ``ends``."""
+    ends = ends.tolist()
+    return [data[start:end] for start, end in zip([0, *ends], ends)]
 
-def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ``count`` values that ``pack`` turned into these bytes."""
-    lengths = LENGTHS[np.frombuffer(control, dtype=np.uint8)].reshape(-1)[:count]
-    values = np.zeros(4 * count, dtype=np.uint8)
-    values[USED[lengths].reshape(-1)] = np.frombuffer(data, dtype=np.uint8)
+
+def pack(texts: list[np.ndarray]) -> tuple[list[bytes], list[bytes]]:
+    """Control bytes and data bytes of each text's unsigned 32-bit values."""
+    if not texts:
+        return [], []
+    counts, values = np.array(list(map(len, texts))), np.concatenate(texts).astype("<u4", copy=False)
+    control_ends, at = places(counts)
+    extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
+    quads = np.zeros(4 * control_ends[-1], dtype=np.uint8)
+    quads[at] = extra
+    control = quads[::4] | quads[1::4] << 2 | quads[2::4] << 4 | quads[3::4] << 6
+    used = np.append(0, np.cumsum(extra + 1, dtype=np.int64))
+    return (cut(control.tobytes(), control_ends),
+            cut(values.view(np.uint8)[USED[extra].reshape(-1)].tobytes(), used[np.cumsum(counts)]))
+
+
+def unpack(controls: Iterable[bytes], data: Iterable[bytes], counts: Iterable[int]) -> np.ndarray:
+    """The values that ``pack`` turned into these bytes, one text after the other."""
+    counts = np.array(list(counts), dtype=np.int64)
+    if not len(counts):
+        return np.zeros(0, dtype="<u4")
+    lengths = LENGTHS[np.frombuffer(b"".join(controls), dtype=np.uint8)].reshape(-1)[places(counts)[1]]
+    values = np.zeros(4 * len(lengths), dtype=np.uint8)
+    values[USED[lengths].reshape(-1)] = np.frombuffer(b"".join(data), dtype=np.uint8)
     return values.view("<u4")
 
 
@@ -73,8 +96,8 @@ def token_counts(encoded: DataFrame, kind: str) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                seen = np.bincount(np.frombuffer(ids, dtype=kind), minlength=len(total))
+            for group in groups(batch["ids"], GROUP_BYTES):
+                seen = np.bincount(np.frombuffer(b"".join(group), dtype=kind), minlength=len(total))
                 seen[:len(total)] += total
                 total = seen
         used = np.flatnonzero(total)
@@ -104,8 +127,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int,
     @F.pandas_udf("n_tokens long, control binary, data binary")
     def compact(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.frombuffer(ids, dtype=kind) for ids in batch]
-            rows = [(len(ids), *pack(ranks[ids])) for ids in found]
+            rows = []
+            for group in groups(batch, GROUP_BYTES):
+                found = [ranks[np.frombuffer(ids, dtype=kind)] for ids in group]
+                rows += zip(map(len, found), *pack(found))
             yield pd.DataFrame(rows, columns=["n_tokens", "control", "data"])
 
     # Sorted first: to find the ranges, Spark reads the rows twice.
@@ -123,8 +148,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     @F.pandas_udf("binary")
     def expand(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for counts, controls, data in batches:
-            yield pd.Series([tokens[unpack(c, d, n)].tobytes()
-                             for n, c, d in zip(counts, controls, data)], dtype=object)
+            ids, done = [], 0
+            for group in groups(data, GROUP_BYTES):
+                part = slice(done, done := done + len(group))
+                ids += cut(tokens[unpack(controls[part], group, counts[part])].tobytes(), 4 * np.cumsum(counts[part].to_numpy()))
+            yield pd.Series(ids, dtype=object)
 
     return spark.read.parquet(f"{path}/documents").select(
         "doc_id", "n_tokens", expand("n_tokens", "control", "data").alias("ids"))

@@ -33,11 +33,13 @@ def test_encoder_equals_tokenizer(folder, monkeypatch):
 
 def test_packing_round_trip():
     rng = np.random.default_rng(0)
-    for n in (0, 1, 3, 4, 5, 1000):
-        values = (rng.integers(0, 1 << 32, n) >> rng.integers(0, 32, n)).astype("<u4")
-        control, data = token_files.pack(values)
-        assert len(control) == (n + 3) // 4
-        assert token_files.unpack(control, data, n).tolist() == values.tolist()
+    texts = [(rng.integers(0, 1 << 32, n) >> rng.integers(0, 32, n)).astype("<u4") for n in (0, 1, 3, 0, 4, 5, 1000, 0)]
+    for some in (texts, [], *([values] for values in texts)):
+        controls, data = token_files.pack(some)
+        assert [len(control) for control in controls] == [(len(values) + 3) // 4 for values in some]
+        assert token_files.unpack(controls, data, map(len, some)).tolist() == [x for values in some for x in values]
+        for values, control, part in zip(some, controls, data):
+            assert token_files.unpack([control], [part], [len(values)]).tolist() == values.tolist()
 
 
 def test_files_hold_every_text(spark, folder):
