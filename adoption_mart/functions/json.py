@@ -1,8 +1,8 @@
-"""Decoding of recorded API response bodies.
+"""Decoding of JSON texts such as API response bodies, of any size.
 
-Bodies are parsed once into a VARIANT (``try_parse_json``), which keeps the
-difference between an absent key (SQL NULL) and an explicit JSON ``null``
-(a variant null). Arrays of statistics are decoded with a declared schema.
+The fields of an object are read as text. The list of its keys tells an
+absent key from an explicit JSON ``null``. Arrays of statistics are decoded
+with a declared schema.
 """
 
 from __future__ import annotations
@@ -14,39 +14,40 @@ from pyspark.sql import functions as F
 STATS_ELEMENT_SCHEMA = "array<struct<total:bigint, week:bigint>>"
 
 
-def parsed(body: Column | str) -> Column:
-    """The body as a VARIANT, SQL NULL when it is NULL, empty or not JSON.
+def is_valid_json(body: Column | str) -> Column:
+    """Whether the body is one JSON value; false when it is NULL or empty.
 
-    The parser stops after the first value, so the body must also be exactly
-    one value inside an array and inside an object: that rules out text after it.
+    Spark's JSON functions stop after the first value, so the body must be
+    exactly one value inside an array and inside an object: that rules out text after it.
     """
     b = F.col(body) if isinstance(body, str) else body
     single = ((F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1)
               & (F.size(F.json_object_keys(F.concat(F.lit('{"x":'), b, F.lit("}")))) == 1))
-    return F.when(single, F.try_parse_json(b))
-
-
-def is_valid_json(body: Column | str) -> Column:
-    return parsed(body).isNotNull()
+    return F.coalesce(single, F.lit(False))
 
 
 def shape(body: Column | str) -> Column:
     """'object', 'array' or 'none' (NULL, empty, invalid or a bare scalar)."""
     b = F.col(body) if isinstance(body, str) else body
-    return (F.when(parsed(b).isNull(), F.lit("none"))
+    return (F.when(~is_valid_json(b), F.lit("none"))
             .when(F.json_object_keys(b).isNotNull(), F.lit("object"))
             .when(F.json_array_length(b).isNotNull(), F.lit("array"))
             .otherwise(F.lit("none")))
 
 
-def field_or_default(variant: Column, key: str, type_: str, default) -> Column:
-    """Field ``key`` of an object: ``default`` when the key is absent,
-    NULL when it is present as JSON ``null``, else the value as ``type_``."""
-    raw = F.variant_get(variant, f"$.{key}", "variant")
-    value = F.try_variant_get(variant, f"$.{key}", type_)
-    if default is None:
-        return value
-    return F.when(raw.isNull(), F.lit(default).cast(type_)).otherwise(value)
+def object_fields(body: Column | str, names: list[str]) -> Column:
+    """Fields of an object body: a struct of their texts under ``value`` and all
+    keys of the object under ``keys``. Of a repeated key the last value counts."""
+    keys = F.json_object_keys(body)
+    texts = F.from_json(body, ", ".join(f"`{name}` string" for name in names))
+    return F.struct(F.when(keys.isNotNull(), texts).alias("value"), keys.alias("keys"))
+
+
+def count_or_zero(fields: Column, name: str) -> Column:
+    """A whole number of ``object_fields``: 0 when the key is absent, NULL when
+    it is an explicit ``null`` or no number."""
+    number = fields["value"][name].try_cast("decimal(38,6)").try_cast("bigint")
+    return F.when(F.array_contains(fields["keys"], name), number).otherwise(F.lit(0).cast("bigint"))
 
 
 def iso_timestamp(text: Column) -> Column:
@@ -90,11 +91,10 @@ def if_ok(status: Column, value: Column, ok: int = 200) -> Column:
     return F.when(status == ok, value)
 
 
-def key_state(variant: Column, key: str) -> Column:
-    """'absent', 'null' or 'value' for field ``key`` of a JSON object."""
-    raw = F.variant_get(variant, f"$.{key}", "variant")
-    return (F.when(raw.isNull(), F.lit("absent"))
-            .when(F.is_variant_null(raw), F.lit("null"))
+def key_state(fields: Column, name: str) -> Column:
+    """'absent', 'null' or 'value' for a field of ``object_fields``."""
+    return (F.when(~F.coalesce(F.array_contains(fields["keys"], name), F.lit(False)), F.lit("absent"))
+            .when(fields["value"][name].isNull(), F.lit("null"))
             .otherwise(F.lit("value")))
 
 

@@ -72,16 +72,16 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
                         F.when(change == "changed", F.col("columns")).alias("changed_columns"))
 
 
-def adoption_panel(responses: DataFrame, catalog: DataFrame, events: DataFrame, runs: DataFrame) -> DataFrame:
+def adoption_panel(entries: DataFrame, catalog: DataFrame, events: DataFrame, runs: DataFrame) -> DataFrame:
     """Every library's repository metrics and downloads as of every run.
 
     The result has a row for each run and entry, metrics or not, so the runs
-    are paired with all entries first. ``responses`` holds no repeated rows.
+    are paired with all entries first. ``entries`` come from ``run_entries``.
     """
     frame = catalog.select("ord", "name", F.col("pypi_package").alias("pypi_name")).crossJoin(
         runs.select("run_id", "as_of"))
     counts = backfill_counts(events, catalog, runs).drop("total_downloads_alltime")
-    return (frame.join(entry_metrics(responses).select("run_id", "ord", *PANEL_METRICS), ["run_id", "ord"], "left")
+    return (frame.join(entry_metrics(entries).select("run_id", "ord", *PANEL_METRICS), ["run_id", "ord"], "left")
             .join(counts, ["run_id", "pypi_name"], "left")
             .select("run_id", "as_of", "ord", "name", "pypi_name", *PANEL_METRICS,
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)

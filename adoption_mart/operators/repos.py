@@ -2,7 +2,7 @@
 
 A collection run calls three endpoints per catalog entry: ``repo``, then,
 after a 200, ``contributors`` and ``commit_activity``. Every body is parsed
-in the JVM (``try_parse_json`` / ``from_json``); nothing leaves Spark.
+by Spark's own JSON functions.
 The grain of every operator is one response (or one run and entry), so the
 work spreads by ``response_id`` or ``(run_id, ord)`` and no group is hot.
 """
@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 from adoption_mart.functions import json as J
 from adoption_mart.operators.joins import broadcast_if_small
 from adoption_mart.schemas import REPO_STAGING_COLUMNS
+from adoption_mart.session import store
 
 OK = 200
 
+# Counts of a repository, under their key in the response body.
+REPO_COUNTS = {"stars": "stargazers_count", "forks": "forks_count", "watchers": "watchers_count",
+               "open_issues": "open_issues_count", "size_kb": "size"}
+REPO_TEXTS = ["language", "created_at", "updated_at"]
+REPO_STATISTICS = ["total_contributors", "total_commits", "commits_last_year", "commits_last_month"]
+
 
 def dedup_responses(responses: DataFrame) -> DataFrame:
     """One row per ``response_id``. The recorder stores some calls twice as
@@ -42,52 +49,55 @@ def body_validation(responses: DataFrame) -> DataFrame:
         ((F.col("status") == OK) & (shape == "none")).alias("fails_run"))
 
 
-def failing_runs(responses: DataFrame) -> DataFrame:
-    """Runs holding at least one status-200 body that is no JSON object or array;
-    such a run yields no repository rows at all."""
-    return (responses.where((F.col("status") == OK) & (J.shape("body") == "none"))
-            .select("run_id").distinct())
+def repo_fields(fields: Column) -> list[Column]:
+    """The repository columns of a decoded repo body, dates as they were sent."""
+    return ([J.count_or_zero(fields, key).alias(name) for name, key in REPO_COUNTS.items()]
+            + [fields["value"][name].alias(name) for name in REPO_TEXTS])
 
 
 def flatten_repo(responses: DataFrame) -> DataFrame:
     """Repository fields of every 200 repo response with a valid JSON body.
     Counts default to 0 when the key is absent and stay NULL when it is an
     explicit ``null``; texts are NULL when absent."""
-    v = J.parsed("body")
-    rows = responses.where((F.col("endpoint") == "repo") & (F.col("status") == OK))
-    return (rows.select("response_id", "run_id", "ord", "fetched_at", v.alias("v"))
-            .where(F.col("v").isNotNull())
-            .select("response_id", "run_id", "ord", "fetched_at",
-                    J.field_or_default(F.col("v"), "stargazers_count", "bigint", 0).alias("stars"),
-                    J.field_or_default(F.col("v"), "forks_count", "bigint", 0).alias("forks"),
-                    J.field_or_default(F.col("v"), "watchers_count", "bigint", 0).alias("watchers"),
-                    J.field_or_default(F.col("v"), "open_issues_count", "bigint", 0).alias("open_issues"),
-                    J.field_or_default(F.col("v"), "language", "string", None).alias("language"),
-                    J.field_or_default(F.col("v"), "size", "bigint", 0).alias("size_kb"),
-                    J.iso_timestamp(J.field_or_default(F.col("v"), "created_at", "string", None)).alias("created_at"),
-                    J.iso_timestamp(J.field_or_default(F.col("v"), "updated_at", "string", None)).alias("updated_at")))
+    usable = (F.col("endpoint") == "repo") & (F.col("status") == OK) & J.is_valid_json("body")
+    return (responses.where(usable)
+            .withColumn("v", J.object_fields("body", [*REPO_COUNTS.values(), *REPO_TEXTS]))
+            .select("response_id", "run_id", "ord", "fetched_at", *repo_fields(F.col("v")))
+            .select("response_id", "run_id", "ord", "fetched_at", "stars", "forks", "watchers", "open_issues",
+                    "language", "size_kb", J.iso_timestamp(F.col("created_at")).alias("created_at"),
+                    J.iso_timestamp(F.col("updated_at")).alias("updated_at")))
 
 
-def contributor_stats(responses: DataFrame) -> DataFrame:
-    """Contributor count and commit total per contributors response; both
-    NULL unless the call returned 200 with a JSON body."""
+def contributor_values(body: Column) -> dict[str, Column]:
+    """Contributor count and commit total of a contributors body."""
+    return {"total_contributors": J.array_length_or_zero(body),
+            "total_commits": J.sum_totals(J.stats_elements(body))}
+
+
+def activity_values(body: Column, recent_weeks: int = 4) -> dict[str, Column]:
+    """Commits of all weeks in a commit-activity body, and of the last
+    ``recent_weeks`` elements by position."""
+    weeks = J.stats_elements(body)
+    return {"commits_last_year": J.sum_totals(weeks),
+            "commits_last_month": J.sum_totals(J.array_tail(weeks, recent_weeks))}
+
+
+def _statistics(responses: DataFrame, endpoint: str, values: dict[str, Column]) -> DataFrame:
     ok = (F.col("status") == OK) & J.is_valid_json("body")
-    elems = J.stats_elements(F.col("body"))
-    return (responses.where(F.col("endpoint") == "contributors")
-            .select("response_id", "run_id", "ord",
-                    F.when(ok, J.array_length_or_zero(F.col("body"))).alias("total_contributors"),
-                    F.when(ok, J.sum_totals(elems)).alias("total_commits")))
+    return (responses.where(F.col("endpoint") == endpoint)
+            .select("response_id", "run_id", "ord", *[F.when(ok, value).alias(name) for name, value in values.items()]))
+
+
+def contributor_stats(responses: DataFrame) -> DataFrame:
+    """``contributor_values`` per contributors response, NULL unless the call
+    returned 200 with a JSON body."""
+    return _statistics(responses, "contributors", contributor_values(F.col("body")))
 
 
 def activity_stats(responses: DataFrame, recent_weeks: int = 4) -> DataFrame:
-    """Yearly commit total (every week supplied) and the total of the last
-    ``recent_weeks`` elements by position, per commit-activity response."""
-    ok = (F.col("status") == OK) & J.is_valid_json("body")
-    elems = J.stats_elements(F.col("body"))
-    return (responses.where(F.col("endpoint") == "commit_activity")
-            .select("response_id", "run_id", "ord",
-                    F.when(ok, J.sum_totals(elems)).alias("commits_last_year"),
-                    F.when(ok, J.sum_totals(J.array_tail(elems, recent_weeks))).alias("commits_last_month")))
+    """``activity_values`` per commit-activity response, NULL unless the call
+    returned 200 with a JSON body."""
+    return _statistics(responses, "commit_activity", activity_values(F.col("body"), recent_weeks))
 
 
 def weekly_commit_series(responses: DataFrame) -> DataFrame:
@@ -117,8 +127,8 @@ def top_contributor_share(responses: DataFrame) -> DataFrame:
 def repo_metric_deltas(responses: DataFrame) -> DataFrame:
     """Star and fork changes of each entry from one run to its previous run
     with a usable star count."""
-    counted = F.try_variant_get(J.parsed("body"), "$.stargazers_count", "bigint").isNotNull()
-    flat = flatten_repo(responses.where(counted))
+    counted = F.array_contains(F.json_object_keys("body"), REPO_COUNTS["stars"])
+    flat = flatten_repo(responses.where(counted)).where(F.col("stars").isNotNull())
     w = Window.partitionBy("ord").orderBy("run_id")
     return flat.select(
         "ord", "run_id", "stars", "forks",
@@ -140,47 +150,65 @@ def assemble_endpoints(responses: DataFrame) -> DataFrame:
             .join(activity, ["run_id", "ord"], "left"))
 
 
-def entry_metrics(responses: DataFrame) -> DataFrame:
-    """Repository fields and statistics per run and catalog entry (``ord``)
-    with a 200 repo call; none for a run with an unparsable 200 body."""
-    good = responses.join(failing_runs(responses), "run_id", "left_anti")
-    return (flatten_repo(good)
-            .join(contributor_stats(good).drop("response_id"), ["run_id", "ord"], "left")
-            .join(activity_stats(good).drop("response_id"), ["run_id", "ord"], "left"))
+def run_entries(responses: DataFrame) -> DataFrame:
+    """One stored row per run and catalog entry (``ord``) with all that was collected.
+
+    Every response is read once and reduced to its few numbers before anything
+    is shuffled; responses recorded twice fall together. ``collected`` tells
+    whether the repo call returned 200, ``rejected`` whether a 200 body was no
+    JSON object or array.
+    """
+    body, ok = F.col("body"), F.col("status") == OK
+    read = responses.select("run_id", "ord", "fetched_at", "endpoint", "body", ok.alias("ok"),
+                            J.shape(body).alias("shape"))
+
+    def of(endpoint: str, value: Column) -> Column:
+        return F.when(F.col("ok") & (F.col("shape") != "none") & (F.col("endpoint") == endpoint), value)
+
+    fields = of("repo", J.object_fields(body, [*REPO_COUNTS.values(), *REPO_TEXTS]))
+    statistics = ([of("contributors", value).alias(name) for name, value in contributor_values(body).items()]
+                  + [of("commit_activity", value).alias(name) for name, value in activity_values(body).items()])
+    reduced = read.select("run_id", "ord", (F.col("ok") & (F.col("shape") == "none")).alias("rejected"),
+                          of("repo", F.lit(True)).alias("collected"), of("repo", F.col("fetched_at")).alias("fetched_at"),
+                          fields.alias("v"), *statistics)
+    # An entry without a repo body has no counts, not counts of 0.
+    repo = [F.when(F.col("collected"), column).alias(name)
+            for name, column in zip([*REPO_COUNTS, *REPO_TEXTS], repo_fields(F.col("v")))]
+    flat = reduced.select("run_id", "ord", "rejected", "collected", "fetched_at", *repo, *REPO_STATISTICS)
+    return store(flat.groupBy("run_id", "ord").agg(*[F.max(name).alias(name) for name in flat.columns[2:]]),
+                 "run-entries")
+
+
+def rejected_runs(entries: DataFrame) -> DataFrame:
+    """Runs of ``run_entries`` holding a status-200 body that is no JSON object
+    or array; such a run yields no repository rows at all."""
+    return entries.where("rejected").select("run_id").distinct()
+
+
+def entry_metrics(entries: DataFrame) -> DataFrame:
+    """The ``run_entries`` with a 200 repo call, without those of rejected runs."""
+    return entries.where("collected").join(rejected_runs(entries), "run_id", "left_anti")
 
 
-def repo_snapshot_rows(responses: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Repository staging rows for every run in ``responses`` (already
-    deduplicated), with a ``run_id`` column.
+def repo_snapshot_rows(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Repository staging rows for every run in ``run_entries``, with a ``run_id`` column.
 
     A run with any unparsable 200 body yields nothing; an entry whose repo
     call failed yields nothing; a failed statistics call leaves its two
     metrics NULL. Identity columns come from the catalog entry (by ``ord``);
     ``collected_at`` is the time the repo call returned.
     """
-    entries = broadcast_if_small(catalog.select(
+    names = broadcast_if_small(catalog.select(
         "ord", "name", "github_owner", F.col("github_repo").alias("github_repository_name")))
-    rows = entry_metrics(responses).join(entries, "ord").withColumn("collected_at", F.col("fetched_at"))
-    return rows.select("run_id", *REPO_STAGING_COLUMNS)
+    rows = entry_metrics(entries).join(names, "ord").withColumnRenamed("fetched_at", "collected_at")
+    return (rows.withColumns({name: J.iso_timestamp(F.col(name)) for name in ("created_at", "updated_at")})
+            .select("run_id", *REPO_STAGING_COLUMNS))
 
 
-def raw_repo_records(responses: DataFrame, catalog: DataFrame) -> DataFrame:
+def raw_repo_records(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per run and entry, the record as collected before it is conformed to
     staging: identity under ``library_name``, ``owner`` and ``repo_name``,
     dates still ISO text, ``collected_at`` the repo call's return time."""
-    good = responses.join(failing_runs(responses), "run_id", "left_anti")
-    v = J.parsed("body")
-    repo = (good.where((F.col("endpoint") == "repo") & (F.col("status") == OK))
-            .select("run_id", "ord", "fetched_at", v.alias("v")).where(F.col("v").isNotNull()))
-    flat = flatten_repo(good).drop("created_at", "updated_at")
-    texts = repo.select(
-        "run_id", "ord",
-        J.field_or_default(F.col("v"), "created_at", "string", None).alias("created_at"),
-        J.field_or_default(F.col("v"), "updated_at", "string", None).alias("updated_at"))
-    entries = catalog.select("ord", F.col("name").alias("library_name"),
-                             F.col("github_owner").alias("owner"),
-                             F.col("github_repo").alias("repo_name"))
-    return (flat.join(texts, ["run_id", "ord"]).join(entries, "ord")
-            .join(contributor_stats(good).drop("response_id"), ["run_id", "ord"], "left")
-            .join(activity_stats(good).drop("response_id"), ["run_id", "ord"], "left")
-            .withColumn("collected_at", F.col("fetched_at")))
+    names = catalog.select("ord", F.col("name").alias("library_name"), F.col("github_owner").alias("owner"),
+                           F.col("github_repo").alias("repo_name"))
+    return entry_metrics(entries).join(names, "ord").withColumnRenamed("fetched_at", "collected_at")

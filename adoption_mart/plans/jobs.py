@@ -84,13 +84,15 @@ def repo_batch(spark: SparkSession, data_root: str, run_id: int) -> DataFrame:
     """Repository staging rows of one run; raises :class:`RunRejected` when
     the run holds an unparsable status-200 body."""
     t = Tables(spark, data_root)
-    # Copies share their run, so filtering first is exact and lets the scan
-    # skip other runs; the run's responses are materialised once for the
-    # check and the reduction.
-    responses = repos.dedup_responses(t.responses().where(F.col("run_id") == run_id)).checkpoint()
-    if repos.failing_runs(responses).limit(1).count():
+    return repo_rows_of_run(t.responses(), t.catalog(), run_id)
+
+
+def repo_rows_of_run(responses: DataFrame, catalog: DataFrame, run_id: int) -> DataFrame:
+    """Repository staging rows of one run; raises :class:`RunRejected` for an unparsable one."""
+    entries = repos.run_entries(responses.where(F.col("run_id") == run_id))
+    if not repos.rejected_runs(entries).isEmpty():
         raise RunRejected(f"run {run_id} holds an unparsable status-200 body")
-    return repos.repo_snapshot_rows(responses, t.catalog()).drop("run_id")
+    return repos.repo_snapshot_rows(entries, catalog).drop("run_id")
 
 
 def download_batch(spark: SparkSession, data_root: str, as_of) -> DataFrame:
@@ -218,9 +220,9 @@ def replay_repo_runs(wh: Warehouse, root: str) -> list[StageOutcome]:
     all runs."""
     spark = wh.spark
     t = Tables(spark, root)
-    responses = repos.dedup_responses(t.responses())
-    bad = {r[0] for r in repos.failing_runs(responses).collect()}
-    rows = repos.repo_snapshot_rows(responses, t.catalog())
+    entries = repos.run_entries(t.responses())
+    bad = {r[0] for r in repos.rejected_runs(entries).collect()}
+    rows = repos.repo_snapshot_rows(entries, t.catalog())
     written = wh.repo_staging.append_batches(rows, F.format_string("run-%06d", F.col("run_id")))
     outcomes = []
     for run_id in [r[0] for r in t.runs().select("run_id").orderBy("run_id").collect()]:
@@ -323,10 +325,9 @@ def empty_batch_skip(spark: SparkSession, root: str) -> DataFrame:
     succeeds, writes nothing and leaves staging unchanged."""
     wh = Warehouse.seeded(spark, root, "empty_batch_skip")
     t = Tables(spark, root)
-    responses = repos.dedup_responses(t.responses())
     # The rows of a run in which every repo call failed: no 200 repo responses.
-    no_success = responses.where((F.col("endpoint") == "repo") & (F.col("status") != 200))
-    batch = repos.repo_snapshot_rows(no_success, t.catalog()).drop("run_id")
+    no_success = t.responses().where((F.col("endpoint") == "repo") & (F.col("status") != 200))
+    batch = repos.repo_snapshot_rows(repos.run_entries(no_success), t.catalog()).drop("run_id")
     before = len(wh.repo_staging.committed_batches())
     res = wh.repo_staging.append(batch)
     if len(wh.repo_staging.committed_batches()) != before:
@@ -421,7 +422,7 @@ def historical_mart_replay(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     batch = F.format_string("run-%06d", F.col("run_id"))
     wh.repo_staging.append_batches(
-        repos.repo_snapshot_rows(repos.dedup_responses(t.responses()), t.catalog()), batch)
+        repos.repo_snapshot_rows(repos.run_entries(t.responses()), t.catalog()), batch)
     wh.download_staging.append_batches(download_backfill_rows(spark, root), batch)
     runs = [r[0] for r in t.runs().select("run_id").orderBy("run_id").collect()]
     marts = snapshots.build_mart_per_run(_visible_per_run(wh.repo_staging.read(), runs),

@@ -50,7 +50,7 @@ def conformed_repo_rows(spark: SparkSession, root: str) -> DataFrame:
     """Collected repository records of every run, conformed to the staging
     schema (renamed identity columns, declared order, ISO text as timestamps)."""
     t = Tables(spark, root)
-    raw = repos.raw_repo_records(repos.dedup_responses(t.responses()), t.catalog())
+    raw = repos.raw_repo_records(repos.run_entries(t.responses()), t.catalog())
     return conform(raw, schemas.REPO_STAGING, RAW_RENAMES)
 
 
@@ -105,12 +105,11 @@ def json_decode(spark: SparkSession, root: str) -> DataFrame:
 def json_default_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """For every count key of every successful repo body: absent, null or a
     value, and the value the snapshot takes (0 when absent)."""
-    v = J.parsed("body")
     rows = (_responses(spark, root)
-            .where((F.col("endpoint") == "repo") & (F.col("status") == repos.OK))
-            .select("response_id", v.alias("v")).where(F.col("v").isNotNull()))
+            .where((F.col("endpoint") == "repo") & (F.col("status") == repos.OK) & J.is_valid_json("body"))
+            .select("response_id", J.object_fields("body", COUNT_KEYS).alias("v")))
     per_key = F.array(*[F.struct(F.lit(k).alias("key"), J.key_state(F.col("v"), k).alias("state"),
-                                 J.field_or_default(F.col("v"), k, "bigint", 0).alias("value"))
+                                 J.count_or_zero(F.col("v"), k).alias("value"))
                         for k in COUNT_KEYS])
     return rows.select("response_id", F.inline(per_key))
 

@@ -72,7 +72,8 @@ def endpoint_assemble(spark: SparkSession, root: str) -> DataFrame:
 def runs_with_failing_bodies(spark: SparkSession, root: str) -> list[int]:
     """Runs holding a status-200 body that is not usable JSON (one id per
     run), logged as a warning: such a run appends no repository rows."""
-    runs = sorted(r[0] for r in repos.failing_runs(_responses(spark, root)).collect())
+    runs = sorted(r[0] for r in repos.body_validation(Tables(spark, root).responses())
+                  .where("fails_run").select("run_id").distinct().collect())
     if runs:
         log.warning("runs with unparsable status-200 bodies: %s", runs)
     return runs
@@ -115,15 +116,15 @@ def repo_snapshot(spark: SparkSession, root: str, run_id: int | None = None) ->
     t = Tables(spark, root)
     if run_id is None:
         run_id = latest_run_id(t.responses())
-    responses = repos.dedup_responses(t.responses().where(F.col("run_id") == run_id))
-    rows = repos.repo_snapshot_rows(responses, t.catalog())
+    entries = repos.run_entries(t.responses().where(F.col("run_id") == run_id))
+    rows = repos.repo_snapshot_rows(entries, t.catalog())
     return rows.drop("run_id")
 
 
 def repo_snapshots_all_runs(spark: SparkSession, root: str) -> DataFrame:
     """Repository staging rows of every recorded run, with ``run_id``."""
     t = Tables(spark, root)
-    return repos.repo_snapshot_rows(repos.dedup_responses(t.responses()), t.catalog())
+    return repos.repo_snapshot_rows(repos.run_entries(t.responses()), t.catalog())
 
 
 # Responses, each once.

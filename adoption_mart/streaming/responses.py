@@ -60,9 +60,9 @@ class ResponseIngest:
         pending = [r for r in self.complete_runs() if f"run-{r:06d}" not in staged]
         if not pending:
             return []
-        responses = archived.where(F.col("run_id").isin(pending))
-        bad = {r[0] for r in repos.failing_runs(responses).collect()}
-        rows = repos.repo_snapshot_rows(responses, self.catalog)
+        entries = repos.run_entries(archived.where(F.col("run_id").isin(pending)))
+        bad = {r[0] for r in repos.rejected_runs(entries).collect()}
+        rows = repos.repo_snapshot_rows(entries, self.catalog)
         written = self.staging.append_batches(rows, F.format_string("run-%06d", F.col("run_id")))
         return [(run_id, 0 if run_id in bad else written.get(f"run-{run_id:06d}", 0))
                 for run_id in pending]

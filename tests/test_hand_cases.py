@@ -59,7 +59,7 @@ def test_unparsable_body_rejects_run(spark):
     df = _responses(spark, [(1, "repo", 200, '{"stargazers_count": 1}'), (2, "repo", 200, '{"cut": ')])
     catalog = spark.createDataFrame([(1, "A", "o", "a", "a", None), (2, "B", "o", "b", "b", None)],
                                     schemas.CATALOG)
-    assert repos.repo_snapshot_rows(df, catalog).count() == 0
+    assert repos.repo_snapshot_rows(repos.run_entries(df), catalog).count() == 0
 
 
 def test_download_windows_on_a_leap_day(spark):
