@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adoption_mart.functions import dates
 from adoption_mart.operators.download_series import _daily_with_presence
 from adoption_mart.operators.downloads import tracked_aggregate
-from adoption_mart.session import shared_root
+from adoption_mart.session import shared_root, store
 
 # Client facts used to recognise automated (CI) downloads.
 CI_FEATURES = {
@@ -111,23 +111,25 @@ def dense_daily(events: DataFrame, packages: DataFrame, start, end) -> DataFrame
             .select("pypi_name", "day", F.coalesce("downloads", F.lit(0)).cast("double").alias("y")))
 
 
-def forecast(events: DataFrame, packages: DataFrame, as_of, history_days: int = 182,
+def forecast(events: DataFrame, packages: DataFrame, start, as_of, half_life_days: int = 91,
              horizon_days: int = 28) -> DataFrame:
     """Daily forecast for the ``horizon_days`` after ``as_of``: a linear
-    trend fitted by least squares to the last ``history_days`` dates (sums
-    per package, closed form), times a day-of-week factor (mean of that
-    weekday over the overall mean), floored at 0."""
+    trend fitted by least squares to every date from ``start`` on (sums per
+    package, closed form), times a day-of-week factor (mean of that weekday
+    over the overall mean), floored at 0. A date weighs half as much as one
+    ``half_life_days`` later."""
     end = dates.as_date(as_of)
-    start = F.date_sub(end, history_days - 1)
-    hist = dense_daily(events, packages, start, end).withColumn("t", F.datediff("day", end).cast("double"))
+    hist = (dense_daily(events, packages, start, end).withColumn("t", F.datediff("day", end).cast("double"))
+            .withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life_days)))
+    w, t, y = F.col("w"), F.col("t"), F.col("y")
     fit = hist.groupBy("pypi_name").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"))
+        F.sum(w).alias("n"), F.sum(w * t).alias("st"), F.sum(w * y).alias("sy"),
+        F.sum(w * t * y).alias("sty"), F.sum(w * t * t).alias("stt"))
     slope = (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / (F.col("n") * F.col("stt") - F.col("st") ** 2)
     fit = fit.select("pypi_name", slope.alias("b"),
                      ((F.col("sy") - slope * F.col("st")) / F.col("n")).alias("a"),
                      (F.col("sy") / F.col("n")).alias("mean"))
-    dow = (hist.groupBy("pypi_name", F.dayofweek("day").alias("dow")).agg(F.avg("y").alias("dow_mean")))
+    dow = (hist.groupBy("pypi_name", F.dayofweek("day").alias("dow")).agg((F.sum(w * y) / F.sum(w)).alias("dow_mean")))
     future = fit.select("pypi_name", "a", "b", "mean",
                         F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))).alias("day"))
     return (future.withColumn("dow", F.dayofweek("day"))
@@ -142,18 +144,20 @@ def anomalies(events: DataFrame, packages: DataFrame, start, end, weeks: int = 8
               threshold: float = 4.0) -> DataFrame:
     """Days whose count departs from the same weekday of the previous
     ``weeks`` weeks by more than ``threshold`` deviations (the deviation
-    is floored by the Poisson scale sqrt(mean) and 1)."""
+    is floored by the Poisson scale sqrt(mean) and 1). The first ``weeks``
+    weeks have too few before them and are held against those that follow."""
     dense = dense_daily(events, packages, start, end)
-    w = (Window.partitionBy("pypi_name", F.dayofweek("day")).orderBy("day")
-         .rowsBetween(-weeks, -1))
-    stats = dense.select(
-        "pypi_name", "day", "y",
-        F.avg("y").over(w).alias("expected"), F.stddev_pop("y").over(w).alias("sd"),
-        F.count(F.lit(1)).over(w).alias("k"))
+    series = Window.partitionBy("pypi_name", F.dayofweek("day")).orderBy("day")
+    before, after = series.rowsBetween(-weeks, -1), series.rowsBetween(1, weeks)
+
+    def usual(measure: Column) -> Column:
+        return F.when(F.count(F.lit(1)).over(before) == weeks, measure.over(before)).otherwise(measure.over(after))
+
+    stats = dense.select("pypi_name", "day", "y", usual(F.avg("y")).alias("expected"),
+                         usual(F.stddev_pop("y")).alias("sd"))
     scale = F.sqrt(F.greatest(F.col("sd") ** 2, F.col("expected"), F.lit(1.0)))
     z = (F.col("y") - F.col("expected")) / scale
-    return (stats.where(F.col("k") == weeks)
-            .select("pypi_name", "day", F.col("y").cast("bigint").alias("downloads"),
+    return (stats.select("pypi_name", "day", F.col("y").cast("bigint").alias("downloads"),
                     "expected", z.alias("z_score"))
             .where(F.abs(F.col("z_score")) >= threshold)
             .withColumn("direction", F.when(F.col("z_score") > 0, "spike").otherwise("drop")))
@@ -182,7 +186,9 @@ def cluster_libraries(features: DataFrame, k: int = 4, seed: int = 7) -> tuple[D
         F.log1p(F.greatest(F.coalesce("stars", F.lit(0)), F.lit(0))).alias("f_stars"),
         F.log1p(F.greatest(F.coalesce("commits_last_year", F.lit(0)), F.lit(0))).alias("f_commits"),
         F.log1p(F.greatest(F.coalesce("downloads_last_year", F.lit(0)), F.lit(0))).alias("f_downloads"),
-        F.least(F.greatest(F.col("download_growth"), F.lit(-1.0)), F.lit(3.0)).alias("f_growth"))
+        (F.signum("download_growth") * F.log1p(F.abs("download_growth"))).alias("f_growth"))
+    # Fitting reads the rows many times; they are few, but come from the whole log.
+    prepared = store(prepared, "adoption-features")
     n = prepared.count()
     k = max(1, min(k, n))
     pipeline = Pipeline(stages=[

@@ -28,13 +28,14 @@ def download_forecast(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     after ``as_of``."""
     t = Tables(spark, root)
     events = dl.download_events(t.download_log(schemas.DOWNLOAD_LOG_COUNTS))
-    return models.forecast(events, tracked_packages(t.catalog()), as_of, horizon_days=horizon_days)
+    return models.forecast(events, tracked_packages(t.catalog()), SERIES_START, as_of,
+                           horizon_days=horizon_days)
 
 
 def download_anomaly_flags(spark: SparkSession, root: str, start=SERIES_START,
                            end=DEFAULT_AS_OF) -> DataFrame:
     """Days on which a tracked package's downloads depart from the same
-    weekday of the previous eight weeks."""
+    weekday of the eight weeks before, or after for the first eight weeks."""
     t = Tables(spark, root)
     events = dl.download_events(t.download_log(schemas.DOWNLOAD_LOG_COUNTS))
     return models.anomalies(events, tracked_packages(t.catalog()), start, end)

@@ -38,6 +38,24 @@ def test_repo_payload_defaults(spark):
     assert got[3].created_at == dt.datetime(2020, 1, 2, 3, 4, 5, 250000)
 
 
+def test_repeated_keys_and_trailing_text(spark):
+    df = _responses(spark, [
+        (1, "repo", 200, '{"stargazers_count":1,"stargazers_count":2}'),
+        (2, "repo", 200, '{"stargazers_count":3} trailing'),
+    ])
+    assert [(r.ord, r.stars) for r in repos.flatten_repo(df).collect()] == [(1, 2)]
+
+
+def test_catalog_file_of_any_size(spark, tmp_path):
+    """A made-up file of 140 MB, above the size limit of Spark's VARIANT values."""
+    entry = '{"name":"A","github_owner":"o","github_repo":"a","pypi_package":"a","notes":"%s"}' % ("x" * 1_000_000)
+    path = tmp_path / "catalog.json"
+    path.write_text('{"libraries":[' + ",".join([entry] * 140) + "]}")
+    entries, rejected = read_catalog_files(spark, str(path))
+    assert rejected.count() == 0
+    assert entries.select("ord", "name").count() == 140
+
+
 def test_statistics_reductions(spark):
     df = _responses(spark, [
         (1, "contributors", 200, '[{"total":5},{"total":3},{}]'),

@@ -51,14 +51,15 @@ def test_forecast_matches_brute_force(spark):
     tracked = set(t.catalog().toPandas()["pypi_package"])
     events = events[events["pypi_name"].isin(tracked)]
     as_of = pd.Timestamp("2024-06-30")
-    days = pd.date_range(as_of - pd.Timedelta(days=181), as_of)
+    days = pd.date_range("2022-07-01", as_of)
     for name, g in events.groupby("pypi_name"):
         daily = g.dropna(subset=["timestamp"])["timestamp"].dt.normalize().value_counts()
         y = daily.reindex(days, fill_value=0).to_numpy(float)
         tt = (days - as_of).days.to_numpy(float)
-        b, a = np.polyfit(tt, y, 1)
-        mean = y.mean()
-        dow_mean = pd.Series(y, index=days).groupby(days.dayofweek).mean()
+        weight = 2 ** (tt / 91)
+        b, a = np.polyfit(tt, y, 1, w=np.sqrt(weight))
+        mean = np.average(y, weights=weight)
+        dow_mean = {day: np.average(y[days.dayofweek == day], weights=weight[days.dayofweek == day]) for day in range(7)}
         mine = got[got.pypi_name == name].sort_values("day")
         assert len(mine) == 28
         for _, row in mine.iterrows():
@@ -80,8 +81,9 @@ def test_anomalies_match_brute_force(spark):
         y = g.dropna(subset=["timestamp"])["timestamp"].dt.normalize().value_counts().reindex(days, fill_value=0)
         for dow in range(7):
             s = y[y.index.dayofweek == dow].astype(float)
-            prev = s.shift(1).rolling(8)
-            mean, sd = prev.mean(), prev.std(ddof=0)
+            prev, following = s.shift(1).rolling(8), s[::-1].shift(1).rolling(8)
+            mean = prev.mean().fillna(following.mean())
+            sd = prev.std(ddof=0).fillna(following.std(ddof=0))
             scale = np.sqrt(np.maximum(np.maximum(sd ** 2, mean), 1.0))
             z = (s - mean) / scale
             for day, zv in z.items():

@@ -46,6 +46,14 @@ def test_breakdowns_prune_the_nested_record(spark):
     assert "ReadSchema: struct<timestamp:timestamp,file:struct<project:string>,details:struct<installer:struct<name:string>>>" in plan
 
 
+def test_responses_are_reduced_in_one_scan(spark):
+    """What is shuffled for the repository rows comes from stored, reduced entries."""
+    from adoption_mart.plans import repo_queries as rq
+    plan = _plan(rq.repo_snapshots_all_runs(spark, _root()))
+    assert "api_responses" not in plan and "run-entries" in plan
+    assert "body" not in _plan(rq.endpoint_assemble(spark, _root()))
+
+
 def test_counts_obey_month_le_year_le_alltime(spark):
     rows = dq.download_snapshot(spark, _root()).collect()
     assert rows
