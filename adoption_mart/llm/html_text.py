@@ -35,6 +35,8 @@ ASIDE_WORDS = set("ad ads adv advert adverts advertisement advertisements banner
                   "comments complementary contentinfo cookie cookies consent disqus footer masthead menu modal nav "
                   "navbar navigation newsletter notice pagination popup promo promoted related respond search share "
                   "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Class, id or role of the readers' comments below an article, which are often article elements too.
+COMMENTS = {"comment", "comments"}
 # Elements that bound a region of the page.
 REGIONS = set("article body div main section td".split())
 # Width of the smoothing, in lines.
@@ -46,31 +48,62 @@ class Line(NamedTuple):
     tags: int
     region: int
     in_article: bool
+    # Whether an element marked as something beside the article holds the line.
+    marked: bool = False
+
+
+class Block(NamedTuple):
+    """A line as it is read: each part of its text with the innermost marked element around it."""
+    parts: list[tuple[int, str]]
+    tags: int
+    region: int
+    in_article: bool
 
 
 class LineParser(HTMLParser):
-    """Collects the text lines of a page, without those of skipped elements."""
+    """Collects the text lines of a page, without those of skipped elements.
+
+    An element marked by its class, id or role is skipped too, unless it turns
+    out to hold an article: then the words describe the layout around it. If
+    nothing else has text, marked elements count like all others.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.stack: list[tuple[str, bool, int, bool]] = []
+        self.blocks: list[Block] = []
+        self.stack: list[tuple[str, bool, int, bool, int]] = []
         self.depth: Counter[str] = Counter()
-        self.parts: list[str] = []
+        self.parts: list[tuple[int, str]] = []
         self.tags = self.regions = 0
+        # The marked element around each marked element, and those that hold an article; 0 is the page.
+        self.around = [0]
+        self.holders = {0}
+        self.article_seen = False
 
-    def inside(self) -> tuple[bool, int, bool]:
-        """Whether the place is skipped, its region, and whether an article or main element holds it."""
-        return self.stack[-1][1:] if self.stack else (False, 0, False)
+    def inside(self) -> tuple[bool, int, bool, int]:
+        """Whether the place is skipped, its region, whether an article or main element holds it, its marked element."""
+        return self.stack[-1][1:] if self.stack else (False, 0, False, 0)
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            _, region, in_article = self.inside()
-            self.lines.append(Line(text, self.tags, region, in_article))
+        if self.parts:
+            _, region, in_article, _ = self.inside()
+            self.blocks.append(Block(self.parts, self.tags, region, in_article))
             self.tags = 0
         self.parts = []
 
+    def lines_within(self, shown: set[int]) -> list[Line]:
+        """The lines of text that stand directly in these marked elements; tags of the others count with the next line."""
+        lines, tags = [], 0
+        for block in self.blocks:
+            tags += block.tags
+            parts = [(mark, part) for mark, part in block.parts if mark in shown]
+            text = " ".join("".join(part for _, part in parts).split())
+            if text:
+                lines.append(Line(text, tags, block.region, block.in_article, any(mark for mark, _ in parts)))
+                tags = 0
+        return lines
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
@@ -78,21 +111,32 @@ class LineParser(HTMLParser):
                 self.handle_endtag("p")
             self.end_line()
         elif tag in ("br", "td", "th"):
-            self.parts.append(" ")
+            self.parts.append((self.inside()[3], " "))
         if tag in VOID:
             return
-        skipped, region, in_article = self.inside()
+        skipped, region, in_article, mark = self.inside()
         words = {word for name, value in attrs if name in ("class", "id", "role") and value
                  for word in re.split(r"[^a-z0-9]+", value.lower())}
         # A header inside an article holds the article's own heading.
+        names = {name for key, value in attrs if key in ("class", "id", "role") and value
+                 for name in value.lower().split()}
         skipped = skipped or tag in SKIPPED or (tag == "header" and not in_article) or (
-            tag not in ("html", "body", "main") and not ASIDE_WORDS.isdisjoint(words))
+            tag not in ("html", "body", "main") and self.article_seen and not COMMENTS.isdisjoint(names))
+        if tag in ("article", "main"):
+            holder = mark
+            while not skipped and holder not in self.holders:
+                self.holders.add(holder)
+                holder = self.around[holder]
+            self.article_seen = self.article_seen or (tag == "article" and not skipped)
+        elif tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(words):
+            self.around.append(mark)
+            mark = len(self.around) - 1
         if tag in ("article", "main") and not in_article:
             in_article = True
             self.regions = region = self.regions + 1
         elif tag in REGIONS and not in_article:
             self.regions = region = self.regions + 1
-        self.stack.append((tag, skipped, region, in_article))
+        self.stack.append((tag, skipped, region, in_article, mark))
         self.depth[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -111,8 +155,9 @@ class LineParser(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.inside()[0]:
-            self.parts.append(data)
+        skipped, _, _, mark = self.inside()
+        if not skipped:
+            self.parts.append((mark, data))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """HTML has no marked sections: like browsers, skip to the next ``>``."""
@@ -121,11 +166,13 @@ class LineParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self.end_line()
+        self.lines = self.lines_within(self.holders) or self.lines_within(set(range(len(self.around))))
 
 
 def content_lines(lines: list[Line]) -> list[Line]:
     """The lines of the regions that hold smoothed text-to-tag ratios above the threshold."""
-    if any(line.in_article for line in lines):
+    # An article in a marked element may be a teaser: it does not rule out the text around it.
+    if any(line.in_article and not line.marked for line in lines):
         lines = [line for line in lines if line.in_article]
     if not lines:
         return []

@@ -20,6 +20,25 @@ def test_regions_without_an_article_element():
     assert main_text(page) == f"Head\n{LONG}\n{LONG}\nEnd."
 
 
+def test_class_words_do_not_hide_the_article():
+    menu = '<div class="sidebar"><p>Menu</p></div>'
+    for page in (f'<div class="layout has-sidebar"><article><p>{LONG}</p></article>{menu}</div>',
+                 f'{menu}<article class="post comments-open"><p>{LONG}</p></article>',
+                 f'<div class="no-banner"><div id="social-page"><main><p>{LONG}</p></main></div>{menu}</div>',
+                 f'<div class="layout has-sidebar"><div><p>{LONG}</p></div></div>'):
+        assert main_text(f"<body>{page}</body>") == LONG
+
+
+def test_articles_beside_the_article():
+    comments = f'<div id="comments"><article class="comment"><p>{LONG} I disagree.</p></article></div>'
+    teaser = '<div class="related"><article><a href=x><b><i>More</i></b></a></article></div>'
+    assert main_text(f"<article><p>{LONG}</p></article>{comments}") == LONG
+    # Among the lines of an article without class words, the ratio of text to tags rules the teasers out.
+    text = "\n".join([LONG] * 4)
+    for tag in ("article", "div"):
+        assert main_text(f"<{tag}>" + f"<p>{LONG}</p>" * 4 + f"</{tag}>{teaser * 6}") == text
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text", "<p>open", "</div></p>x", "<![weird[x]]><p>a</p>", "<!-- never closed", "<",
              "<p>" * 3000 + "deep", "<a <b>c", "&#xFFFFFFF; &unknown; &lt;p&gt;"]
