@@ -4,6 +4,8 @@ Numbers, names and units become typed placeholders, so that a question with
 other values keeps its template. Windows of template words are hashed and
 joined; then the values that stood in the placeholders are compared: they may
 differ from the item's, but the same value must always be replaced alike.
+Windows of the plain words in lower case are joined as well, so that a verbatim
+copy is found whatever was taken for a value in it.
 """
 
 from __future__ import annotations
@@ -19,9 +21,12 @@ MIN_SIMILARITY = 0.8
 BROADCAST_WINDOWS = 1_000_000
 
 # Control characters mark the placeholder types; texts have them removed first.
-NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
+# A capitalised word is a name inside a sentence; elsewhere it may be any word.
+NAME, NUMBER, UNIT, CAPITALISED = "\x01", "\x02", "\x03", "\x04"
+MARKERS = NAME + NUMBER + UNIT + CAPITALISED
 INSIDE = r"[\p{L}\p{N}]"
 NAME_PATTERN = rf"(?<=[\p{{Ll}},] )(?=\p{{Lu}}\p{{Ll}})({INSIDE}+)"
+CAPITALISED_PATTERN = rf"(?<![\p{{L}}\p{{N}}{MARKERS}])(?=\p{{Lu}}\p{{Ll}})({INSIDE}+)"
 NUMBER_PATTERN = rf"(?<!{INSIDE})(\p{{N}}+(?:[.,]\p{{N}}+)*)(?!\p{{N}})"
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s sec min h hr ms "
          "inches feet yards miles metres meters kilometres kilometers grams kilograms pounds ounces "
@@ -29,52 +34,87 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s sec min h hr ms "
          "dollars euros cents percent degrees").split()
 
 
-def template_words(text: Column, keep_values: bool) -> Column:
-    """The text's words in lower case, with a marker in place of each value.
-
-    With ``keep_values`` the value follows its marker; the words are the same
-    otherwise, and stand at the same places.
-    """
-    value = "$1" if keep_values else ""
+def template_words(text: Column) -> Column:
+    """The text's words in lower case, with a marker before each value."""
     unit = rf"({NUMBER}[\p{{N}}.,]*[ -]?)((?i:{'|'.join(UNITS)}))(?!{INSIDE})"
-    text = F.regexp_replace(text, "[\x01-\x03]", " ")
-    text = F.regexp_replace(text, NAME_PATTERN, NAME + value)
-    text = F.regexp_replace(text, NUMBER_PATTERN, f" {NUMBER}{value}")
-    text = F.regexp_replace(text, unit, f"$1 {UNIT}" + ("$2" if keep_values else ""))
+    text = F.regexp_replace(text, f"[{MARKERS}]", " ")
+    text = F.regexp_replace(text, NUMBER_PATTERN, f" {NUMBER}$1")
+    text = F.regexp_replace(text, unit, f"$1 {UNIT}$2")
+    text = F.regexp_replace(text, NAME_PATTERN, f"{NAME}$1")
+    text = F.regexp_replace(text, CAPITALISED_PATTERN, f"{CAPITALISED}$1")
     # A point or comma belongs to a word only between digits.
-    parts = r"(?:[^\p{L}\p{N}\x01-\x03.,]|(?<!\p{N})[.,]|[.,](?!\p{N}))+"
+    parts = rf"(?:[^\p{{L}}\p{{N}}{MARKERS}.,]|(?<!\p{{N}})[.,]|[.,](?!\p{{N}}))+"
     return F.array_remove(F.split(F.lower(text), parts), "")
 
 
-def with_windows(table: DataFrame, words: str, keep_words: bool) -> DataFrame:
-    """Replace the column ``words`` by ``windows``, one for each run of ``WINDOW_WORDS`` words.
+def is_value(word: Column) -> Column:
+    return word < chr(ord(max(MARKERS)) + 1)
 
-    A window is the hash of the words, values left out; with ``keep_words`` it
-    is a struct of its place ``at``, the hash ``window`` and its ``words``. A
-    text with fewer words is one window; one without words has none. Explode
-    them with an ``_outer`` function: the filter that Spark derives from a plain
-    one would work out all windows again for each of them.
-    """
-    # Each step is a column of its own, so that it is worked out once per text.
-    hashed = table.withColumn("_hashed", F.transform(words, lambda word: F.xxhash64(
-        F.when(word.rlike("^[\x01-\x03]"), F.substring(word, 1, 1)).otherwise(word))))
 
-    def window(start: Column) -> Column:
-        code = F.xxhash64(F.slice("_hashed", start, WINDOW_WORDS))
-        return F.struct(start.alias("at"), code.alias("window"),
-                        F.slice(words, start, WINDOW_WORDS).alias("words")) if keep_words else code
+def plain(word: Column) -> Column:
+    """The word without its marker."""
+    return F.when(is_value(word), F.substring(word, 2, 2**31 - 1)).otherwise(word)
 
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_hashed") - WINDOW_WORDS + 1, F.lit(1)))
-    return (hashed.withColumn("windows", F.when(F.size("_hashed") > 0, F.transform(starts, window)))
-            .drop("_hashed", words))
+
+def with_windows(table: DataFrame, words: str, keep_words: bool) -> DataFrame:
+    """Replace the column ``words`` by ``windows``, for each run of ``WINDOW_WORDS`` words.
+
+    A run has two windows: the hash of its words with the values left out, and
+    that of its plain words; they are one if it holds no value. With
+    ``keep_words`` there is a struct for each run, of its place ``at``, its
+    ``codes`` and its ``words``. A text with fewer words is one run; one
+    without words has none. Explode them with an ``_outer`` function: the
+    filter that Spark derives from a plain one would work out all windows again
+    for each of them.
+    """
+    # Each step is a column of its own, so that it is worked out once per text.
+    kind = lambda word: F.when(word.startswith(CAPITALISED), NAME).otherwise(F.substring(word, 1, 1))
+    hashed = (table.withColumn("_plain", F.transform(words, lambda word: F.xxhash64(plain(word))))
+              .withColumn("_template", F.transform(words, lambda word: F.xxhash64(
+                  F.when(is_value(word), kind(word)).otherwise(word)))))
+
+    def code(column: str, start: Column) -> Column:
+        return F.xxhash64(F.slice(column, start, WINDOW_WORDS))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_plain") - WINDOW_WORDS + 1, F.lit(1)))
+    if keep_words:
+        windows = F.transform(starts, lambda start: F.struct(
+            start.alias("at"), F.array_distinct(F.array(code("_template", start), code("_plain", start))).alias("codes"),
+            F.slice(words, start, WINDOW_WORDS).alias("words")))
+    else:
+        windows = F.array_union(F.transform(starts, lambda start: code("_template", start)),
+                                F.transform(starts, lambda start: code("_plain", start)))
+    return (hashed.withColumn("windows", F.when(F.size("_plain") > 0, windows))
+            .drop("_plain", "_template", words))
 
 
 def valued_windows(table: DataFrame, key: str, text: str, prefix: str) -> DataFrame:
     """One row per window of ``text`` with its place and its words, values included."""
-    words = table.select(key, template_words(F.col(text), True).alias("words"))
+    words = table.select(key, template_words(F.col(text)).alias("words"))
     found = with_windows(words, "words", True).select(key, F.explode_outer("windows").alias("found"))
-    return found.select(F.col(key).alias(f"{prefix}_key"), "found.window", F.col("found.at").alias(f"{prefix}_at"),
-                        F.col("found.words").alias(f"{prefix}_words"))
+    return found.select(F.col(key).alias(f"{prefix}_key"), F.explode_outer("found.codes").alias("window"),
+                        F.col("found.at").alias(f"{prefix}_at"), F.col("found.words").alias(f"{prefix}_words"))
+
+
+def consistent_places(passage_windows: str) -> Column:
+    """The places among a passage's windows whose values are replaced alike.
+
+    A number, unit or name replaced in two ways leaves none. A capitalised word that may be no name leaves out just its own.
+    """
+    slots = F.flatten(F.col(f"{passage_windows}.slots"))
+    pairs = F.array_distinct(F.transform(slots, lambda slot: F.struct(slot["old"], slot["new"])))
+    olds = F.transform(pairs, lambda pair: pair["old"])
+    torn = F.when(F.size(olds) > F.size(F.array_distinct(olds)), F.array_distinct(F.filter(
+        olds, lambda old: F.size(F.filter(olds, lambda other: other == old)) > 1))).otherwise(F.array().cast("array<string>"))
+    fixed = F.transform(F.filter(slots, lambda slot: slot["fixed"]), lambda slot: slot["old"])
+
+    def counts(window: Column, torn: Column, broken: Column) -> Column:
+        return ~(broken | F.exists(window["slots"], lambda slot: F.array_contains(torn, slot["old"])))
+
+    # A one-element array names what all windows share, so that it is worked out once per passage.
+    shared = F.transform(F.array(torn), lambda torn: F.struct(torn.alias("torn"), F.arrays_overlap(torn, fixed).alias("broken")))
+    return F.flatten(F.transform(shared, lambda all_: F.transform(
+        F.filter(passage_windows, lambda window: counts(window, all_["torn"], all_["broken"])), lambda window: window["at"])))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -83,7 +123,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """Pairs of a document and a benchmark item that it contains.
 
     Returns ``id_col``, ``item_id_col`` and ``similarity``: the share of the
-    item's template windows found in the document with consistent slot
+    item's windows found in the document with consistently replaced
     values, at least ``MIN_SIMILARITY``. An item or document with fewer words
     than a window is one window, so such an item only matches a document that
     consists of it. Null and empty texts match nothing; null ids take no part;
@@ -97,7 +137,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         known = F.broadcast(known)
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("doc_text")).dropna()
-    templates = texts.select("doc", template_words(F.col("doc_text"), False).alias("words"))
+    templates = texts.select("doc", template_words(F.col("doc_text")).alias("words"))
     hits = (with_windows(templates, "words", False).select("doc", F.explode_outer("windows").alias("window"))
             .join(known, "window").groupBy("doc", "item_key").agg(F.collect_set("item_at").alias("found")))
     likely = store(hits.join(sizes, "item_key").where(F.size("found") >= MIN_SIMILARITY * F.col("item_size"))
@@ -105,15 +145,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     # Only documents that hold an item's template have their values compared.
     suspects = texts.join(likely.select("doc").distinct(), "doc", "left_semi")
-    is_value = lambda pair: pair["item_words"].rlike("^[\x01-\x03]")
+    slots = F.transform(F.filter(F.arrays_zip("item_words", "doc_words"), lambda pair: is_value(pair["item_words"])),
+                        lambda pair: F.struct(plain(pair["item_words"]).alias("old"), plain(pair["doc_words"]).alias("new"),
+                                              (~pair["item_words"].startswith(CAPITALISED)).alias("fixed")))
     pairs = (valued_windows(suspects, "doc", "doc_text", "doc").join(items, "window")
              .join(likely, (F.col("doc_key") == F.col("doc")) & (items["item_key"] == likely["item_key"]))
-             .select("doc", items["item_key"], "item_size", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift"),
-                     F.filter(F.arrays_zip("item_words", "doc_words"), is_value).alias("slots")))
-    passages = pairs.groupBy("doc", "item_key", "item_size", "shift").agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    replaced_alike = F.size("slots") == F.size(F.array_distinct(F.col("slots.item_words")))
-    return (passages.where(replaced_alike).select("doc", "item_key", "item_size", F.explode("places").alias("place"))
+             .select("doc", items["item_key"], "item_size", (F.col("doc_at") - F.col("item_at")).alias("shift"),
+                     F.struct(F.col("item_at").alias("at"), slots.alias("slots")).alias("found")))
+    passages = pairs.groupBy("doc", "item_key", "item_size", "shift").agg(F.collect_set("found").alias("found"))
+    return (passages.select("doc", "item_key", "item_size", F.explode(consistent_places("found")).alias("place"))
             .groupBy("doc", "item_key", "item_size").agg(F.countDistinct("place").alias("n"))
             .withColumn("similarity", F.col("n") / F.col("item_size"))
             .where(F.col("similarity") >= MIN_SIMILARITY)

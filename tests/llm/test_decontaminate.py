@@ -35,3 +35,17 @@ def test_names_and_units(spark):
     item = "On Monday morning Alice and her brother walked 5 km to the old mill near the river before noon."
     copy = "On Monday morning Robert and her brother walked 8 miles to the old mill near the river before noon."
     assert matches(spark, [copy], [item]) == {(0, 0): 1.0}
+
+
+def test_names_at_the_start_of_sentences_and_lines(spark):
+    item = "Tom has 3 apples. Tom buys 5 more. How many apples does Tom have now?"
+    texts = [item.replace("Tom", "Ann"), item.lower(), item.replace(" Tom", "\nTom")]
+    assert matches(spark, texts, [item]) == {(0, 0): 1.0, (1, 0): 1.0, (2, 0): 1.0}
+
+
+def test_sentence_start_replaced_once(spark):
+    # "The" starts two sentences; only one of them is changed, and the name everywhere.
+    item = ("The old baker Maria fills 12 trays with rolls every morning before the shop opens to the people of the town. "
+            "The last tray always goes to the school near the river where her two young sons eat with all the others.")
+    copy = item.replace("Maria", "Paula").replace("The last", "One last").replace("12", "15")
+    assert matches(spark, [copy], [item]).keys() == {(0, 0)}
