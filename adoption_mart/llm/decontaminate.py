@@ -97,9 +97,10 @@ def valued_windows(table: DataFrame, key: str, text: str, prefix: str) -> DataFr
 
 
 def consistent_places(passage_windows: str) -> Column:
-    """The places among a passage's windows whose values are replaced alike.
+    """The places among a passage's windows whose values are unchanged or replaced alike.
 
-    A number, unit or name replaced in two ways leaves none. A capitalised word that may be no name leaves out just its own.
+    A number, unit or name replaced in two ways leaves only the unchanged
+    windows. A capitalised word that may be no name leaves out just its own.
     """
     slots = F.flatten(F.col(f"{passage_windows}.slots"))
     pairs = F.array_distinct(F.transform(slots, lambda slot: F.struct(slot["old"], slot["new"])))
@@ -109,7 +110,8 @@ def consistent_places(passage_windows: str) -> Column:
     fixed = F.transform(F.filter(slots, lambda slot: slot["fixed"]), lambda slot: slot["old"])
 
     def counts(window: Column, torn: Column, broken: Column) -> Column:
-        return ~(broken | F.exists(window["slots"], lambda slot: F.array_contains(torn, slot["old"])))
+        unchanged = F.forall(window["slots"], lambda slot: slot["old"] == slot["new"])
+        return unchanged | ~(broken | F.exists(window["slots"], lambda slot: F.array_contains(torn, slot["old"])))
 
     # A one-element array names what all windows share, so that it is worked out once per passage.
     shared = F.transform(F.array(torn), lambda torn: F.struct(torn.alias("torn"), F.arrays_overlap(torn, fixed).alias("broken")))
@@ -123,8 +125,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """Pairs of a document and a benchmark item that it contains.
 
     Returns ``id_col``, ``item_id_col`` and ``similarity``: the share of the
-    item's windows found in the document with consistently replaced
-    values, at least ``MIN_SIMILARITY``. An item or document with fewer words
+    item's windows found in the document with unchanged or consistently
+    replaced values, at least ``MIN_SIMILARITY``. An item or document with fewer words
     than a window is one window, so such an item only matches a document that
     consists of it. Null and empty texts match nothing; null ids take no part;
     rows repeated in either table are reported once.

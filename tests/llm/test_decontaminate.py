@@ -49,3 +49,10 @@ def test_sentence_start_replaced_once(spark):
             "The last tray always goes to the school near the river where her two young sons eat with all the others.")
     copy = item.replace("Maria", "Paula").replace("The last", "One last").replace("12", "15")
     assert matches(spark, [copy], [item]).keys() == {(0, 0)}
+
+
+def test_one_of_two_equal_values_changed(spark):
+    item = ("the bakery sells 40 rolls on the first day of the market and keeps the rest of them for the school near the "
+            "old bridge where many children wait for breakfast before their lessons begin and then walk home along the "
+            "river with their parents while the baker cleans his oven and prepares another 40 loaves for the evening crowd")
+    assert matches(spark, [item.replace("40", "55", 1)], [item]).keys() == {(0, 0)}
