@@ -12,27 +12,70 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Usual notices of common licences.
+# Usual notices of common licences, and what their texts begin with.
 NOTICES = {
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                   "except in compliance with the License."],
+                   "except in compliance with the License.", "Apache License Version 2.0, January 2004"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met", "Released under the BSD License"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0",
-                  "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
-                     "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
-    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3"],
+            "provided that the following conditions are met", "Released under the BSD License",
+            "Licensed under the BSD License"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0",
+                "Boost Software License - Version 1.0 - August 17th, 2003"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "CC0 1.0 Universal Public Domain Dedication",
+                "Creative Commons Legal Code CC0 1.0 Universal",
+                "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                "rights to this work"],
+    "ISC": ["Released under the ISC License", "Licensed under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1",
+                "Licensed under the Mozilla Public License, version 1.1"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "Licensed under the Mozilla Public License, version 2.0",
+                "Mozilla Public License Version 2.0 1. Definitions"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain",
+                  "Released under the Unlicense", "Licensed under the Unlicense"],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software", "Released under the zlib License"],
 }
+for version in ("1.0", "2.0"):
+    NOTICES[f"EPL-{version}"] = [
+        f"Licensed under the Eclipse Public License, version {version}", f"Eclipse Public License - v {version}",
+        f"made available under the terms of the Eclipse Public License v{version}",
+        f"made available under the terms of the Eclipse Public License {version}"]
+for short, kind, version, date in (
+        ("GPL", "", "1.0", "February 1989"), ("GPL", "", "2.0", "June 1991"), ("GPL", "", "3.0", "29 June 2007"),
+        ("LGPL", "Library", "2.0", "June 1991"), ("LGPL", "Lesser", "2.1", "February 1999"),
+        ("LGPL", "Lesser", "3.0", "29 June 2007"), ("AGPL", "Affero", "3.0", "19 November 2007")):
+    number, title = version.removesuffix(".0"), f"GNU {kind} General Public License"
+    NOTICES[f"{short}-{version}"] = [
+        f"licensed under the {title}, version {number}", f"{title} Version {number}, {date}",
+        f"under the terms of the {title} as published by the Free Software Foundation, either version {number} of the "
+        "License, or (at your option) any later version",
+        f"under the terms of the {title} as published by the Free Software Foundation, version {number}",
+        f"under the terms of the {title} version {number}",
+        f"Licensed under the {short}v{number}", f"Licensed under the {short} v{number}", f"Licensed under {short}-{version}"]
+for kind, title in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    spaced = title.replace("ShareAlike", "Share Alike").replace("NoDerivatives", "NoDerivs")
+    for version, area in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"),
+                          ("4.0", "International")):
+        NOTICES[f"CC-{kind}-{version}"] = [f"Licensed under CC {kind} {version}"] + [
+            f"licensed under a Creative Commons {name} {version} {rest}"
+            for name in sorted({title, spaced, spaced.replace("NonC", "Non-C")}) for rest in (f"{area} License", "License")]
+# Words that tell licences apart: the first have to be in a copy of a notice that
+# has them, the others must not be in the copy of one without them either.
+NAMES = set("affero apache boost bsd cc0 commons eclipse gnu isc mit mozilla unlicense zlib".split())
+KINDS = set("affero alike derivatives derivs lesser library nc nd noderivatives noderivs noncommercial commercial sa "
+            "sharealike".split())
+VERSION = re.compile(r"(?<![a-z0-9.])v?(\d{1,2}(?:\.\d+)*)(?![a-z0-9])")
 # Words of a fingerprint, and fingerprints of which the smallest is kept. A
 # shared run of GRAM + WINNOW - 1 words is sure to share a fingerprint.
 GRAM, WINNOW = 3, 3
@@ -42,16 +85,23 @@ MIN_COVERAGE = 0.85
 WORD = re.compile(r"[a-z0-9]+")
 
 
+def versions(text: str) -> set[str]:
+    """Version numbers in a text in lower case; 2.0 is 2."""
+    return {re.sub(r"(\.0)+$", "", number) for number in VERSION.findall(text)}
+
+
 class NoticeIndex:
     """Inverted index from winnowed fingerprints to the notices that have them."""
 
     def __init__(self, notices: dict[str, list[str]]):
         self.notices = [(name, WORD.findall(text.lower())) for name, texts in sorted(notices.items())
                         for text in texts]
+        self.versions = [versions(text.lower()) for _, texts in sorted(notices.items()) for text in texts]
         self.numbers = {word: i + 1 for i, word in enumerate(sorted({w for _, ws in self.notices for w in ws}))}
+        self.coded = [np.array([self.numbers[word] for word in words]) for _, words in self.notices]
         self.postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for notice, (_, words) in enumerate(self.notices):
-            grams = self.grams(np.array([self.numbers[word] for word in words]))
+        for notice, coded in enumerate(self.coded):
+            grams = self.grams(coded)
             keep = {int(np.argmin(grams[i:i + WINNOW])) + i for i in range(max(1, len(grams) - WINNOW + 1))}
             for place in sorted(keep):
                 self.postings[int(grams[place])].append((notice, place))
@@ -85,22 +135,36 @@ class NoticeIndex:
             best = [*row[1:], None]
         return max(filter(None, best), key=tightest, default=(0, 0, 0))
 
+    def same_license(self, notice: int, words: list[str], passage: str) -> bool:
+        """Whether the passage has the notice's version and the words that tell its licence apart."""
+        wanted, found = set(self.notices[notice][1]), set(words)
+        return (wanted & NAMES <= found and wanted & KINDS == found & KINDS
+                and self.versions[notice] <= versions(passage))
+
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """Licence, start, end and coverage of every notice in the text, the best where several overlap."""
         words = WORD.findall(lowered := (text or "").lower())
         numbers = np.fromiter((self.numbers.get(word, 0) for word in words), dtype=np.int64, count=len(words))
         grams = self.grams(numbers)
+        places = [match.span() for match in WORD.finditer(lowered)]
         matches = []
         candidates = {(notice, at - place) for at in np.flatnonzero(np.isin(grams, self.known)).tolist()
                       for notice, place in self.postings[int(grams[at])]}
         for notice, start in candidates:
             name, wanted = self.notices[notice]
-            count, first, last = self.align(np.array([self.numbers[w] for w in wanted]), numbers, start)
-            if count >= MIN_COVERAGE * len(wanted):
+            # Most candidates share too few words with the text around to be worth aligning.
+            around = set(numbers[max(0, start - BAND):max(0, start + len(wanted) + BAND)].tolist())
+            if sum(word in around for word in self.coded[notice].tolist()) < MIN_COVERAGE * len(wanted):
+                continue
+            count, first, last = self.align(self.coded[notice], numbers, start)
+            if count < MIN_COVERAGE * len(wanted):
+                continue
+            # A version number may go on after the last word that matches.
+            end = re.compile(r"(?:\.\d+)*").match(lowered, places[last][1]).end()
+            if self.same_license(notice, words[first:last + 1], lowered[places[first][0]:end]):
                 matches.append((-count, -count / len(wanted), first, last, name))
         if not matches:
             return []
-        places = [match.span() for match in WORD.finditer(lowered)]
         kept: list[tuple[str, int, int, float]] = []
         taken = np.zeros(len(places), dtype=bool)
         for _, coverage, first, last, name in sorted(matches):
@@ -122,7 +186,8 @@ def license_matches(docs: DataFrame, notices: dict[str, list[str]] | None = None
 
     ``notices`` maps a licence's name to texts of its notice. Fingerprints
     pick the candidates; each is aligned with the text around its fingerprint
-    and reported if ``MIN_COVERAGE`` of its words are there in order. Returns
+    and reported if ``MIN_COVERAGE`` of its words are there in order, with its
+    version and the words that tell its licence from others. Returns
     ``id_col``, ``license``, ``start`` and ``end`` (characters of the text in
     lower case) and ``coverage``. Where notices overlap, the one with most
     matching words is reported. Null and empty texts have none.

@@ -1,4 +1,4 @@
-from adoption_mart.llm.licenses import license_matches
+from adoption_mart.llm.licenses import NOTICES, NoticeIndex, license_matches
 
 
 def test_notices_and_near_misses(spark):
@@ -14,3 +14,24 @@ def test_notices_and_near_misses(spark):
         (3, "GPL-3.0", texts[3]), (4, "CC-BY-NC-4.0", texts[4][:-1]),
         (10, "MIT", "Released under the MIT License"), (10, "MIT", "Released under the MIT License")]
     assert license_matches(docs.limit(0)).count() == 0
+
+
+def test_headers_and_versions():
+    index = NoticeIndex(NOTICES)
+    header = ("you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+              "Foundation, either version {} of the License, or (at your option) any later version.")
+    wanted = {
+        header.format("General Public License", 3): ["GPL-3.0"], header.format("General Public License", 2): ["GPL-2.0"],
+        header.format("Lesser General Public License", 2.1): ["LGPL-2.1"],
+        header.format("Affero General Public License", 3): ["AGPL-3.0"], header.format("General Public License", 7): [],
+        "Licensed under CC BY-SA 3.0": ["CC-BY-SA-3.0"], "Licensed under CC BY-NC-ND 2.5.": ["CC-BY-NC-ND-2.5"],
+        "Licensed under CC BY-SA 9.0": [], "Licensed under the GNU General Public License, version 2.7": [],
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License":
+            ["CC-BY-NC-SA-4.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "made available under the terms of the Eclipse Public License v2.0": ["EPL-2.0"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "CC0 1.0 Universal Public Domain Dedication": ["CC0-1.0"]}
+    assert {text: [match[0] for match in index.scan(text)] for text in wanted} == wanted
+    assert all(index.scan(text)[0][0] == name for name, texts in NOTICES.items() for text in texts)
