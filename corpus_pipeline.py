@@ -31,11 +31,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates.
 
-    Rows with a repeated id count as copies. Documents without an id cannot
-    stand for a group and are dropped.
+    Groups are formed by text alone: documents that share an id are told apart
+    by their texts, and one without an id stands for its group if none has one.
     """
-    first = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("_row", row)
+    first = near_duplicates(keyed, id_col="_row").where(F.col("_row") == F.col("component_id")).select("_row")
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
