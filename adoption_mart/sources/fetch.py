@@ -3,7 +3,7 @@
 For every catalog entry a task calls the repository endpoint and, only
 after a 200, the contributor and weekly commit-activity endpoints. The
 catalog is spread over ``partitions`` tasks, which also caps how many
-requests run at once. Calls are side effects inside a lazy plan, so the
+requests run at once; by default their number grows with the catalog. Calls are side effects inside a lazy plan, so the
 responses are written to storage exactly once (:func:`archive_responses`)
 and every later stage reads the stored copy, never the live API.
 """
@@ -11,6 +11,7 @@ and every later stage reads the stored copy, never the live API.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import sys
 import urllib.error
@@ -28,6 +29,8 @@ from adoption_mart.functions import urls
 from adoption_mart.sinks.tables import VersionedTable, WriteResult
 
 RESPONSE_COLUMNS = ["run_id", "ord", "endpoint", "url", "status", "body", "fetched_at"]
+# Catalog entries that one task fetches unless the caller sets the number of tasks.
+ENTRIES_PER_TASK = 50
 FETCH_SCHEMA = ("run_id bigint, ord bigint, endpoint string, url string, status int, "
                 "body string, fetched_at timestamp")
 
@@ -105,8 +108,7 @@ def fetch_responses(catalog: DataFrame, transport: Transport, run_id: int,
         urls.endpoint_url(owner, repo, "", base).alias("repo_url"),
         urls.endpoint_url(owner, repo, "/stats/contributors", base).alias("contributors_url"),
         urls.endpoint_url(owner, repo, "/stats/commit_activity", base).alias("activity_url"))
-    if partitions:
-        entries = entries.repartition(partitions)
+    entries = entries.repartition(partitions or max(1, math.ceil(catalog.count() / ENTRIES_PER_TASK)))
     _ship_with_tasks(transport)
     calls = entries.mapInPandas(_caller(transport, int(run_id)), FETCH_SCHEMA)
     return calls.select(F.xxhash64("run_id", "ord", "endpoint").alias("response_id"), *RESPONSE_COLUMNS)
