@@ -12,16 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adoption_mart.llm.collocations import collocations
 from adoption_mart.llm.decontaminate import benchmark_matches
 from adoption_mart.llm.html_text import main_text_column
 from adoption_mart.llm.licenses import license_matches
 from adoption_mart.llm.mixing import mix_sources
 from adoption_mart.llm.quality import classify
+from adoption_mart.llm.routed_search import nearest_by_cosine
 from adoption_mart.llm.simhash import near_duplicates
 from adoption_mart.llm.token_counts import section_token_counts
 from adoption_mart.llm.token_files import token_file_index, write_token_files
 from adoption_mart.llm.topk import top_k
 from adoption_mart.llm.url_filter import judge_urls
+from adoption_mart.llm.vector_codes import vector_codes
 from adoption_mart.session import work_dir
 from adoption_mart.sources.tables import table_path
 
@@ -103,3 +106,24 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix of sources takes from every document."""
     return mix_sources(table(spark, root, "documents"), **MIX).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def coded_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all vectors without odd components, as whole 1024ths."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    vectors = table(spark, root, "embeddings").where(finite).select(
+        "vec_id", "label", F.transform("embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("vector"))
+    return vector_codes(vectors)
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors found with the largest cosine for every fiftieth vector."""
+    vectors = table(spark, root, "embeddings")
+    return nearest_by_cosine(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS,
+                             vector_col="embedding")
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of two and three words that stick together most, in each language."""
+    counts = ["a", "l", "r", "n", "score"]
+    return collocations(table(spark, root, "documents")).select("lang", "rank", "phrase", *counts)
