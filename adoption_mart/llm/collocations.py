@@ -25,6 +25,9 @@ from adoption_mart.session import store
 # Most bytes of phrases in one trie, and of text that is worked on at a time.
 TRIE_BYTES, TEXT_BYTES = 32 << 20, 8 << 20
 
+# Word numbers are read in digits of this base.
+DIGIT = 64
+
 PIECE_ENDS = ".,;:!?\x0b\x0c\r"
 # Lower-cases A-Z, turns tabs into spaces and every end of a piece into a line end.
 NORMAL = bytes.maketrans((string.ascii_uppercase + "\t" + PIECE_ENDS).encode(),
@@ -53,62 +56,64 @@ class Words:
 class PhraseTrie:
     """Double-array trie of phrases of equally many words, given as space-joined UTF-8.
 
-    A state is a slot; the word numbered ``w`` leads from state ``s`` to slot
-    ``base[s] + w`` if ``check`` there holds ``s``.
+    Words are numbered, and a number is read digit by digit. A state is a slot;
+    the digit ``d`` leads from state ``s`` to slot ``base[s] + d`` if ``check``
+    there holds ``s``.
     """
 
     def __init__(self, phrases: pa.Array, length: int):
         self.phrases, self.length = phrases, length
         words = pc.split_pattern(phrases, " ").flatten().dictionary_encode()
         self.words = words.dictionary
+        self.digits = 1
+        while DIGIT ** self.digits < len(self.words):
+            self.digits += 1
         numbers = words.indices.to_numpy().astype(np.int64).reshape(-1, length)
         self.base, self.check = np.zeros(1, np.int32), np.full(1, -2, np.int32)
-        self.room = 1
         state = np.zeros(len(phrases), np.int64)
-        for level in range(length):
-            steps, step = np.unique(state * len(self.words) + numbers[:, level], return_inverse=True)
-            state = self._add(*np.divmod(steps, max(1, len(self.words))))[step]
+        for word in range(length):
+            for digit in range(self.digits):
+                steps, step = np.unique(state * DIGIT + numbers[:, word] // DIGIT ** digit % DIGIT, return_inverse=True)
+                state = self._add(*np.divmod(steps, DIGIT))[step]
+        self._extend(DIGIT)
         self.phrase = np.full(len(self.check), -1, np.int32)
         self.phrase[state] = np.arange(len(phrases))
 
-    def _grow(self, room: int) -> None:
-        self.room = room
-        more = room + len(self.words) - len(self.check)
-        if more > 0:
-            self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
-            self.check = np.concatenate([self.check, np.full(more, -1, np.int32)])
+    def _extend(self, slots: int) -> None:
+        self.base = np.concatenate([self.base, np.zeros(slots, np.int32)])
+        self.check = np.concatenate([self.check, np.full(slots, -1, np.int32)])
 
-    def _add(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    def _add(self, states: np.ndarray, digits: np.ndarray) -> np.ndarray:
         """Add steps sorted by state; returns the slots they lead to.
 
-        States with many steps choose their base first, while most slots are free.
+        States with many steps get new slots of their own; the others try free slots
+        anywhere until all of their steps fall on some.
         """
         rng = np.random.default_rng(0)
         owners, first, sizes = np.unique(states, return_index=True, return_counts=True)
-        self._grow(self.room + 2 * len(words))
-        slots = np.empty(len(words), np.int64)
-        claims = np.empty(0, np.int64)
-        magnitude = np.frexp(sizes)[1]
-        for size in sorted(set(magnitude.tolist()), reverse=True):
-            open_ = np.flatnonzero(magnitude == size)
-            while len(open_):
-                if len(claims) < len(self.check):
-                    claims = np.empty(len(self.check), np.int64)
-                steps = spans(first[open_], sizes[open_])
-                group = np.repeat(np.arange(len(open_)), sizes[open_])
-                base = rng.integers(1, self.room, len(open_))
-                wanted = base[group] + words[steps]
-                claims[wanted[::-1]] = group[::-1]
-                lost = (self.check[wanted] != -1) | (claims[wanted] != group)
-                placed = np.bincount(group, lost, len(open_)) == 0
-                won = placed[group]
-                slots[steps[won]] = wanted[won]
-                self.check[wanted[won]] = states[steps[won]]
-                self.base[owners[open_[placed]]] = base[placed]
-                open_ = open_[~placed]
-                if len(open_):
-                    self._grow(self.room + self.room // 16 + 1)
-        return slots
+        base = np.zeros(len(owners), np.int64)
+        many = np.flatnonzero(sizes >= DIGIT // 8)
+        base[many] = len(self.check) + DIGIT * np.arange(len(many))
+        self._extend(DIGIT * (len(many) + 1))
+        steps = spans(first[many], sizes[many])
+        self.check[np.repeat(base[many], sizes[many]) + digits[steps]] = states[steps]
+        open_ = np.flatnonzero(sizes < DIGIT // 8)
+        while len(open_):
+            steps = spans(first[open_], sizes[open_])
+            self._extend(len(steps) // 2 + 1)
+            base[open_] = rng.integers(1, len(self.check) - DIGIT, len(open_))
+            group = np.repeat(np.arange(len(open_)), sizes[open_])
+            wanted = base[open_][group] + digits[steps]
+            # The first state to name a slot may have it.
+            named, winner = np.unique(wanted, return_index=True)
+            lost = np.ones(len(wanted), bool)
+            lost[winner[self.check[named] == -1]] = False
+            placed = np.bincount(group, lost, len(open_)) == 0
+            won = placed[group]
+            self.check[wanted[won]] = states[steps[won]]
+            open_ = open_[~placed]
+        self.base[owners] = base
+        return np.repeat(base, sizes) + digits
 
     def find(self, words: Words) -> np.ndarray:
         """For every word position the number of the phrase that starts there, or -1."""
@@ -117,11 +122,13 @@ class PhraseTrie:
         at = np.arange(max(0, len(numbers) - self.length + 1))
         at = at[words.piece[at] == words.piece[at + self.length - 1]]
         state = np.zeros(len(at), np.int64)
-        for level in range(self.length):
-            word = numbers[at + level]
-            slot = self.base[state] + word
-            alive = (word >= 0) & (self.check[slot] == state)
-            at, state = at[alive], slot[alive]
+        for word in range(self.length):
+            known = numbers[at + word] >= 0
+            at, state = at[known], state[known]
+            for digit in range(self.digits):
+                slot = self.base[state] + numbers[at + word] // DIGIT ** digit % DIGIT
+                alive = self.check[slot] == state
+                at, state = at[alive], slot[alive]
         found = np.full(len(numbers), -1, np.int64)
         found[at] = self.phrase[state]
         return found
