@@ -9,7 +9,7 @@ spread over many partitions instead of meeting in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoption_mart.schemas import MART_COLUMNS
@@ -21,10 +21,14 @@ def group_max(history: DataFrame, key: str, value: str, alias: str | None = None
     return history.groupBy(key).agg(F.max(value).alias(alias or f"max_{value}"))
 
 
-def top_rows(history: DataFrame, key: str | list[str], value: str) -> DataFrame:
+def top_rows(history: DataFrame, key: str | list[str], value: str, bucketed: bool = False) -> DataFrame:
     """Every row whose ``value`` equals the largest of its ``key`` (one
     column or several), ties and repeated rows kept. Rows with a NULL key
-    or value never qualify."""
+    or value never qualify.
+
+    A history stored in buckets by ``key`` is joined on the key alone
+    (``bucketed``), so that it need not be shuffled.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     usable = history.where(F.col(value).isNotNull())
     for k in keys:
@@ -34,20 +38,20 @@ def top_rows(history: DataFrame, key: str | list[str], value: str) -> DataFrame:
     renamed = {k: f"__key_{i}" for i, k in enumerate(keys)}
     best = (usable.groupBy(*keys).agg(F.max(value).alias("__best"))
             .withColumnsRenamed(renamed))
-    cond = F.col(value) == F.col("__best")
+    cond = F.col(value) >= F.col("__best") if bucketed else F.col(value) == F.col("__best")
     for k, alias in renamed.items():
         cond = cond & (F.col(k) == F.col(alias))
     return usable.join(best, cond).select(*history.columns)
 
 
-def latest_repo_snapshot(repo_history: DataFrame) -> DataFrame:
+def latest_repo_snapshot(repo_history: DataFrame, bucketed: bool = False) -> DataFrame:
     """Each name's newest repository rows (ties kept)."""
-    return top_rows(repo_history, "name", "collected_at")
+    return top_rows(repo_history, "name", "collected_at", bucketed)
 
 
-def peak_download_snapshot(download_history: DataFrame) -> DataFrame:
+def peak_download_snapshot(download_history: DataFrame, bucketed: bool = False) -> DataFrame:
     """Each name's download rows with the highest yearly count (ties kept)."""
-    return top_rows(download_history, "name", "downloads_last_year")
+    return top_rows(download_history, "name", "downloads_last_year", bucketed)
 
 
 def combine(repos: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -59,9 +63,9 @@ def combine(repos: DataFrame, downloads: DataFrame) -> DataFrame:
     return repos.join(d, "name", "left").select(*MART_COLUMNS)
 
 
-def build_mart(repo_history: DataFrame, download_history: DataFrame) -> DataFrame:
+def build_mart(repo_history: DataFrame, download_history: DataFrame, bucketed: bool = False) -> DataFrame:
     """The adoption mart from both staging histories (unsorted)."""
-    return combine(latest_repo_snapshot(repo_history), peak_download_snapshot(download_history))
+    return combine(latest_repo_snapshot(repo_history, bucketed), peak_download_snapshot(download_history, bucketed))
 
 
 def sort_mart(mart: DataFrame) -> DataFrame:
@@ -92,13 +96,30 @@ def merge_mart(published: DataFrame, repo_history: DataFrame, download_history:
     return keep.unionByName(rebuilt)
 
 
-def build_mart_per_run(repo_history: DataFrame, download_history: DataFrame) -> DataFrame:
-    """The mart as of every run in one plan. Both histories carry
-    ``run_id``: the run as of which the row is visible (its row is part of
-    the staging state of that run and every later one). Snapshot selection
-    and the left join are keyed by (run_id, name)."""
-    repos = top_rows(repo_history, ["run_id", "name"], "collected_at")
-    downloads = top_rows(download_history, ["run_id", "name"], "downloads_last_year").select(
+def rows_leading_by_run(history: DataFrame, key: str, value: str, runs: list[int]) -> DataFrame:
+    """``top_rows`` after each of the ``runs``, with a ``run_id`` column.
+
+    ``since`` is the run that brought a row. The highest value of each name is
+    followed from run to run; while it stays the same, the rows holding it lead.
+    The whole history is read once, and only leading rows are repeated.
+    """
+    usable = history.where(F.col(value).isNotNull() & F.col(key).isNotNull())
+    in_order = Window.partitionBy("__key").orderBy("__from")
+    highest = (usable.groupBy(F.col(key).alias("__key"), F.col("since").alias("__from")).agg(F.max(value).alias("__best"))
+               .withColumn("__best", F.max("__best").over(in_order))
+               .groupBy("__key", "__best").agg(F.min("__from").alias("__from"))
+               .withColumn("__until", F.lead("__from", 1, max(runs) + 1).over(in_order)))
+    leading = usable.join(highest, (F.col(key) == F.col("__key")) & (F.col(value) == F.col("__best")))
+    led = F.filter(F.array(*[F.lit(run).cast("bigint") for run in runs]),
+                   lambda run: (run >= F.greatest("since", "__from")) & (run < F.col("__until")))
+    return leading.select(F.explode(led).alias("run_id"), *[c for c in history.columns if c != "since"])
+
+
+def build_mart_per_run(repo_history: DataFrame, download_history: DataFrame, runs: list[int]) -> DataFrame:
+    """The mart after each run in one plan. Both histories carry ``since``:
+    the run that brought the row, which is part of staging from then on."""
+    repos = rows_leading_by_run(repo_history, "name", "collected_at", runs)
+    downloads = rows_leading_by_run(download_history, "name", "downloads_last_year", runs).select(
         "run_id", "name", "pypi_name", "total_downloads_alltime", "downloads_last_year",
         "downloads_last_month")
     return repos.join(downloads, ["run_id", "name"], "left").select("run_id", *MART_COLUMNS)

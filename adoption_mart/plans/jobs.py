@@ -69,6 +69,10 @@ class Warehouse:
                    repo_base=[table_path(data_root, "repo_metrics_history")],
                    download_base=[table_path(data_root, "download_stats_history")])
 
+    def download_rows(self, tables: Tables, as_of) -> DataFrame:
+        """The download staging batch as of ``as_of``, sorted by package."""
+        return download_batch(tables, as_of)
+
     def build_mart(self) -> DataFrame:
         return snapshots.sort_mart(snapshots.build_mart(self.repo_staging.read(),
                                                         self.download_staging.read()))
@@ -95,11 +99,10 @@ def repo_rows_of_run(responses: DataFrame, catalog: DataFrame, run_id: int) -> D
     return repos.repo_snapshot_rows(entries, catalog).drop("run_id")
 
 
-def download_batch(spark: SparkSession, data_root: str, as_of) -> DataFrame:
-    """The download staging batch as of ``as_of``, sorted by package."""
-    t = Tables(spark, data_root)
-    events = dl.download_events(t.download_log(schemas.DOWNLOAD_LOG_COUNTS))
-    return dl.download_snapshot(events, t.catalog(), as_of)
+def download_batch(tables: Tables, as_of) -> DataFrame:
+    """The download staging batch counted from the whole log, sorted by package."""
+    events = dl.download_events(tables.download_log(schemas.DOWNLOAD_LOG_COUNTS))
+    return dl.download_snapshot(events, tables.catalog(), as_of)
 
 
 def latest_run(spark: SparkSession, data_root: str) -> int:
@@ -113,6 +116,11 @@ def run_as_of(spark: SparkSession, data_root: str, run_id: int) -> dt.date:
     return row[0]
 
 
+def last_as_of(spark: SparkSession, data_root: str) -> dt.date:
+    """The date of the last collection run."""
+    return Tables(spark, data_root).runs().agg(F.max("as_of")).first()[0]
+
+
 # -- full refresh -----------------------------------------------------------
 
 def refresh(wh: Warehouse, data_root: str, run_id: int, as_of,
@@ -140,7 +148,7 @@ def refresh(wh: Warehouse, data_root: str, run_id: int, as_of,
                     batch_id=f"{refresh_id}-repo" if refresh_id else None)
             elif stage == "download_ingest":
                 res = wh.download_staging.append(
-                    download_batch(spark, data_root, as_of),
+                    wh.download_rows(Tables(spark, data_root), as_of),
                     batch_id=f"{refresh_id}-downloads" if refresh_id else None)
             elif stage == "mart_build":
                 # Only a mart that holds both appends completes the refresh.
@@ -201,9 +209,9 @@ def repo_ingest(spark: SparkSession, root: str, run_id: int | None = None) -> Da
 def download_ingest(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Append the download snapshot as of ``as_of`` (default: the date of
     the last collection run) to download staging; returns the rows appended."""
-    as_of = DEFAULT_AS_OF if as_of is None else as_of
+    as_of = last_as_of(spark, root) if as_of is None else as_of
     wh = Warehouse.seeded(spark, root, "download_ingest")
-    res = wh.download_staging.append(download_batch(spark, root, as_of), batch_id=f"as-of-{as_of}")
+    res = wh.download_staging.append(download_batch(Tables(spark, root), as_of), batch_id=f"as-of-{as_of}")
     return _read_batch(spark, res, schemas.DOWNLOAD_STAGING)
 
 
@@ -251,8 +259,7 @@ def download_ingest_backfill(spark: SparkSession, root: str) -> DataFrame:
     returns the rows with run_id."""
     wh = Warehouse(spark, work_dir(spark, "download_ingest_backfill"))
     rows = download_backfill_rows(spark, root).checkpoint()
-    wh.download_staging.append_batches(rows, F.format_string("run-%06d", F.col("run_id")),
-                                       materialize=False)
+    wh.download_staging.append_batches(rows, F.format_string("run-%06d", F.col("run_id")))
     return rows
 
 
@@ -316,7 +323,7 @@ def download_snapshot_append(spark: SparkSession, root: str, as_of=None) -> Data
     """Download staging after appending the snapshot as of ``as_of``."""
     as_of = DEFAULT_AS_OF if as_of is None else as_of
     wh = Warehouse.seeded(spark, root, "download_snapshot_append")
-    wh.download_staging.append(download_batch(spark, root, as_of))
+    wh.download_staging.append(download_batch(Tables(spark, root), as_of))
     return wh.download_staging.read()
 
 
@@ -371,7 +378,7 @@ def mart_incremental_merge(spark: SparkSession, root: str, run_id: int | None =
     wh = Warehouse.seeded(spark, root, "mart_incremental_merge")
     wh.publish_mart()
     repo_res = wh.repo_staging.append(repo_batch(spark, root, run_id), batch_id=f"run-{run_id}")
-    dl_res = wh.download_staging.append(download_batch(spark, root, as_of), batch_id=f"as-of-{as_of}")
+    dl_res = wh.download_staging.append(download_batch(Tables(spark, root), as_of), batch_id=f"as-of-{as_of}")
     touched = [spark.read.schema(schemas.REPO_STAGING).parquet(r.location).select("name")
                for r in (repo_res,) if r.location]
     touched += [spark.read.schema(schemas.DOWNLOAD_STAGING).parquet(r.location).select("name")
@@ -413,9 +420,8 @@ def historical_mart_replay(spark: SparkSession, root: str) -> DataFrame:
     responses once for all runs' repository rows. Each run's rows are
     committed to staging as that run's batch (one write per table for all
     runs); the staging state after run R is the base history plus the
-    batches of runs up to R. Reading staging back, every row is attached
-    to the runs whose state holds it, and one plan selects the snapshots
-    and joins them per (run, name) for all runs at once.
+    batches of runs up to R. One plan finds from which run to which a row led
+    its name, and only these rows are repeated for the runs they led in.
     """
     wh = Warehouse.seeded(spark, root, "historical_mart_replay")
     replay = VersionedTable(spark, f"{wh.root}/mart_replay", _with_run_id(schemas.MART))
@@ -425,23 +431,18 @@ def historical_mart_replay(spark: SparkSession, root: str) -> DataFrame:
         repos.repo_snapshot_rows(repos.run_entries(t.responses()), t.catalog()), batch)
     wh.download_staging.append_batches(download_backfill_rows(spark, root), batch)
     runs = [r[0] for r in t.runs().select("run_id").orderBy("run_id").collect()]
-    marts = snapshots.build_mart_per_run(_visible_per_run(wh.repo_staging.read(), runs),
-                                         _visible_per_run(wh.download_staging.read(), runs))
-    replay.append_batches(marts, batch, materialize=False)
+    marts = snapshots.build_mart_per_run(_with_first_run(wh.repo_staging.read()),
+                                         _with_first_run(wh.download_staging.read()), runs)
+    replay.append_batches(marts, batch)
     return replay.read()
 
 
-def _visible_per_run(staging: DataFrame, runs: list[int]) -> DataFrame:
-    """Each staging row once per run whose state holds it: a row of the
-    batch of run r (named ``run-<r>`` in its file path) for every run from r
-    on; a base-history row for every run. The fan-out is bounded by the
-    number of runs."""
+def _with_first_run(staging: DataFrame) -> DataFrame:
+    """Add ``since``: the run whose batch brought the row (``run-<r>`` in its
+    file path), 0 for a row of the history from before."""
     written = F.regexp_extract(F.col("_metadata.file_path"), r"batch=run-(\d+)", 1)
-    from_run = F.when(written == "", F.lit(None)).otherwise(written.cast("bigint"))
-    run_list = F.array(*[F.lit(r).cast("bigint") for r in runs])
-    return staging.select(
-        F.explode(F.filter(run_list, lambda r: from_run.isNull() | (r >= from_run))).alias("run_id"),
-        *staging.columns)
+    return staging.select(*staging.columns,
+                          F.when(written == "", F.lit(0)).otherwise(written.cast("bigint")).alias("since"))
 
 
 def _with_run_id(schema):

@@ -40,8 +40,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adoption_mart.session import shared_root
-
 log = logging.getLogger(__name__)
 
 VISIBLE_MARKER = "_VISIBLE"
@@ -78,6 +76,9 @@ class _FS:
     def touch(self, p: str) -> None:
         self.fs.create(self._Path(p), True).close()
 
+    def delete(self, p: str) -> None:
+        self.fs.delete(self._Path(p), True)
+
 
 class VersionedTable:
     """A table of committed batches inside numbered, atomically shown versions."""
@@ -159,72 +160,66 @@ class VersionedTable:
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
 
-    def append(self, batch: DataFrame, batch_id: str | None = None,
-               materialize: bool = True) -> WriteResult:
-        """Append one batch without deduplication.
+    def _write(self, rows: DataFrame, target: str, partition_by: list[str]) -> int:
+        """Write a new folder in one pass over ``rows``; returns how many there were.
+        A folder that stayed without rows is removed again."""
+        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        (rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+         .write.partitionBy(*partition_by).mode("errorifexists").parquet(target))
+        written = int(seen.get.get("rows", 0))
+        if written == 0:
+            self._fs.delete(target)
+        return written
 
-        By default the batch is materialised once (a reliable checkpoint), so
-        it is computed a single time, an empty batch is detected without a
-        second evaluation, and a lost executor cannot make the written rows
-        differ from the counted ones. Pass ``materialize=False`` for a batch
-        that is already a cheap slice of materialised data.
-        """
-        if batch_id is not None and self.has_batch(batch_id):
-            log.info("batch %s already committed to %s; not appended again", batch_id, self.root)
-            return WriteResult(0, skipped=True)
-        data = self._conform(batch)
-        if materialize:
-            shared_root(self.spark)
-            data = data.checkpoint(eager=True)
-        rows = data.count()
-        if rows == 0:
-            log.info("empty batch for %s; nothing written", self.root)
-            return WriteResult(0)
-        version = self.current_version()
-        created = version is None
-        if created:
-            version = self._new_version()
-        target = f"{self.root}/{version}/batch={batch_id or uuid.uuid4().hex}"
+    def _new_folder(self, name: str) -> tuple[str, str]:
+        """The version appends go to, and a folder in it that doesn't exist yet."""
+        version = self.current_version() or self._new_version()
+        target = f"{self.root}/{version}/{name}"
         if self._fs.exists(target):
             # Left by an attempt that never committed: write beside it, so
             # nothing written earlier is removed.
             target = f"{target}~{uuid.uuid4().hex[:12]}"
-        data.write.mode("errorifexists").parquet(target)
-        if created:
+        return version, target
+
+    def _show(self, version: str) -> None:
+        """Make the first version of a table visible once it holds a batch."""
+        if self.current_version() is None:
             self._fs.touch(f"{self.root}/{version}/{BASE_MARKER}")
             self._fs.touch(f"{self.root}/{version}/{VISIBLE_MARKER}")
+
+    def append(self, batch: DataFrame, batch_id: str | None = None) -> WriteResult:
+        """Append one batch without deduplication, evaluated once and counted
+        while it is written. An empty batch leaves nothing behind."""
+        if batch_id is not None and self.has_batch(batch_id):
+            log.info("batch %s already committed to %s; not appended again", batch_id, self.root)
+            return WriteResult(0, skipped=True)
+        version, target = self._new_folder(f"batch={batch_id or uuid.uuid4().hex}")
+        rows = self._write(self._conform(batch), target, [])
+        if rows == 0:
+            log.info("empty batch for %s; nothing written", self.root)
+            return WriteResult(0)
+        self._show(version)
         log.info("appended %d rows to %s", rows, target)
         return WriteResult(rows, location=target)
 
-    def append_batches(self, rows: DataFrame, batch_id: Column,
-                       materialize: bool = True) -> dict[str, int]:
+    def append_batches(self, rows: DataFrame, batch_id: Column) -> dict[str, int]:
         """Append many batches with one write: ``batch_id`` gives each row's
         batch. Batches already committed are left out (so a restart appends
-        only the missing ones); returns the rows written per batch id."""
-        data = rows.withColumn("__batch", batch_id.cast("string"))
-        if materialize:
-            shared_root(self.spark)
-            data = data.checkpoint(eager=True)
-        counts = {r[0]: r[1] for r in data.groupBy("__batch").count().collect()}
-        done = self.batch_ids()
-        new = sorted(b for b in counts if b is not None and b not in done)
-        written = {b: (counts[b] if b in new else 0) for b in counts}
-        if not new:
-            return written
-        version = self.current_version()
-        created = version is None
-        if created:
-            version = self._new_version()
-        target = f"{self.root}/{version}/group={uuid.uuid4().hex}"
-        (data.where(F.col("__batch").isin(new))
-         .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema],
-                 F.col("__batch").alias("batch"))
-         .write.partitionBy("batch").mode("errorifexists").parquet(target))
-        if created:
-            self._fs.touch(f"{self.root}/{version}/{BASE_MARKER}")
-            self._fs.touch(f"{self.root}/{version}/{VISIBLE_MARKER}")
-        log.info("appended %d batches (%d rows) to %s", len(new), sum(counts[b] for b in new), target)
-        return written
+        only the missing ones); returns the rows written per batch, 0 for
+        every batch committed before."""
+        done = sorted(self.batch_ids())
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema]
+        new = rows.select(*columns, batch_id.cast("string").alias("batch")).where(
+            F.col("batch").isNotNull() & ~F.col("batch").isin(done))
+        version, target = self._new_folder(f"group={uuid.uuid4().hex}")
+        if self._write(new, target, ["batch"]) == 0:
+            return dict.fromkeys(done, 0)
+        stored = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])
+        written = {row.batch: row["count"] for row in
+                   self.spark.read.schema(stored).parquet(target).groupBy("batch").count().collect()}
+        self._show(version)
+        log.info("appended %d batches (%d rows) to %s", len(written), sum(written.values()), target)
+        return dict.fromkeys(done, 0) | written
 
     def replace(self, df: DataFrame, batch_id: str | None = None) -> WriteResult:
         """Write ``df`` as a new version and show it only once committed.
