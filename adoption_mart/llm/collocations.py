@@ -25,6 +25,8 @@ from adoption_mart.session import store
 # Most bytes of phrases in one trie, and of text that is worked on at a time.
 TRIE_BYTES, TEXT_BYTES = 32 << 20, 8 << 20
 
+# Tasks that rank the phrases of one language.
+SHARES = 64
 # Word numbers are read in digits of this base.
 DIGIT = 64
 
@@ -251,6 +253,12 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover
               .groupBy("lang", "phrase").agg(F.max("a").alias("around")))
     kept = (scored.join(around, ["lang", "phrase"], "left")
             .where(F.coalesce(100 * F.col("around"), F.lit(0)) < covered * F.col("a")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return (kept.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top).join(F.broadcast(totals), "lang")
+
+    def best(rows: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        return rows.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+
+    # The best of each language are among the best of its shares, which are ranked apart.
+    shares = best(kept.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))), "share")
+    return (best(shares).join(F.broadcast(totals), "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
