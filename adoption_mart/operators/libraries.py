@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adoption_mart.functions import dates
 from adoption_mart.functions.bags import hash_sums
-from adoption_mart.operators.downloads import backfill_counts
-from adoption_mart.operators.repos import entry_metrics
+from adoption_mart.operators.catalog import tracked_packages
+from adoption_mart.operators.downloads import backfill_counts, tracked_aggregate
+from adoption_mart.operators.repos import entry_metrics, weekly_commit_series
 from adoption_mart.operators.snapshots import top_rows
 from adoption_mart.schemas import MART_COLUMNS
 
@@ -110,3 +112,45 @@ def metric_correlations(panel: DataFrame) -> DataFrame:
     return (rows.withColumn("x", mean_rank("value")).withColumn("y", mean_rank("downloads_last_year"))
             .groupBy("run_id", "metric")
             .agg(F.count("value").alias("libraries"), F.when(varied, correlation).alias("correlation")))
+
+
+WEEK_SECONDS = 7 * 24 * 3600
+
+
+def weekly_adoption(responses: DataFrame, catalog: DataFrame, events: DataFrame) -> DataFrame:
+    """One weekly series per library out of the overlapping yearly commit reports of
+    all runs, next to the downloads of the same seven days.
+
+    The newest report of a week counts. Downloads are NULL for weeks that start
+    before the log does. The log is counted by week before it meets the reports.
+    """
+    newest = F.struct("run_id", "response_id", "position")
+    weeks = (weekly_commit_series(responses).where(F.col("week_start").isNotNull())
+             .groupBy("ord", "week_start").agg(F.max_by("commits", newest).alias("commits"))
+             .join(catalog.select("ord", "name", F.col("pypi_package").alias("pypi_name")), "ord"))
+    # Seconds by which reported weeks start after a whole number of weeks: one value unless hosts count differently.
+    starts = [row[0] for row in weeks.select(F.pmod(F.unix_seconds("week_start"), F.lit(WEEK_SECONDS))).distinct().collect()]
+    first = events.agg(F.min("timestamp")).first()[0]
+    start = F.explode(F.array(*[F.lit(s) for s in starts]).cast("array<bigint>"))
+    seconds = F.unix_seconds("timestamp")
+    in_week = (events.where(F.col("timestamp").isNotNull()).select("pypi_name", "timestamp", start.alias("start"))
+               .select("pypi_name", F.timestamp_seconds(seconds - F.pmod(seconds - F.col("start"), F.lit(WEEK_SECONDS)))
+                       .alias("week_start")))
+    downloads = tracked_aggregate(in_week, tracked_packages(catalog), ["week_start"], [F.count("*").alias("downloads")])
+    covered = F.col("week_start") >= F.lit(first).cast("timestamp")
+    return weeks.join(downloads, ["pypi_name", "week_start"], "left").select(
+        "ord", "week_start", "name", "pypi_name", "commits",
+        F.when(covered, F.coalesce("downloads", F.lit(0))).cast("bigint").alias("downloads"))
+
+
+def outdated_downloads(mart: DataFrame, events: DataFrame, as_of) -> DataFrame:
+    """Packages whose yearly downloads in the mart differ from those of the year up to ``as_of``."""
+    published = (mart.where(F.col("pypi_name").isNotNull()).groupBy("name", "pypi_name")
+                 .agg(F.max("downloads_last_year").alias("published_downloads")))
+    in_year = events.where(dates.in_last_year(dates.event_date("timestamp"), as_of))
+    current = tracked_aggregate(in_year, published.select("pypi_name").distinct(), [], [F.count("*").alias("n")])
+    counted = published.join(current, "pypi_name", "left").withColumn(
+        "current_downloads", F.coalesce("n", F.lit(0)).cast("bigint"))
+    excess = F.col("published_downloads") - F.col("current_downloads")
+    return counted.select("name", "pypi_name", "published_downloads", "current_downloads",
+                          excess.alias("excess")).where(F.col("excess") != 0)

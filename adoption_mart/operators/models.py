@@ -200,3 +200,46 @@ def cluster_libraries(features: DataFrame, k: int = 4, seed: int = 7) -> tuple[D
         "name", F.col("cluster").cast("int"), "stars", "commits_last_year",
         "downloads_last_year", "download_growth", "features")
     return out, model
+
+
+def forecast_past_runs(events: DataFrame, packages: DataFrame, runs: DataFrame, days: int = 28,
+                       lessons: int = 49, caution: float = 30.0) -> DataFrame:
+    """For every run and package, the downloads of the ``days`` after the run's date next to a forecast.
+
+    The forecast is a weighted sum of the last ``days`` and of as many before them. Each run learns its
+    two weights by least squares over all packages, from up to ``lessons`` earlier
+    dates a week apart whose following days had passed by then; ``caution`` draws
+    them towards the ``naive`` forecast that nothing changes. Packages without a
+    row up to the date are left out.
+    """
+    _, daily = _daily_with_presence(events, packages)
+    ends = runs.agg(F.max("as_of").alias("last")).crossJoin(daily.agg(F.min("day").alias("first")))
+    dense = (daily.select("pypi_name").distinct().crossJoin(F.broadcast(ends))
+             .select("pypi_name", "first", F.explode(F.sequence("first", F.greatest("first", F.date_add("last", days)))).alias("day"))
+             .join(daily, ["pypi_name", "day"], "left"))
+    by_day = Window.partitionBy("pypi_name").orderBy("day")
+
+    def downloads(first, last) -> Column:
+        return F.coalesce(F.sum("downloads").over(by_day.rowsBetween(first, last)), F.lit(0)).cast("bigint")
+
+    series = store(dense.select(
+        "pypi_name", "first", "day", downloads(Window.unboundedPreceding, 0).alias("so_far"),
+        downloads(1 - days, 0).alias("recent"), downloads(1 - 2 * days, -days).alias("before"),
+        downloads(1, days).alias("following")), "download-periods")
+
+    runs = runs.select("run_id", "as_of")
+    earlier = F.transform(F.sequence(F.lit(0), F.lit(lessons - 1)), lambda week: F.date_sub("as_of", days + 7 * week))
+    x, z, y = (F.col(name).cast("double") for name in ("recent", "before", "following"))
+    # The spread of a count grows with the count.
+    weight = 1 / ((x + z) / 2 + 1)
+    fit = (runs.select("run_id", F.explode(earlier).alias("day"))
+           .join(series.where(F.col("day") >= F.date_add("first", days)), "day").groupBy("run_id")
+           .agg((F.sum(weight * x * x) + caution).alias("xx"), F.sum(weight * x * z).alias("xz"),
+                (F.sum(weight * z * z) + caution).alias("zz"), (F.sum(weight * x * y) + caution).alias("xy"),
+                F.sum(weight * z * y).alias("zy")))
+    size = F.expr("xx * zz - xz * xz")
+    fit = fit.select("run_id", (F.expr("xy * zz - zy * xz") / size).alias("a"), (F.expr("xx * zy - xz * xy") / size).alias("b"))
+    expected = F.coalesce("a", F.lit(1.0)) * x + F.coalesce("b", F.lit(0.0)) * z
+    return (runs.join(series, F.col("as_of") == F.col("day")).where(F.col("so_far") > 0).join(fit, "run_id", "left")
+            .select("run_id", "pypi_name", F.col("following").alias("actual"), F.col("recent").alias("naive"),
+                    F.greatest(F.lit(0.0), F.round(expected, 6)).alias("forecast")))

@@ -190,8 +190,8 @@ def entry_metrics(entries: DataFrame) -> DataFrame:
     return entries.where("collected").join(rejected_runs(entries), "run_id", "left_anti")
 
 
-def repo_snapshot_rows(entries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Repository staging rows for every run in ``run_entries``, with a ``run_id`` column.
+def repo_rows_by_entry(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Repository staging rows for every run in ``run_entries``, with ``run_id`` and ``ord``.
 
     A run with any unparsable 200 body yields nothing; an entry whose repo
     call failed yields nothing; a failed statistics call leaves its two
@@ -202,7 +202,12 @@ def repo_snapshot_rows(entries: DataFrame, catalog: DataFrame) -> DataFrame:
         "ord", "name", "github_owner", F.col("github_repo").alias("github_repository_name")))
     rows = entry_metrics(entries).join(names, "ord").withColumnRenamed("fetched_at", "collected_at")
     return (rows.withColumns({name: J.iso_timestamp(F.col(name)) for name in ("created_at", "updated_at")})
-            .select("run_id", *REPO_STAGING_COLUMNS))
+            .select("run_id", "ord", *REPO_STAGING_COLUMNS))
+
+
+def repo_snapshot_rows(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``repo_rows_by_entry`` without the entries' ``ord``."""
+    return repo_rows_by_entry(entries, catalog).drop("ord")
 
 
 def raw_repo_records(entries: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -452,7 +452,7 @@ def _with_run_id(schema):
 
 # -- the same results in SQL ------------------------------------------------
 
-def _appended_mart_sql(repo_batch_sql: str | None, download_batch_sql: str | None) -> str:
+def appended_mart_sql(repo_batch_sql: str | None, download_batch_sql: str | None) -> str:
     repo = "repo_metrics_history" if repo_batch_sql is None else \
         f"(SELECT * FROM repo_metrics_history UNION ALL {repo_batch_sql})"
     downloads = "download_stats_history" if download_batch_sql is None else \
@@ -464,7 +464,7 @@ _REPO24, _DL = REPO_SNAPSHOT_SQL, DOWNLOAD_SNAPSHOT_SQL
 
 # Histories with run 24's repository rows and the 2024-06-30 download
 # snapshot appended, then the mart over them.
-FULL_REFRESH_SQL = _appended_mart_sql(_REPO24, _DL)
+FULL_REFRESH_SQL = appended_mart_sql(_REPO24, _DL)
 FULL_REFRESH_RESTART_SQL = FULL_REFRESH_SQL
 MART_FULL_REFRESH_SQL = FULL_REFRESH_SQL
 MART_INCREMENTAL_MERGE_SQL = FULL_REFRESH_SQL
@@ -485,8 +485,8 @@ _RUN17_BAD = ("(SELECT count(*) > 0 FROM (SELECT DISTINCT * FROM api_responses)
 def _report_sql() -> str:
     repo17 = repo_rows_of_run_sql(17)
     dl = download_snapshot_sql("2023-11-30")
-    mart_ok = _appended_mart_sql(repo17, dl)
-    mart_bad = _appended_mart_sql(None, dl)
+    mart_ok = appended_mart_sql(repo17, dl)
+    mart_bad = appended_mart_sql(None, dl)
     return f"""
 SELECT 'repo_ingest' AS stage, NOT {_RUN17_BAD} AS succeeded,
        CASE WHEN {_RUN17_BAD} THEN 0 ELSE (SELECT count(*) FROM ({repo17})) END AS rows_written

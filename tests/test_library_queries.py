@@ -12,7 +12,7 @@ from adoption_mart.operators.snapshots import latest_repo_snapshot
 from adoption_mart.plans import library_queries as lq
 from adoption_mart.sources import catalog
 from adoption_mart.sources.tables import Tables
-from tests.compare import spark_rows
+from tests.compare import assert_same, duck, spark_rows
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -83,3 +83,26 @@ def test_panel_and_id_mart(spark, root):
     renamed = libraries.mart_by_id(t.catalog().withColumn("name", F.lit("z")), t.repo_history(), t.download_history())
     assert mart.count() > 0
     assert spark_rows(mart.drop("name")) == spark_rows(renamed.drop("name"))
+
+
+@pytest.mark.parametrize("query,sql", [
+    (lq.weekly_adoption_history, lq.WEEKLY_ADOPTION_HISTORY_SQL),
+    (lq.outdated_mart_downloads, lq.OUTDATED_MART_DOWNLOADS_SQL),
+    (lq.validated_mart_refresh, lq.VALIDATED_MART_REFRESH_SQL)], ids=lambda value: getattr(value, "__name__", ""))
+def test_matches_sql(spark, root, query, sql):
+    assert_same(query(spark, root), duck(root), sql)
+
+
+def test_weeks_may_start_on_any_day(spark):
+    """Made-up reports whose weeks start on different days, and downloads on their edges."""
+    body = '[{"week": %d, "total": 1}, {"week": %d, "total": 2}, {"total": 3}]'
+    monday, thursday = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 4, 6)
+    week = [int(day.replace(tzinfo=dt.timezone.utc).timestamp()) for day in (monday, thursday)]
+    responses = with_columns(spark, schemas.API_RESPONSES, [
+        dict(response_id=i, run_id=i, ord=1, endpoint="commit_activity", status=200, body=b)
+        for i, b in enumerate([body % tuple(week), body % (week[0], week[0]), "{}"])])
+    catalog_ = with_columns(spark, schemas.CATALOG, [dict(ord=1, name="n", pypi_package="p")])
+    times = [monday, thursday, monday + dt.timedelta(days=7), thursday + dt.timedelta(days=7), None]
+    events = spark.createDataFrame([("p", time) for time in times], "pypi_name string, timestamp timestamp")
+    got = libraries.weekly_adoption(responses, catalog_, events)
+    assert sorted((r.week_start, r.commits, r.downloads) for r in got.collect()) == [(monday, 2, 2), (thursday, 2, 2)]

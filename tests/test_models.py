@@ -129,3 +129,24 @@ def test_forecast_held_out_accuracy(spark):
     naive_err = ((j.n - j.a).abs() / j.a).median()
     assert err < 0.2
     assert err <= naive_err * 1.25
+
+
+def test_past_forecasts_learn_from_the_past_and_beat_the_naive_one(spark):
+    t = Tables(spark, _root("sf0.1"))
+    packages = tracked_packages(t.catalog())
+    events = dl.download_events(t.download_log(schemas.DOWNLOAD_LOG_COUNTS))
+    found = q.download_forecast_backtest(spark, _root("sf0.1")).toPandas()
+    assert found["pypi_name"].nunique() >= 50 and (found["forecast"] >= 0).all()
+    error, naive = ((found[c] - found["actual"]).abs().sum() for c in ("forecast", "naive"))
+    assert error < 0.95 * naive
+    # Without the log after a run's date its forecasts stay the same.
+    run = t.runs().where("run_id = 12")
+    as_of = run.first().as_of
+    past = models.forecast_past_runs(events.where(F.to_date("timestamp") <= F.lit(as_of)), packages, run).toPandas()
+    both = past.merge(found[found["run_id"] == 12], on="pypi_name", suffixes=("", "_whole"), how="outer")
+    assert np.allclose(both["forecast"], both["forecast_whole"]) and (both["naive"] == both["naive_whole"]).all()
+    assert (past["actual"] == 0).all()
+    log = events.where(F.col("timestamp").isNotNull()).toPandas()
+    day = pd.to_datetime(log["timestamp"]).dt.normalize() - pd.Timestamp(as_of)
+    following = log[(day.dt.days >= 1) & (day.dt.days <= 28)].groupby("pypi_name").size()
+    assert (both["actual_whole"] == following.reindex(both["pypi_name"]).fillna(0).to_numpy()).all()
