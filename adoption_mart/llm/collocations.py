@@ -23,7 +23,7 @@ from adoption_mart.llm.spans import spans
 from adoption_mart.session import store
 
 # Most bytes of phrases in one trie, and of text that is worked on at a time.
-TRIE_BYTES, TEXT_BYTES = 32 << 20, 8 << 20
+TRIE_BYTES, TEXT_BYTES = 32 << 20, 2 << 20
 
 # Tasks that rank the phrases of one language.
 SHARES = 64
@@ -139,13 +139,12 @@ class PhraseTrie:
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     """The words of rows of ``lang`` and ``text``, about ``TEXT_BYTES`` at a time."""
     for batch in batches:
-        texts, langs = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("lang").to_pylist()
-        start = size = 0
-        for row, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= TEXT_BYTES or row == len(texts):
-                yield Words(texts[start:row], langs[start:row])
-                start, size = row, 0
+        texts = batch.column("text").cast(pa.binary())
+        # Rows by the multiple of TEXT_BYTES in which they end.
+        blocks = np.cumsum(pc.binary_length(texts).to_numpy()) // TEXT_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            yield Words(texts[start:end].to_pylist(), batch.column("lang")[start:end].to_pylist())
 
 
 def counted(words: Words, lang: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
