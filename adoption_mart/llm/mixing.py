@@ -3,7 +3,9 @@
 Every source is a queue of its documents in shuffled order. A document's
 virtual finish time is the number of words its queue has handed out with it,
 divided by the source's target. Sorting all queues by that time and cutting
-the result at the total budget gives each source its share.
+the result at the total budget gives each source its share, but for the
+document at the cut. What that one leaves open or takes too much is made up for by
+one more or one less copy of the document whose length comes nearest to it.
 """
 
 from __future__ import annotations
@@ -18,9 +20,6 @@ from adoption_mart.llm.running import with_running_total
 from adoption_mart.session import store
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Documents above this share of their source's target go to the front of the
-# queue, longest first: one that stood at the cut would miss the target by more.
-LARGE = 0.01
 
 
 def word_count(text: Column) -> Column:
@@ -68,10 +67,9 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, max_r
                               F.xxhash64(id_col, text_col).alias("shuffle_key")), "document-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = store(source_targets(sizes, weights, share, max_repeats), "source-targets")
-    front = F.when(F.col("size") > LARGE * F.col("target"), -F.col("size")).otherwise(0)
     queued = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        sized["*"], "source_size", "target", front.alias("front"))
-    queues = with_running_total(queued, ["source", "front", "shuffle_key", id_col], "size", "through")
+        sized["*"], "source_size", "target")
+    queues = with_running_total(queued, ["source", "shuffle_key", id_col], "size", "through")
     starts = queues.groupBy("source").agg(F.min(F.col("through") - F.col("size")).alias("start"))
     queues = store(queues.join(starts, queues["source"].eqNullSafe(starts["source"])).select(
         queues["*"], (F.col("through") - F.col("start")).alias("served")), "source-queues")
@@ -94,7 +92,21 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, max_r
     cut = F.struct(*[F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(
         last, merged.select("finish", "source", "shuffle_key", "copy").dtypes)])
     taken = reduce(add, [F.when(turn(copy) <= cut, 1).otherwise(0) for copy in range(max_repeats)])
-    return (queues.withColumn("copies", F.when(F.col("size") > 0, taken).otherwise(0))
+    cut_queues = queues.withColumn("copies", F.when(F.col("size") > 0, taken).otherwise(0))
+    missing = (cut_queues.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing")))
+    # Within a source, ``served`` tells documents with words apart.
+    one_more = F.when(F.col("copies") < max_repeats, F.struct(
+        F.abs(F.col("missing") - F.col("size")).alias("rest"), "served", F.lit(1).alias("change")))
+    one_less = F.when(F.col("copies") > 0, F.struct(
+        F.abs(F.col("missing") + F.col("size")).alias("rest"), "served", F.lit(-1).alias("change")))
+    changes = (cut_queues.where(F.col("size") > 0)
+               .join(missing.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+               .groupBy("_source", "missing").agg(F.least(F.min(one_more), F.min(one_less)).alias("best"))
+               .where(F.col("best.rest") < F.abs("missing"))
+               .select("_source", F.col("best.served").alias("_served"), "best.change"))
+    copies = F.col("copies") + F.coalesce("change", F.lit(0))
+    changed = F.col("source").eqNullSafe(F.col("_source")) & (F.col("served") == F.col("_served")) & (F.col("size") > 0)
+    return (cut_queues.join(changes, changed, "left").withColumn("copies", copies)
             .select(id_col, "shuffle_key", "size", "source_size", "target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))
 

@@ -42,6 +42,20 @@ def test_targets_and_taken_words(spark):
     assert taken.columns == docs.columns and taken.count() == got.copies.sum()
 
 
+def test_few_long_documents_come_near_their_target_in_shuffled_order(spark):
+    """Targets lie just above the size of each source, so most second copies are left out."""
+    rng = random.Random(5)
+    rows = [(1000 * s + i, "word " * rng.randint(1, 1500), f"s{s}") for s in range(6) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix_sources(docs, [1], share=1.05, max_repeats=2).toPandas()
+    got["source"] = got.doc_id // 1000
+    for _, part in got.groupby("source"):
+        assert abs(part.taken.sum() - part.target.iloc[0]) <= 0.005 * part.target.iloc[0]
+    # Documents taken twice are not longer than others.
+    twice = got[got.copies == 2]["size"]
+    assert len(twice) > 5 and twice.mean() < 1.5 * got["size"].mean()
+
+
 def test_odd_tables(spark):
     rows = [(None, "a b", None), (1, "a b", "s"), (1, "a b", "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
