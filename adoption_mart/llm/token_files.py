@@ -17,8 +17,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adoption_mart.llm.encoding import groups, text_encoder
 from adoption_mart.llm.running import with_running_total
@@ -78,33 +80,37 @@ def id_type(tokenizer: str, end_id: int) -> str:
 
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``ids``: each text's token ids, then ``end_id``, as integers of ``id_type``."""
+    """``doc_id`` and ``ids``: each text's token ids, then ``end_id``, as integers of ``id_type``.
+
+    Every task adds one row without ids, whose ``counts`` tell how often it met each id.
+    """
     kind = id_type(tokenizer, end_id)
+    schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), T.StructField("ids", T.BinaryType()),
+                           T.StructField("counts", T.ArrayType(T.LongType()))])
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer), np.array([end_id], dtype=kind).tobytes()
-        for batch in texts:
-            yield pd.Series([ids.astype(kind).tobytes() + end for ids in encoder.encode(batch)], dtype=object)
-
-    return docs.select(id_col, encode(text_col).alias("ids"))
-
+        counts, id_column = np.zeros(max(len(encoder.opens), end_id + 1), dtype=np.int64), pa.null()
+        for batch in batches:
+            found = encoder.encode(batch.column("text").to_pylist())
+            for group in groups(found, GROUP_BYTES // 4):
+                counts += np.bincount(np.concatenate(group), minlength=len(counts))
+            counts[end_id] += len(found)
+            id_column = batch.column("doc_id").type
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([ids.astype(kind).tobytes() + end for ids in found], pa.binary()),
+                 pa.nulls(len(found), pa.list_(pa.int64()))], ["doc_id", "ids", "counts"])
+        if counts.any():
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, id_column), pa.nulls(1, pa.binary()), pa.array([counts])],
+                                             ["doc_id", "ids", "counts"])
 
-def token_counts(encoded: DataFrame, kind: str) -> DataFrame:
-    """How often each ``token_id`` occurs in all ``ids``, summed per task before the shuffle."""
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(encode, schema)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            for group in groups(batch["ids"], GROUP_BYTES):
-                seen = np.bincount(np.frombuffer(b"".join(group), dtype=kind), minlength=len(total))
-                seen[:len(total)] += total
-                total = seen
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"token_id": used, "n": total[used]})
 
-    return (encoded.select("ids").mapInPandas(count, "token_id long, n long")
-            .groupBy("token_id").agg(F.sum("n").alias("n")))
+def token_counts(encoded: DataFrame) -> DataFrame:
+    """How often each ``token_id`` occurs in all texts."""
+    return (encoded.where(F.col("counts").isNotNull()).select(F.posexplode("counts").alias("token_id", "n"))
+            .where(F.col("n") > 0).groupBy("token_id").agg(F.sum("n").alias("n")))
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int,
@@ -118,7 +124,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int,
     encoded = store(encode_documents(docs, tokenizer, end_id, id_col, text_col), "token-ids", "zstd")
     # One entry per token of the vocabulary at most, however large the corpus.
     ranked = [row.token_id for row in
-              token_counts(encoded, kind).orderBy(F.desc("n"), "token_id").select("token_id").collect()]
+              token_counts(encoded).orderBy(F.desc("n"), "token_id").select("token_id").collect()]
     spark.createDataFrame(list(enumerate(ranked)), "rank long, token_id long").coalesce(1) \
         .write.parquet(f"{path}/ranks")
     ranks = np.zeros(max(ranked, default=0) + 1, dtype="<u4")
@@ -134,7 +140,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int,
             yield pd.DataFrame(rows, columns=["n_tokens", "control", "data"])
 
     # Sorted first: to find the ranges, Spark reads the rows twice.
-    (encoded.withColumnRenamed(id_col, "doc_id")
+    (encoded.where(F.col("ids").isNotNull()).select("doc_id", "ids")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .select("doc_id", compact("ids").alias("packed")).select("doc_id", "packed.*")
      .write.parquet(f"{path}/documents", compression="zstd"))
