@@ -23,7 +23,7 @@ from adoption_mart.llm.spans import spans
 from adoption_mart.session import store
 
 # Most bytes of phrases in one trie, and of text that is worked on at a time.
-TRIE_BYTES, TEXT_BYTES = 32 << 20, 2 << 20
+TRIE_BYTES, TEXT_BYTES = 32 << 20, 1 << 20
 
 # Tasks that rank the phrases of one language.
 SHARES = 64
