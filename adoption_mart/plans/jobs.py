@@ -9,7 +9,6 @@ publish it, and report ``(stage, succeeded, rows_written)``.
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import logging
 from dataclasses import dataclass
 
