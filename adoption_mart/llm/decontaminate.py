@@ -3,9 +3,9 @@
 Numbers, names and units become typed placeholders, so that a question with
 other values keeps its template. Windows of template words are hashed and
 joined; then the values that stood in the placeholders are compared: they may
-differ from the item's, but the same value must always be replaced alike.
-Windows of the plain words in lower case are joined as well, so that a verbatim
-copy is found whatever was taken for a value in it.
+differ from the item's, but the same value must always be replaced alike, and
+most words have to stay. Windows of the plain words in lower case are joined as
+well, so that a verbatim copy is found whatever was taken for a value in it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from adoption_mart.session import store
 
 WINDOW_WORDS = 5
 MIN_SIMILARITY = 0.8
+# How many different names, and values of any kind, may be replaced for each word
+# of an item. German writes all nouns like names: a sentence that shares only the
+# small words between them is another sentence.
+MAX_RENAMED, MAX_REPLACED = 1 / 6, 1 / 2
 # Benchmark windows that are sent to every executor; more are shuffled instead.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -25,8 +29,10 @@ BROADCAST_WINDOWS = 1_000_000
 NAME, NUMBER, UNIT, CAPITALISED = "\x01", "\x02", "\x03", "\x04"
 MARKERS = NAME + NUMBER + UNIT + CAPITALISED
 INSIDE = r"[\p{L}\p{N}]"
-NAME_PATTERN = rf"(?<=[\p{{Ll}},] )(?=\p{{Lu}}\p{{Ll}})({INSIDE}+)"
+NAME_PATTERN = rf"(?<=\p{{Ll}} )(?=\p{{Lu}}\p{{Ll}})({INSIDE}+)"
 CAPITALISED_PATTERN = rf"(?<![\p{{L}}\p{{N}}{MARKERS}])(?=\p{{Lu}}\p{{Ll}})({INSIDE}+)"
+# The space between two words of one name.
+NAME_SPACE = rf"(?:\G(?!^)|(?=[{NAME}{CAPITALISED}]))([^ ]+) {NAME}"
 NUMBER_PATTERN = rf"(?<!{INSIDE})(\p{{N}}+(?:[.,]\p{{N}}+)*)(?!\p{{N}})"
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s sec min h hr ms "
          "inches feet yards miles metres meters kilometres kilometers grams kilograms pounds ounces "
@@ -56,54 +62,79 @@ def plain(word: Column) -> Column:
     return F.when(is_value(word), F.substring(word, 2, 2**31 - 1)).otherwise(word)
 
 
-def with_windows(table: DataFrame, words: str, keep_words: bool) -> DataFrame:
-    """Replace the column ``words`` by ``windows``, for each run of ``WINDOW_WORDS`` words.
+def joined_names(words: Column) -> Column:
+    """The words with each name of several words as one, joined by underscores."""
+    return F.array_remove(F.split(F.regexp_replace(F.array_join(words, " "), NAME_SPACE, "$1_"), " "), "")
 
-    A run has two windows: the hash of its words with the values left out, and
-    that of its plain words; they are one if it holds no value. With
-    ``keep_words`` there is a struct for each run, of its place ``at``, its
-    ``codes`` and its ``words``. A text with fewer words is one run; one
-    without words has none. Explode them with an ``_outer`` function: the
-    filter that Spark derives from a plain one would work out all windows again
-    for each of them.
+
+def template_hash(word: Column) -> Column:
+    """Hash of a word, or of its placeholder if it is a value."""
+    kind = F.when(word.startswith(CAPITALISED), NAME).otherwise(F.substring(word, 1, 1))
+    return F.xxhash64(F.when(is_value(word), kind).otherwise(word))
+
+
+def plain_hash(word: Column) -> Column:
+    return F.xxhash64(plain(word))
+
+
+def run_starts(words: Column, length: Column) -> Column:
+    """Places, from 1, at which a run of ``length`` words starts; none in a shorter text."""
+    last = F.size(words) - length + 1
+    return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+
+
+def document_windows(words: DataFrame, short_lengths: list[int]) -> DataFrame:
+    """``doc`` and ``window``: the hashes of all runs in ``words``, as templates and as plain words.
+
+    ``short_lengths`` are the lengths of items shorter than a window. A single
+    word is only looked for in texts that consist of it.
     """
     # Each step is a column of its own, so that it is worked out once per text.
-    kind = lambda word: F.when(word.startswith(CAPITALISED), NAME).otherwise(F.substring(word, 1, 1))
-    hashed = (table.withColumn("_plain", F.transform(words, lambda word: F.xxhash64(plain(word))))
-              .withColumn("_template", F.transform(words, lambda word: F.xxhash64(
-                  F.when(is_value(word), kind(word)).otherwise(word)))))
-
-    def code(column: str, start: Column) -> Column:
-        return F.xxhash64(F.slice(column, start, WINDOW_WORDS))
-
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_plain") - WINDOW_WORDS + 1, F.lit(1)))
-    if keep_words:
-        windows = F.transform(starts, lambda start: F.struct(
-            start.alias("at"), F.array_distinct(F.array(code("_template", start), code("_plain", start))).alias("codes"),
-            F.slice(words, start, WINDOW_WORDS).alias("words")))
-    else:
-        windows = F.array_union(F.transform(starts, lambda start: code("_template", start)),
-                                F.transform(starts, lambda start: code("_plain", start)))
-    return (hashed.withColumn("windows", F.when(F.size("_plain") > 0, windows))
-            .drop("_plain", "_template", words))
-
-
-def valued_windows(table: DataFrame, key: str, text: str, prefix: str) -> DataFrame:
-    """One row per window of ``text`` with its place and its words, values included."""
-    words = table.select(key, template_words(F.col(text)).alias("words"))
-    found = with_windows(words, "words", True).select(key, F.explode_outer("windows").alias("found"))
-    return found.select(F.col(key).alias(f"{prefix}_key"), F.explode_outer("found.codes").alias("window"),
-                        F.col("found.at").alias(f"{prefix}_at"), F.col("found.words").alias(f"{prefix}_words"))
-
-
-def consistent_places(passage_windows: str) -> Column:
+    hashed = (words.withColumn("names", joined_names(F.col("words")))
+              .select("doc", F.transform("names", template_hash).alias("template"),
+                      F.transform("words", plain_hash).alias("plain")))
+
+    def codes(column: str, length: int) -> Column:
+        return F.transform(run_starts(F.col(column), F.lit(length)), lambda start: F.xxhash64(F.slice(column, start, length)))
+
+    windows = F.array_union(codes("template", WINDOW_WORDS), codes("plain", WINDOW_WORDS))
+    for length in short_lengths:
+        windows = F.array_union(windows, codes("plain", length) if length > 1 else F.when(
+            F.size("plain") == 1, codes("plain", 1)).otherwise(F.array().cast("array<bigint>")))
+    # The filter that Spark derives from a plain explode would work out all windows again for each of them.
+    return hashed.select("doc", windows.alias("windows")).select("doc", F.explode_outer("windows").alias("window"))
+
+
+def placed_windows(words: DataFrame, key: str, template: bool) -> DataFrame:
+    """One row per run of words: ``key``, its place ``at``, its hash ``window`` and its ``words``.
+
+    A text with fewer words than a window is one run, unless it is read as a template.
+    """
+    named = words.select(key, (joined_names(F.col("words")) if template else F.col("words")).alias("words"))
+    hashed = named.withColumn("hashes", F.transform("words", template_hash if template else plain_hash))
+    length = F.lit(WINDOW_WORDS) if template else F.least(F.size("words"), F.lit(WINDOW_WORDS))
+    return (hashed.select("*", length.alias("length"))
+            .select("*", F.explode_outer(run_starts(F.col("words"), F.col("length"))).alias("at")).where("at is not null")
+            .select(key, "at", F.xxhash64(F.slice("hashes", F.col("at"), F.col("length"))).alias("window"),
+                    F.slice("words", F.col("at"), F.col("length")).alias("words")))
+
+
+def consistent_places(passage_windows: str, item_size: str) -> Column:
     """The places among a passage's windows whose values are unchanged or replaced alike.
 
-    A number, unit or name replaced in two ways leaves only the unchanged
-    windows. A capitalised word that may be no name leaves out just its own.
+    A number, unit or name replaced in two ways, or too many replaced ones,
+    leave only the unchanged windows. A capitalised word that may be no name
+    leaves out just its own.
     """
     slots = F.flatten(F.col(f"{passage_windows}.slots"))
-    pairs = F.array_distinct(F.transform(slots, lambda slot: F.struct(slot["old"], slot["new"])))
+    pairs = F.array_distinct(F.transform(slots, lambda slot: F.struct(slot["old"], slot["new"], slot["name"])))
+    replaced = F.filter(pairs, lambda pair: pair["old"] != pair["new"])
+    # "Then Mary Smith" and "Mary Smith" are one name.
+    names = F.array_distinct(F.transform(F.filter(replaced, lambda pair: pair["name"]),
+                                         lambda pair: F.substring_index(pair["old"], "_", -1)))
+    item_words = F.col(item_size) + (WINDOW_WORDS - 1)
+    too_many = ((F.size(replaced) > MAX_REPLACED * item_words)
+                | (F.size(names) > MAX_RENAMED * item_words))
     olds = F.transform(pairs, lambda pair: pair["old"])
     torn = F.when(F.size(olds) > F.size(F.array_distinct(olds)), F.array_distinct(F.filter(
         olds, lambda old: F.size(F.filter(olds, lambda other: other == old)) > 1))).otherwise(F.array().cast("array<string>"))
@@ -114,7 +145,8 @@ def consistent_places(passage_windows: str) -> Column:
         return unchanged | ~(broken | F.exists(window["slots"], lambda slot: F.array_contains(torn, slot["old"])))
 
     # A one-element array names what all windows share, so that it is worked out once per passage.
-    shared = F.transform(F.array(torn), lambda torn: F.struct(torn.alias("torn"), F.arrays_overlap(torn, fixed).alias("broken")))
+    shared = F.transform(F.array(torn), lambda torn: F.struct(
+        torn.alias("torn"), (too_many | F.arrays_overlap(torn, fixed)).alias("broken")))
     return F.flatten(F.transform(shared, lambda all_: F.transform(
         F.filter(passage_windows, lambda window: counts(window, all_["torn"], all_["broken"])), lambda window: window["at"])))
 
@@ -125,38 +157,44 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """Pairs of a document and a benchmark item that it contains.
 
     Returns ``id_col``, ``item_id_col`` and ``similarity``: the share of the
-    item's windows found in the document with unchanged or consistently
-    replaced values, at least ``MIN_SIMILARITY``. An item or document with fewer words
-    than a window is one window, so such an item only matches a document that
-    consists of it. Null and empty texts match nothing; null ids take no part;
-    rows repeated in either table are reported once.
+    item's windows found in the document, word for word or with consistently
+    replaced values, at least ``MIN_SIMILARITY``. An item with fewer words than
+    a window is found where all its words stand together; one of a single word
+    only in documents that consist of it. Null and empty texts match nothing;
+    null ids take no part; rows repeated in either table are reported once.
     """
-    items = benchmark.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("item_text")).dropna()
-    items = store(valued_windows(items, "item", "item_text", "item").dropna().distinct(), "benchmark-windows")
-    sizes = items.groupBy("item_key").agg(F.countDistinct("item_at").alias("item_size"))
-    known = items.select("window", "item_key", "item_at").distinct()
+    items = benchmark.select(F.col(item_id_col).alias("item"), template_words(F.col(item_text_col)).alias("words")).dropna()
+    items = store(placed_windows(items, "item", False).withColumn("template", F.lit(False))
+                  .union(placed_windows(items, "item", True).withColumn("template", F.lit(True))).distinct(), "benchmark-windows")
+    sizes = items.groupBy("item", "template").agg(F.countDistinct("at").alias("item_size"))
+    short = items.where(F.size("words") < WINDOW_WORDS).select(F.size("words").alias("n")).distinct()
+    known = items.select("window", "item", "template", "at").distinct()
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("doc_text")).dropna()
-    templates = texts.select("doc", template_words(F.col("doc_text")).alias("words"))
-    hits = (with_windows(templates, "words", False).select("doc", F.explode_outer("windows").alias("window"))
-            .join(known, "window").groupBy("doc", "item_key").agg(F.collect_set("item_at").alias("found")))
-    likely = store(hits.join(sizes, "item_key").where(F.size("found") >= MIN_SIMILARITY * F.col("item_size"))
-                   .select("doc", "item_key", "item_size"), "likely-matches")
-
-    # Only documents that hold an item's template have their values compared.
-    suspects = texts.join(likely.select("doc").distinct(), "doc", "left_semi")
+    words = texts.select("doc", template_words(F.col("doc_text")).alias("words"))
+    likely = store(document_windows(words, sorted(row.n for row in short.collect())).join(known, "window")
+                   .groupBy("doc", "item", "template").agg(F.countDistinct("at").alias("n"))
+                   .join(sizes, ["item", "template"]).withColumn("similarity", F.col("n") / F.col("item_size"))
+                   .where(F.col("similarity") >= MIN_SIMILARITY), "likely-matches")
+    verbatim = likely.where(~F.col("template")).select("doc", "item", "similarity")
+
+    # Only documents that hold an item's template, but not its words, have their values compared.
+    open_pairs = likely.where("template").join(verbatim, ["doc", "item"], "left_anti").select("doc", "item", "item_size")
+    suspects = words.join(open_pairs.select("doc").distinct(), "doc", "left_semi")
     slots = F.transform(F.filter(F.arrays_zip("item_words", "doc_words"), lambda pair: is_value(pair["item_words"])),
-                        lambda pair: F.struct(plain(pair["item_words"]).alias("old"), plain(pair["doc_words"]).alias("new"),
-                                              (~pair["item_words"].startswith(CAPITALISED)).alias("fixed")))
-    pairs = (valued_windows(suspects, "doc", "doc_text", "doc").join(items, "window")
-             .join(likely, (F.col("doc_key") == F.col("doc")) & (items["item_key"] == likely["item_key"]))
-             .select("doc", items["item_key"], "item_size", (F.col("doc_at") - F.col("item_at")).alias("shift"),
-                     F.struct(F.col("item_at").alias("at"), slots.alias("slots")).alias("found")))
-    passages = pairs.groupBy("doc", "item_key", "item_size", "shift").agg(F.collect_set("found").alias("found"))
-    return (passages.select("doc", "item_key", "item_size", F.explode(consistent_places("found")).alias("place"))
-            .groupBy("doc", "item_key", "item_size").agg(F.countDistinct("place").alias("n"))
-            .withColumn("similarity", F.col("n") / F.col("item_size"))
-            .where(F.col("similarity") >= MIN_SIMILARITY)
-            .select(F.col("doc").alias(id_col), F.col("item_key").alias(item_id_col), "similarity"))
+                        lambda pair: F.struct(
+                            plain(pair["item_words"]).alias("old"), plain(pair["doc_words"]).alias("new"),
+                            (~pair["item_words"].startswith(CAPITALISED)).alias("fixed"),
+                            (pair["item_words"].startswith(NAME) | pair["item_words"].startswith(CAPITALISED)).alias("name")))
+    found = placed_windows(suspects, "doc", True).withColumnsRenamed({"at": "doc_at", "words": "doc_words"})
+    passages = (found.join(items.where("template").withColumnRenamed("words", "item_words"), "window")
+                .join(open_pairs, ["doc", "item"])
+                .groupBy("doc", "item", "item_size", (F.col("doc_at") - F.col("at")).alias("shift"))
+                .agg(F.collect_set(F.struct("at", slots.alias("slots"))).alias("found")))
+    replaced = (passages.select("doc", "item", "item_size", F.explode(consistent_places("found", "item_size")).alias("place"))
+                .groupBy("doc", "item", "item_size").agg(F.countDistinct("place").alias("n"))
+                .select("doc", "item", (F.col("n") / F.col("item_size")).alias("similarity"))
+                .where(F.col("similarity") >= MIN_SIMILARITY))
+    return verbatim.union(replaced).select(F.col("doc").alias(id_col), F.col("item").alias(item_id_col), "similarity")

@@ -26,7 +26,7 @@ def test_exact_reparameterised_and_inconsistent(spark):
 def test_odd_rows(spark):
     texts = [None, "", "  ", "Two words", "two words and a few others follow", QUESTION, QUESTION]
     got = matches(spark, texts, [None, "", "two words", QUESTION])
-    assert got == {(3, 2): 1.0, (5, 3): 1.0, (6, 3): 1.0}
+    assert got == {(3, 2): 1.0, (4, 2): 1.0, (5, 3): 1.0, (6, 3): 1.0}
     assert matches(spark, [], [QUESTION]) == {}
     assert matches(spark, [QUESTION], []) == {}
 
@@ -56,3 +56,32 @@ def test_one_of_two_equal_values_changed(spark):
             "old bridge where many children wait for breakfast before their lessons begin and then walk home along the "
             "river with their parents while the baker cleans his oven and prepares another 40 loaves for the evening crowd")
     assert matches(spark, [item.replace("40", "55", 1)], [item]).keys() == {(0, 0)}
+
+
+def test_other_sentences_with_the_same_small_words(spark):
+    item = "Als der Koch in die Stadt kam, war das Haus offen und der Hund stand in der Tür."
+    other = "Als der Lehrer in die Schule kam, war das Fenster offen und der Tisch stand in der Ecke."
+    assert matches(spark, [other, FILLER + item], [item]) == {(1, 0): 1.0}
+
+
+def test_short_items_inside_longer_texts(spark):
+    texts = [FILLER + "What is photosynthesis? It feeds plants.", "What is a plant?", "Yes, that is it.", "yes"]
+    assert matches(spark, texts, ["What is photosynthesis?", "Yes"]) == {(0, 0): 1.0, (3, 1): 1.0}
+
+
+def test_names_of_several_words(spark):
+    item = "Then Mary Smith gives 5 of her 12 apples to John Brown. How many apples does Mary Smith have left?"
+    copy = item.replace("Mary Smith", "Ann").replace("John Brown", "Bob").replace("12", "20")
+    assert matches(spark, [copy], [item]) == {(0, 0): 1.0}
+
+
+def test_verbatim_passages_equal_a_plain_search(spark):
+    """Every item that stands word for word in a text is found, in four languages and at any place."""
+    items = ["The river was wide and the old bridge had 3 arches of grey stone.", "Where is the key?",
+             "Der Bäcker öffnet um 6 Uhr, und die Kinder warten vor der Tür.", "Wie alt ist Anna?",
+             "La maison près du port a 4 fenêtres et une porte bleue.", "Où est Paul?",
+             "El niño come 2 manzanas y la niña bebe un vaso de agua fría.", "¿Dónde está Madrid?"]
+    texts = [f"{FILLER * (i % 3)}{a} {b.upper() if i % 2 else b}" for i, a in enumerate(items) for b in items[:i:2]]
+    bare = lambda text: " " + " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split()) + " "
+    want = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if bare(item) in bare(text)}
+    assert matches(spark, texts, items).keys() == want
