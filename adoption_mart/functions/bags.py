@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def row_hashes(columns: Sequence[str]) -> list[Column]:
@@ -14,6 +15,16 @@ def row_hashes(columns: Sequence[str]) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)") for seed in (1, 2)]
 
 
+def nested_values(schema: T.StructType, parent: Column | None = None) -> list[Column]:
+    """All fields of a row, those inside structs included, each after whether it is NULL."""
+    found = []
+    for field in schema:
+        value = F.col(f"`{field.name}`") if parent is None else parent[field.name]
+        found += [value.isNull(), *(nested_values(field.dataType, value) if isinstance(field.dataType, T.StructType)
+                                    else [value])]
+    return found
+
+
 def hash_sums(columns: Sequence[str], times: Column | None = None) -> Column:
     """Aggregate that is equal for groups holding the same rows equally often.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoption_mart.functions import dates
+from adoption_mart.functions.bags import nested_values
 from adoption_mart.functions.text import fold
 from adoption_mart.operators.downloads import only_tracked, tracked_aggregate
 from adoption_mart.session import shared_root
@@ -165,18 +166,19 @@ def case_variant_projects(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def quality_report(log: DataFrame, packages: DataFrame, as_of) -> DataFrame:
     """Per tracked package: rows, rows without a timestamp, rows dated after
     ``as_of`` and exact repeats (rows minus distinct rows, every column
-    compared). Identical rows are grouped by a hash of the whole row, which
-    spreads a hot package's rows over all partitions."""
-    cols = log.columns
-    rows = log.withColumn("pypi_name", F.col("file.project"))
-    tracked = only_tracked(rows, packages)
-    distinct_rows = tracked.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    as_of_c = dates.as_date(as_of)
-    return (distinct_rows.groupBy(F.col("file.project").alias("pypi_name"))
-            .agg(F.sum("n").cast("bigint").alias("rows"),
-                 F.sum(F.when(F.col("timestamp").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_timestamp_rows"),
-                 F.sum(F.when(dates.event_date("timestamp") > as_of_c, F.col("n")).otherwise(0)).cast("bigint").alias("future_rows"),
-                 F.sum(F.col("n") - 1).cast("bigint").alias("repeated_rows")))
+    compared). Rows are told apart by two 64-bit hashes of all their fields, so
+    only those cross the shuffle, and a hot package is spread over all tasks."""
+    values = nested_values(log.schema)
+    rows = log.select(F.col("file.project").alias("pypi_name"), F.col("timestamp").isNull().alias("timeless"),
+                      F.coalesce(dates.event_date("timestamp") > dates.as_date(as_of), F.lit(False)).alias("future"),
+                      *[F.xxhash64(F.lit(seed), *values).alias(f"hash{seed}") for seed in (1, 2)])
+    distinct_rows = (only_tracked(rows, packages).groupBy("pypi_name", "timeless", "future", "hash1", "hash2")
+                     .agg(F.count(F.lit(1)).alias("n")))
+    total = lambda c: F.sum(c).cast("bigint")
+    return distinct_rows.groupBy("pypi_name").agg(
+        total("n").alias("rows"), total(F.when(F.col("timeless"), F.col("n")).otherwise(0)).alias("null_timestamp_rows"),
+        total(F.when(F.col("future"), F.col("n")).otherwise(0)).alias("future_rows"),
+        total(F.col("n") - 1).alias("repeated_rows"))
 
 
 def release_adoption_lag(log: DataFrame, packages: DataFrame, share: float = 0.5) -> DataFrame:

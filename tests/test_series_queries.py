@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from adoption_mart.operators.download_series import quality_report
 from adoption_mart.plans import series_queries as q
 from tests.compare import assert_same, duck
 
@@ -88,3 +89,14 @@ def test_heavy_hitters_small_summary(spark):
     got = {r.project: r.downloads_estimate for r in heavy_hitters(df, share=0.2, error=0.05).collect()}
     assert set(got) == {"hot"}
     assert 400 - 0.05 * 1000 <= got["hot"] <= 400
+
+
+def test_repeats_are_equal_in_every_nested_field(spark):
+    """Made-up rows that differ only in which field of a struct holds the value, or in a struct without values."""
+    files = ["'a', cast(null as string)", "cast(null as string), 'a'", "'a', cast(null as string)"]
+    log = spark.sql(" union all ".join(
+        f"select timestamp'2024-07-01 00:00:00' as timestamp, struct('p' as project, {file}) as file, {details} as details"
+        for file in files for details in ("struct(cast(null as string) as x)", "cast(null as struct<x: string>)")))
+    packages = spark.createDataFrame([("p",)], "pypi_name string")
+    report = quality_report(log, packages, "2024-06-30").first()
+    assert tuple(report) == ("p", 6, 0, 6, 2)

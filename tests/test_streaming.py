@@ -73,6 +73,20 @@ def test_responses_split_with_copies(spark, tmp_path):
     assert_same(ingest.staging.read(), duck(root), rq.REPO_SNAPSHOTS_ALL_RUNS_SQL)
 
 
+def test_run_with_a_lost_call(spark, tmp_path):
+    tables = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    first = tables.responses().where("run_id = 1")
+    lost = first.where("endpoint = 'contributors'").agg({"ord": "min"}).first()[0]
+    src = str(tmp_path / "responses")
+    first.where(f"endpoint <> 'contributors' or ord <> {lost}").coalesce(1).write.parquet(src)
+    ingest = ResponseIngest(spark, str(tmp_path / "wh"), tables.catalog())
+    ingest.run(src, file_glob="*.parquet")
+    assert ingest.staging.batch_ids() == set()
+    (run_id, rows), = ingest.stage_runs([1])
+    assert run_id == 1 and rows == ingest.staging.read().count() > 0
+    assert ingest.stage_runs([1]) == []
+
+
 def test_daily_counts_take_late_rows(spark, tmp_path):
     """Rows for days already counted arrive later; their days are updated."""
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
