@@ -70,6 +70,59 @@ for kind, title in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
         NOTICES[f"CC-{kind}-{version}"] = [f"Licensed under CC {kind} {version}"] + [
             f"licensed under a Creative Commons {name} {version} {rest}"
             for name in sorted({title, spaced, spaced.replace("NonC", "Non-C")}) for rest in (f"{area} License", "License")]
+for name, title in (("MIT", "MIT License"), ("ISC", "ISC License"), ("BSD", "BSD License"), ("Zlib", "zlib License"),
+                    ("Unlicense", "Unlicense"), ("Apache-2.0", "Apache License, Version 2.0"),
+                    ("MPL-2.0", "Mozilla Public License, version 2.0")):
+    NOTICES[name].append(f"Distributed under the {title}")
+for name in NOTICES:
+    if name.startswith(("GPL", "LGPL", "AGPL")):
+        NOTICES[name].append(f"Licensed under {name.removesuffix('.0').replace('-', 'v')}")
+    for identifier in ("BSD-2-Clause", "BSD-3-Clause") if name == "BSD" else (name,):
+        NOTICES[name].append(f"SPDX-License-Identifier: {identifier}")
+# Whole texts of the short licences, without their copyright lines.
+NO_FEE = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+          "granted")
+NO_FEE_WARRANTY = (
+    "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL "
+    "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
+    "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN "
+    "AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR "
+    "PERFORMANCE OF THIS SOFTWARE.")
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution.")
+BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+BSD_WARRANTY = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+FULL_TEXTS = {
+    "0BSD": [f"{NO_FEE}. {NO_FEE_WARRANTY}"],
+    "BSD": [f"{BSD_CONDITIONS} {BSD_WARRANTY}", f"{BSD_CONDITIONS} {BSD_NAMES} {BSD_WARRANTY}"],
+    "ISC": [f"{NO_FEE}, provided that the above copyright notice and this permission notice appear in all copies. "
+            f"{NO_FEE_WARRANTY}"],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+            "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+            "substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS "
+            "OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE "
+            "AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR "
+            "OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION "
+            "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."],
+}
+for name, texts in FULL_TEXTS.items():
+    NOTICES[name] += texts
 # Words that tell licences apart: the first have to be in a copy of a notice that
 # has them, the others must not be in the copy of one without them either.
 NAMES = set("affero apache boost bsd cc0 commons eclipse gnu isc mit mozilla unlicense zlib".split())
@@ -85,6 +138,12 @@ MIN_COVERAGE = 0.85
 WORD = re.compile(r"[a-z0-9]+")
 
 
+def lower_in_place(text: str) -> str:
+    """The text in lower case with every character in its place; a few capitals would become two characters."""
+    lowered = text.lower()
+    return lowered if len(lowered) == len(text) else "".join(c.lower() if c.isascii() else c for c in text)
+
+
 def versions(text: str) -> set[str]:
     """Version numbers in a text in lower case; 2.0 is 2."""
     return {re.sub(r"(\.0)+$", "", number) for number in VERSION.findall(text)}
@@ -143,7 +202,7 @@ class NoticeIndex:
 
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """Licence, start, end and coverage of every notice in the text, the best where several overlap."""
-        words = WORD.findall(lowered := (text or "").lower())
+        words = WORD.findall(lowered := lower_in_place(text or ""))
         numbers = np.fromiter((self.numbers.get(word, 0) for word in words), dtype=np.int64, count=len(words))
         grams = self.grams(numbers)
         places = [match.span() for match in WORD.finditer(lowered)]
@@ -188,8 +247,8 @@ def license_matches(docs: DataFrame, notices: dict[str, list[str]] | None = None
     pick the candidates; each is aligned with the text around its fingerprint
     and reported if ``MIN_COVERAGE`` of its words are there in order, with its
     version and the words that tell its licence from others. Returns
-    ``id_col``, ``license``, ``start`` and ``end`` (characters of the text in
-    lower case) and ``coverage``. Where notices overlap, the one with most
+    ``id_col``, ``license``, ``start`` and ``end`` (characters of the text) and
+    ``coverage``. Where notices overlap, the one with most
     matching words is reported. Null and empty texts have none.
     """
     fixed = tuple((name, tuple(texts)) for name, texts in (notices or NOTICES).items())

@@ -1,4 +1,4 @@
-from adoption_mart.llm.licenses import NOTICES, NoticeIndex, license_matches
+from adoption_mart.llm.licenses import FULL_TEXTS, NOTICES, NoticeIndex, license_matches
 
 
 def test_notices_and_near_misses(spark):
@@ -35,3 +35,22 @@ def test_headers_and_versions():
         "CC0 1.0 Universal Public Domain Dedication": ["CC0-1.0"]}
     assert {text: [match[0] for match in index.scan(text)] for text in wanted} == wanted
     assert all(index.scan(text)[0][0] == name for name, texts in NOTICES.items() for text in texts)
+
+
+def test_identifiers_and_short_forms():
+    index = NoticeIndex(NOTICES)
+    wanted = {"Distributed under the terms of the MIT License": "MIT", "Licensed under GPLv2": "GPL-2.0",
+              "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "# SPDX-License-Identifier: MIT": "MIT",
+              "SPDX-License-Identifier: BSD-3-Clause": "BSD", "SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1",
+              "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0"}
+    assert {text: [match[0] for match in index.scan(text)] for text in wanted} == {t: [name] for t, name in wanted.items()}
+    assert index.scan("SPDX-License-Identifier: Other-7.0") == []
+
+
+def test_whole_licenses_at_their_real_place():
+    index = NoticeIndex(NOTICES)
+    for name, texts in FULL_TEXTS.items():
+        for text in texts:
+            wrapped = text.replace(". ", ".\n\n")
+            (found, start, end, coverage), = index.scan(f"\u0130\u0130\u0130 {wrapped} More text follows here.")
+            assert (found, start, coverage) == (name, 4, 1.0) and end == 4 + len(wrapped) - 1
