@@ -21,12 +21,24 @@ log = logging.getLogger(__name__)
 # Files that each batch of a bucketed table is dealt to.
 BUCKETS = 16
 
+# Up to this many partitions, Spark writes rows to shuffle files as they come. For
+# more it gathers all rows of a task in memory first.
+STREAMED_PARTITIONS = 200
+
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create a schema unless it exists, by default in the session's warehouse folder."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}" + (f" LOCATION '{location}'" if location else ""))
 
 
+def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` dealt out by ``columns`` to tasks of bounded size; large partitions are split.
+
+    However many partitions the session asks for, no task gathers its rows in memory to deal them out.
+    """
+    return rows.hint("rebalance", STREAMED_PARTITIONS, *columns)
+
+
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     return rows.observe(seen, F.count(F.lit(1)).alias("rows")), seen
@@ -73,7 +85,7 @@ class BatchTable:
             batch = batch.repartition(BUCKETS, self.bucket_by)
         elif self.partition_by:
             # Few files for each folder, and several tasks for a large one.
-            batch = batch.hint("rebalance", *self.partition_by)
+            batch = rebalanced(batch, *self.partition_by)
         batch, seen = _counted(batch)
         batch.write.insertInto(self.name)
         written = int(seen.get.get("rows", 0))
