@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from adoption_mart import schemas
 from adoption_mart.functions import json as J
 from adoption_mart.functions import urls
+from adoption_mart.session import store
 from adoption_mart.sinks.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -141,21 +142,23 @@ def fetch_runs(catalog: DataFrame, runs: DataFrame, transport: Transport, archiv
     needed = needed_calls(catalog, runs, base)
     _ship_with_tasks(transport)
 
-    def answers() -> DataFrame:
+    def known() -> DataFrame:
         stored = archive.read()
-        return final_answers(stored if recorded is None else stored.unionByName(recorded.select(*RESPONSE_COLUMNS)), finished)
+        return stored if recorded is None else stored.unionByName(recorded.select(*RESPONSE_COLUMNS))
 
     missing = 0
+    is_repo = F.col("endpoint") == "repo"
     for statistics in (False, True):
-        known = answers()
-        calls = needed.where((F.col("endpoint") != "repo") == F.lit(statistics))
+        asked = is_repo != F.lit(statistics)
+        calls = needed.where(asked)
         if statistics:
-            found = known.where((F.col("endpoint") == "repo") & (F.col("status") == 200))
+            found = final_answers(known().where(is_repo), finished).where(F.col("status") == 200)
             calls = calls.join(found.select("run_id", "ord"), ["run_id", "ord"], "left_semi")
-        done = known.where(finished(F.col("status"), F.col("body")))
+        done = known().where(asked & finished(F.col("status"), F.col("body")))
         # Calls this job or an interrupted one made are archived, and not made again whatever they returned.
         done = done.select(*CALL).unionAll(archive.read().select(*CALL)).distinct()
-        calls = calls.join(done, CALL, "left_anti").select(*CALL, "url")
+        # Stored, so that the recorded answers are judged once and not again for every use of the list.
+        calls = store(calls.join(done, CALL, "left_anti").select(*CALL, "url"), "open-calls")
         open_ = calls.count()
         if open_ == 0:
             continue
@@ -164,7 +167,7 @@ def fetch_runs(catalog: DataFrame, runs: DataFrame, transport: Transport, archiv
         missing += open_ - archive.append(made).rows_written
     if missing:
         raise RunIncomplete(f"{missing} calls got no answer")
-    return answers()
+    return final_answers(known(), finished)
 
 
 def fetch_run(catalog: DataFrame, transport: Transport, run_id: int, archive_root: str,

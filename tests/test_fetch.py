@@ -76,6 +76,25 @@ def test_recorded_answers_count_if_usable(spark, tmp_path):
     assert final.count() == 8
 
 
+def test_recorded_statistics_are_judged_once(spark, tmp_path):
+    judged = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def usable(body):
+        judged.add(body == "[]")
+        return True
+
+    time = dt.datetime(2024, 1, 1)  # answers made up for the test
+    recorded = spark.createDataFrame(
+        [(3 * i + j, 1, i, endpoint, "url", 200, "[]" if j else "{}", time)
+         for i in range(20) for j, endpoint in enumerate(["repo", "contributors", "commit_activity"])],
+        "response_id long, run_id long, ord long, endpoint string, url string, status int, body string, fetched_at timestamp")
+    archive = VersionedTable(spark, str(tmp_path / "archive"), schemas.API_RESPONSES)
+    fetch.fetch_runs(catalog(spark, ["a"] * 20), spark.createDataFrame([(1,)], "run_id long"), Api(tmp_path), archive,
+                     recorded, lambda status, body: usable(body))
+    assert judged.value == 40
+
+
 def test_tasks_grow_with_the_calls(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(fetch, "CALLS_PER_TASK", 2)
     archive = str(tmp_path / "archive")
